@@ -1,16 +1,20 @@
 """Reading landed tables and writing layer tables.
 
-Tables are Parquet folders. A ``Lakehouse`` names one folder per
+Tables are Parquet folders. A ``Lakehouse`` keeps one folder per
 (layer, table) below a root that the caller chooses; writing a table replaces
-it. Nothing here deletes a folder: replacing is Spark's overwrite of the
-folder the job itself names.
+it by recording a new version. Nothing here deletes a folder.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from terrace.sources import fs
+
 
 def source_path(source_dir: str, name: str) -> str:
     return f"{source_dir.rstrip('/')}/{name}.parquet"
@@ -51,32 +55,51 @@ def add_audit_columns(df: DataFrame, load_time, source=None, time_col: str = "in
 
 
 class Lakehouse:
-    """Layer tables as Parquet folders below ``root``: ``root/layer/table``."""
+    """Layer tables below ``root``, one folder per (layer, table).
+
+    Writing a table creates a new version folder and then records it in the
+    table's ``_versions`` log; readers follow the newest record. Replacing a
+    table therefore never deletes or overwrites earlier files, a failed write
+    is invisible, and earlier versions stay readable.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def path(self, layer: str, name: str) -> str:
+    def base(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name}"
 
+    def versions(self, layer: str, name: str) -> list[str]:
+        return sorted(n for n in fs.list_names(self.spark, f"{self.base(layer, name)}/_versions") if not n.endswith(".tmp"))
+
+    def path(self, layer: str, name: str) -> str:
+        """Folder of the current version."""
+        versions = self.versions(layer, name)
+        if not versions:
+            raise FileNotFoundError(f"no table {layer}.{name} under {self.root}")
+        return fs.read_text(self.spark, f"{self.base(layer, name)}/_versions/{versions[-1]}").strip()
+
+    def exists(self, layer: str, name: str) -> bool:
+        return bool(self.versions(layer, name))
+
     def write(self, df: DataFrame, layer: str, name: str, partition_by=None) -> DataFrame:
-        """Replace the table and return a fresh read of what was stored."""
-        writer = df.write.mode("overwrite")
+        """Replace the table with ``df``; returns a fresh read of what was stored."""
+        version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        data = f"{self.base(layer, name)}/v-{version}"
+        writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.path(layer, name))
-        return self.read(layer, name)
+        writer.parquet(data)
+        fs.write_text(self.spark, f"{self.base(layer, name)}/_versions/{version}", data)
+        return self.spark.read.parquet(data)
 
     def append(self, df: DataFrame, layer: str, name: str) -> DataFrame:
+        """Add rows to the current version (a new table if there is none)."""
+        if not self.exists(layer, name):
+            return self.write(df, layer, name)
         df.write.mode("append").parquet(self.path(layer, name))
         return self.read(layer, name)
 
     def read(self, layer: str, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(layer, name))
-
-    def exists(self, layer: str, name: str) -> bool:
-        jvm = self.spark._jvm
-        p = jvm.org.apache.hadoop.fs.Path(self.path(layer, name))
-        fs = p.getFileSystem(self.spark._jsc.hadoopConfiguration())
-        return fs.exists(p)
