@@ -746,3 +746,109 @@ def claim_amount_profile_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def claim_amount_summary_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return summarize_columns(silver_claims(claim_changes(spark, source_dir)), PROFILED_CLAIM_COLUMNS)
+
+
+# ------------------------------------------------------ bronze and batch loads
+
+
+def claims_bronze(spark: SparkSession, source_dir: str, lake: Lakehouse) -> dict:
+    """Land the three sources as bronze tables: policy names lower-cased,
+    five claim columns renamed, every row and value kept."""
+    return {
+        "policy": lake.write(policy_changes(spark, source_dir), "bronze", "policy"),
+        "claim": lake.write(claim_changes(spark, source_dir), "bronze", "claim"),
+        "customer": lake.write(holder_changes(spark, source_dir), "bronze", "customer"),
+    }
+
+
+def claims_bronze_load_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    lake = Lakehouse(spark, run_folder(spark, "claims_bronze"))
+    tables = claims_bronze(spark, source_dir, lake)
+    rows = [(name, df.count(), sorted(df.columns)) for name, df in tables.items()]
+    return spark.createDataFrame(rows, "table_name string, row_count bigint, column_names array<string>")
+
+
+# Keyed incremental loads of the claim sources: (key columns, mark column).
+LOAD_SPECS = {
+    "policy": (["policy_no"], "pol_issue_date"),
+    "claim": (["claim_no"], "claim_date"),
+    "customer": (["customer_id"], "ingested_at"),
+}
+
+
+def load_silver(bronze: dict, lake: Lakehouse, control, tables=("policy", "claim", "customer")) -> dict:
+    """One incremental load per table; the latest (mark, change_seq) per key wins."""
+    from terrace.operators.incremental import incremental_load
+
+    out = {}
+    for name in tables:
+        keys, mark = LOAD_SPECS[name]
+        out[name] = incremental_load(bronze[name], lake, control, name, keys, mark, order=[mark, "change_seq"])
+    return out
+
+
+def claims_incremental_load_job(spark: SparkSession, source_dir: str, cutoff: str = "2024-01-01 00:00:00") -> DataFrame:
+    """Two runs: the first sees rows ingested up to ``cutoff`` (a full load),
+    the second sees every row but loads only those above the first run's
+    mark. Returns the silver policy table after the second run."""
+    from terrace.operators.incremental import ControlTable
+
+    lake = Lakehouse(spark, run_folder(spark, "claims_incremental"))
+    control = ControlTable(lake)
+    t = F.lit(cutoff).cast("timestamp_ntz")
+    sources = {"policy": policy_changes(spark, source_dir), "claim": claim_changes(spark, source_dir)}
+    load_silver({k: v.filter(F.col("ingested_at") <= t) for k, v in sources.items()}, lake, control, ("policy", "claim"))
+    load_silver(sources, lake, control, ("policy", "claim"))
+    return lake.read("silver", "policy")
+
+
+def claims_batch_refresh(spark: SparkSession, source_dir: str, root: str) -> dict:
+    """Bronze load, keyed incremental silver loads, then the three marts
+    rebuilt in full over the silver tables."""
+    from terrace.operators.incremental import ControlTable
+
+    lake = Lakehouse(spark, root)
+    bronze = claims_bronze(spark, source_dir, lake)
+    load_silver(bronze, lake, ControlTable(lake))
+    policies, claims, customers = (lake.read("silver", n) for n in ("policy", "claim", "customer"))
+    return {
+        "claims_by_month": lake.write(claims_by_month(claims), "gold", "claims_by_month"),
+        "policy_summary": lake.write(policy_summary(policies), "gold", "policy_summary"),
+        "customer_risk_profile": lake.write(customer_risk_profile(customers, policies, claims), "gold", "customer_risk_profile"),
+    }
+
+
+def claims_batch_refresh_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return claims_batch_refresh(spark, source_dir, run_folder(spark, "claims_batch"))["claims_by_month"]
+
+
+def refresh_claims_by_month(mart: DataFrame, silver: DataFrame, delta: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Recompute only the months that ``delta`` touches.
+
+    Touched months are those of the delta's claim dates and of the silver
+    rows the delta replaces. Returns (new mart, new silver); untouched
+    months' mart rows are carried over unchanged.
+    """
+    keys = ["claim_no", "policy_no"]
+    month = F.date_trunc("month", F.col("claim_date"))
+    d = prepare_claims(delta).filter(F.col("claim_no").isNotNull())
+    replaced = silver.join(d.select(*keys).distinct(), keys, "left_semi")
+    touched = d.select(month.alias("claim_month")).unionByName(replaced.select(month.alias("claim_month"))).distinct()
+    new_silver = latest_per_key(silver.unionByName(d), keys, ["claim_date", "change_seq"])
+    t = touched.withColumn("_t", F.lit(True))
+    rows = new_silver.withColumn("claim_month", month)
+    in_touched = rows.join(F.broadcast(t), rows["claim_month"].eqNullSafe(t["claim_month"]), "left_semi").drop("claim_month")
+    recomputed = claims_by_month(in_touched)
+    carried = mart.join(F.broadcast(t), mart["claim_month"].eqNullSafe(t["claim_month"]), "left_anti")
+    return carried.unionByName(recomputed), new_silver
+
+
+def claims_by_month_refresh_job(spark: SparkSession, source_dir: str, cutoff: str = "2024-06-01") -> DataFrame:
+    changes = claim_changes(spark, source_dir)
+    t = F.lit(cutoff).cast("timestamp_ntz")
+    lake = Lakehouse(spark, run_folder(spark, "claims_by_month_refresh"))
+    silver = lake.write(silver_claims(changes.filter(F.col("ingested_at") < t)), "silver", "claims")
+    mart = lake.write(claims_by_month(silver), "gold", "claims_by_month")
+    new_mart, new_silver = refresh_claims_by_month(mart, silver, changes.filter(F.col("ingested_at") >= t))
+    lake.write(new_silver, "silver", "claims")
+    return lake.write(new_mart, "gold", "claims_by_month")

@@ -604,3 +604,142 @@ def products_by_brand_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def duplicate_order_item_keys_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return duplicate_order_item_keys(_read(spark, source_dir, "retail_order_items"))
+
+
+# ------------------------------------------------------------ landed lines
+
+
+def order_item_versions(items: DataFrame) -> DataFrame:
+    """Number the distinct landed versions of each (order_id, item_seq) by
+    ingest time then file name, marking the latest."""
+    from terrace.operators.window import version_numbers
+
+    return version_numbers(items.distinct(), ["order_id", "item_seq"], ["ingest_timestamp", "file_name"])
+
+
+def order_item_versions_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return order_item_versions(_read(spark, source_dir, "retail_order_items"))
+
+
+# Accepted order-line currencies (those with a rupee rate).
+KNOWN_CURRENCIES = ("INR", "AED", "AUD", "CAD", "GBP", "SGD", "USD")
+
+
+def order_line_rules() -> dict:
+    """Row rules for cleansed order lines, in reporting order."""
+    return {
+        "quantity_positive": F.col("quantity") > 0,
+        "price_present": F.col("unit_price").isNotNull(),
+        "currency_known": F.upper(F.trim("unit_price_currency")).isin(*KNOWN_CURRENCIES),
+        "ts_parsed": F.col("order_ts").isNotNull(),
+        "date_parsed": F.col("dt").isNotNull(),
+    }
+
+
+def order_items_quarantine(items: DataFrame) -> DataFrame:
+    from terrace.operators.quality import quarantine
+
+    return quarantine(items, order_line_rules())
+
+
+def order_items_quarantine_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Tag every cleansed line; good lines go to silver, the rest to quarantine."""
+    lake = Lakehouse(spark, run_folder(spark, "order_items_quarantine"))
+    tagged = lake.write(order_items_quarantine(silver_order_items(_read(spark, source_dir, "retail_order_items"))), "staging", "order_items_tagged")
+    lake.write(tagged.filter(~F.col("is_quarantined")).drop("failed_rules", "is_quarantined"), "silver", "order_items")
+    lake.write(tagged.filter(F.col("is_quarantined")), "quarantine", "order_items")
+    return tagged
+
+
+def order_volume_anomalies(items: DataFrame) -> DataFrame:
+    from terrace.operators.monitoring import daily_counts, volume_anomalies
+
+    return volume_anomalies(daily_counts(items, "dt", "n_lines"), "dt", "n_lines").select(
+        "dt", "n_lines", "trailing_mean", "trailing_stddev", "is_anomaly"
+    )
+
+
+def order_volume_anomalies_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return order_volume_anomalies(silver_order_items(_read(spark, source_dir, "retail_order_items")))
+
+
+def ingest_with_row_ids(df: DataFrame, folder: str, table_name: str, load_time) -> DataFrame:
+    """Write ``df`` to ``folder`` with a unique row id, its source file and
+    the load time, and register an external table over the folder (dropping
+    the table leaves the files). ``uuid()`` is seeded per partition, so a
+    retried task regenerates the same ids."""
+    out = df.withColumns(
+        {"row_id": F.expr("uuid()"), "source_file": F.col("file_name"), "ingested_at": F.lit(load_time).cast("timestamp_ntz")}
+    )
+    out.write.mode("errorifexists").option("path", folder).format("parquet").saveAsTable(table_name)
+    return df.sparkSession.table(table_name)
+
+
+def order_items_with_row_ids_job(spark: SparkSession, source_dir: str, load_time=None) -> DataFrame:
+    import uuid as _uuid
+
+    folder = run_folder(spark, "order_items_raw")
+    load_time = load_time or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+    return ingest_with_row_ids(_read(spark, source_dir, "retail_order_items"), folder, f"order_items_raw_{_uuid.uuid4().hex[:8]}", load_time)
+
+
+def _fact_layout_job(spark, source_dir, kind, **kw) -> DataFrame:
+    from terrace.sources import layout
+
+    fact = fact_view(spark, source_dir)
+    path = f"{run_folder(spark, 'fact_layout')}/{kind}"
+    if kind == "partitioned":
+        fact = fact.withColumns({"txn_year": F.year("transaction_date"), "txn_month": F.month("transaction_date")})
+        return layout.write_partitioned(fact, path, ["txn_year", "txn_month"])
+    if kind == "clustered":
+        return layout.write_clustered(fact, path, ["customer_id"])
+    if kind == "hashed":
+        return layout.write_hashed(fact, path, ["customer_id"], kw["num_files"])
+    return layout.write_compacted(fact, path, kw["max_files"])
+
+
+def partitioned_fact_write_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _fact_layout_job(spark, source_dir, "partitioned")
+
+
+def clustered_fact_write_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _fact_layout_job(spark, source_dir, "clustered")
+
+
+def repartitioned_fact_write_job(spark: SparkSession, source_dir: str, num_files: int = 16) -> DataFrame:
+    return _fact_layout_job(spark, source_dir, "hashed", num_files=num_files)
+
+
+def compacted_fact_write_job(spark: SparkSession, source_dir: str, max_files: int = 4) -> DataFrame:
+    return _fact_layout_job(spark, source_dir, "compacted", max_files=max_files)
+
+
+# ------------------------------------------------------------- governed reads
+
+NET_SALES_DIMENSIONS = ("region", "channel", "category_name", "year", "month_name")
+
+
+def net_sales_metric():
+    """The governed measure net_sales: net rupee sales over allowed dimensions."""
+    from terrace.operators.governance import Metric
+
+    return Metric("net_sales", lambda: F.sum("net_amount_inr"), NET_SALES_DIMENSIONS)
+
+
+def net_sales_metric_job(spark: SparkSession, source_dir: str, dimensions=("region", "channel")) -> DataFrame:
+    return net_sales_metric().evaluate(star_view(spark, source_dir), dimensions)
+
+
+# Example entitlements: the regions each principal may see.
+REGION_ENTITLEMENTS = (("analyst_a", "West Zone"), ("analyst_a", "Other"))
+
+
+def region_row_filter(sales: DataFrame, entitlements, principal: str) -> DataFrame:
+    from terrace.operators.governance import row_filter
+
+    ent = sales.sparkSession.createDataFrame(list(entitlements), "principal string, value string")
+    return row_filter(sales, ent, principal, "region")
+
+
+def region_row_filter_job(spark: SparkSession, source_dir: str, principal: str = "analyst_a") -> DataFrame:
+    return region_row_filter(star_view(spark, source_dir), REGION_ENTITLEMENTS, principal)
