@@ -62,3 +62,10 @@ def usage_summary(log: DataFrame, subject: str, user_col: str = "user_name", sub
         .groupBy(user_col, action_col)
         .agg(F.count(F.lit(1)).alias("n_events"), F.min(time_col).alias("first_used"), F.max(time_col).alias("last_used"))
     )
+
+
+def label_image_paths(df: DataFrame, path_col: str = "path") -> DataFrame:
+    """Class label and file name of each image path, for image tables."""
+    from terrace.functions import path_class_label, path_file_name
+
+    return df.withColumns({"class_label": path_class_label(path_col), "file_name": path_file_name(path_col)})

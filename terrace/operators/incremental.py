@@ -99,7 +99,8 @@ def incremental_load(
     current = spark.read.parquet(last["target_path"]) if target_ok else None
     load_type = "INCREMENTAL" if mark is not None else "FULL"
 
-    delta = filter_since_watermark(source, mark_col, mark, lookback)
+    # Rows with a NULL key are never loaded, so they take no part in the mark.
+    delta = filter_since_watermark(source.dropna(subset=keys), mark_col, mark, lookback)
     landed = lake.write(delta, "staging", f"{table_name}_delta")
     stats = landed.agg(F.count(F.lit(1)).alias("n"), F.max(mark_col).alias("m")).first()
     if stats["n"] == 0:

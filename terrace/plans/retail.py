@@ -165,7 +165,7 @@ def silver_products(products: DataFrame) -> DataFrame:
 
 def silver_customers(customers: DataFrame) -> DataFrame:
     """Drop rows without an id, keep the latest row per customer, default missing phones."""
-    kept = latest_per_key(customers.filter(F.col("customer_id").isNotNull()), ["customer_id"], ["ingest_timestamp", "file_name"])
+    kept = latest_per_key(customers.filter(F.col("customer_id").isNotNull()), ["customer_id"], ["ingest_timestamp", "file_name"], tiebreak=True)
     return kept.select(
         "customer_id",
         F.coalesce("phone", F.lit("Not Available")).alias("phone"),
@@ -186,13 +186,13 @@ def silver_calendar(calendar: DataFrame) -> DataFrame:
         period_label("Q", F.col("quarter"), F.col("year")).alias("quarter"),
         period_label("Week", F.abs("week_of_year"), F.col("year")).alias("week"),
     ).filter(F.col("date").isNotNull())
-    return latest_per_key(typed, ["date"], [])
+    return latest_per_key(typed, ["date"], [], tiebreak=True)
 
 
 def silver_order_items(items: DataFrame, processed_time=None) -> DataFrame:
     """One row per (order_id, item_seq) as landed - the latest landing - with
     numbers, dates and times parsed and channel and coupon normalised."""
-    latest = latest_per_key(items, ["order_id", "item_seq"], ["ingest_timestamp", "file_name"])
+    latest = latest_per_key(items, ["order_id", "item_seq"], ["ingest_timestamp", "file_name"], tiebreak=True)
     ptime = F.current_timestamp() if processed_time is None else F.lit(processed_time).cast("timestamp")
     return latest.select(
         parse_date("dt", "yyyy-MM-dd").alias("dt"),
