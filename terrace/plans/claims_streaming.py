@@ -54,14 +54,15 @@ def _keys(flow: str) -> list:
     return [k] if isinstance(k, str) else list(k)
 
 
-def stream_keyed_flow(spark: SparkSession, flow: str, source: str, root: str, max_files_per_trigger: int | None = None):
+def stream_keyed_flow(spark: SparkSession, flow: str, source: str, root: str, max_files_per_trigger: int | None = None, schema=None):
     """Run one change flow into its keyed silver table; returns (table, metrics).
 
     ``source`` is a Parquet file or folder of change files. Expectations are
     counted on every incoming row; rows with a NULL key never reach the
     target. Rerunning with the same ``root`` resumes from the checkpoint.
+    ``schema`` defaults to the schema of the files already there.
     """
-    schema = spark.read.parquet(source).schema
+    schema = schema or spark.read.parquet(source).schema
     raw = file_stream(spark, source, schema, max_files_per_trigger)
     prepared = _prepare(flow, raw)
     observed = streaming_expectations(prepared, _rules(flow), f"{flow}_expectations")
