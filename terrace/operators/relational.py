@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest lookup (in rows) that the operators here will ship to every task.
+# Largest lookup that the operators here will ship to every task.
 BROADCAST_ROW_LIMIT = 100_000
+BROADCAST_BYTE_LIMIT = 16 * 1024 * 1024
 
 
 def lowercase_columns(df: DataFrame) -> DataFrame:
@@ -64,12 +65,30 @@ def first_per_key(df: DataFrame, keys, order, tiebreak: bool = False) -> DataFra
     return _reduce_per_key(df, keys, order, False, tiebreak)
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``df`` only after checking it holds at most ``max_rows`` rows.
+def plan_size_bytes(df: DataFrame) -> int | None:
+    """Catalyst's size estimate of ``df``'s optimized plan, in bytes.
 
-    Larger inputs are returned unhinted, so the planner (with adaptive
-    execution and runtime sizes) chooses a shuffle join instead.
+    Without cost-based statistics the estimate never shrinks through
+    filters, aggregates or windows, so for such plans over files it bounds
+    the real size from above. No job runs.
     """
+    try:
+        size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+        return int(size if isinstance(size, int) else size.toString())
+    except Exception:
+        return None
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, max_bytes: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
+    """Broadcast ``df`` only when its size is bounded: Catalyst's plan-size
+    estimate (an upper bound, computed without running anything) is at most
+    ``max_bytes``; when no estimate is available, a count of at most
+    ``max_rows`` rows. Otherwise the input is returned unhinted and the
+    planner, with adaptive execution and runtime sizes, picks a shuffle join.
+    """
+    size = plan_size_bytes(df)
+    if size is not None:
+        return F.broadcast(df) if size <= max_bytes else df
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
 
