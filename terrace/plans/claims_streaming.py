@@ -66,7 +66,7 @@ def stream_keyed_flow(spark: SparkSession, flow: str, source: str, root: str, ma
     raw = file_stream(spark, source, schema, max_files_per_trigger)
     prepared = _prepare(flow, raw)
     observed = streaming_expectations(prepared, _rules(flow), f"{flow}_expectations")
-    table = KeyedTable(spark, f"{root}/silver/{flow}")
+    table = KeyedTable(spark, f"{root}/silver/{flow}", _keys(flow))
     handler = keyed_merge_handler(table, latest_wins(_keys(flow), list(FLOWS[flow][2])))
     q = run_available(observed, f"{root}/_checkpoints/{flow}", handler=handler)
     return table.current(), observed_metrics(q, f"{flow}_expectations")

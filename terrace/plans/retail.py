@@ -614,7 +614,10 @@ def order_item_versions(items: DataFrame) -> DataFrame:
     ingest time then file name, marking the latest."""
     from terrace.operators.window import version_numbers
 
-    return version_numbers(items.distinct(), ["order_id", "item_seq"], ["ingest_timestamp", "file_name"])
+    keys, order = ["order_id", "item_seq"], ["ingest_timestamp", "file_name"]
+    # Remaining columns break ties between different rows landed together.
+    rest = [c for c in items.columns if c not in keys + order]
+    return version_numbers(items.distinct(), keys, [F.col(c).asc_nulls_first() for c in order + rest])
 
 
 def order_item_versions_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -690,9 +693,9 @@ def _fact_layout_job(spark, source_dir, kind, **kw) -> DataFrame:
     path = f"{run_folder(spark, 'fact_layout')}/{kind}"
     if kind == "partitioned":
         fact = fact.withColumns({"txn_year": F.year("transaction_date"), "txn_month": F.month("transaction_date")})
-        return layout.write_partitioned(fact, path, ["txn_year", "txn_month"])
+        return layout.write_partitioned(fact, path, ["txn_year", "txn_month"], spread_by=["transaction_id", "seq_no"], files_per_partition=kw.get("files_per_partition", 4))
     if kind == "clustered":
-        return layout.write_clustered(fact, path, ["customer_id"])
+        return layout.write_clustered(fact, path, ["customer_id"], split_by=["transaction_id", "seq_no"])
     if kind == "hashed":
         return layout.write_hashed(fact, path, ["customer_id"], kw["num_files"])
     return layout.write_compacted(fact, path, kw["max_files"])

@@ -184,3 +184,15 @@ def log_metrics(spark: SparkSession, lake: Lakehouse, flow: str, metrics: list)
         rows = [(flow, int(m.get("batch_id", -1)), k, int(v)) for m in metrics for k, v in m.items() if k not in ("batch_id",)]
         lake.append(spark.createDataFrame(rows, "flow string, batch_id bigint, metric string, value bigint"), "quality", "expectations")
 
+
+
+def geocode_with(df: DataFrame, geocoder_factory, address: str = "address", name: str = "lat_long") -> DataFrame:
+    """Geocode through a caller-supplied service instead of a gazetteer:
+    each distinct address is looked up once, in Arrow batches, with one
+    client per task."""
+    from pyspark.sql import types as T
+
+    from terrace.operators.enrich import enrich_distinct
+
+    schema = T.StructType([T.StructField("latitude", T.DoubleType()), T.StructField("longitude", T.DoubleType())])
+    return enrich_distinct(df, address, geocoder_factory, schema, name)

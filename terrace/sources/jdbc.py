@@ -68,3 +68,21 @@ def reload_jdbc(df: DataFrame, url: str, table: str, properties: dict | None = N
         .option("query", f"SELECT COUNT(*) AS n FROM {table}").load().first()[0]
     )
     return {"table_name": table, "source_rows": source_rows, "loaded_rows": int(loaded), "matches": int(loaded) == source_rows}
+
+
+def incremental_jdbc_load(spark: SparkSession, url: str, specs, lake, control, properties: dict | None = None, num_partitions: int = 8) -> dict:
+    """High-water-mark loads of database tables.
+
+    ``specs`` holds (table, keys, mark column, partition column or None).
+    Each table's delta predicate is a DataFrame filter that Spark pushes into
+    the database; the delta is landed once and the new mark taken from the
+    landed rows. Read errors propagate. Marks are keyed by the full table
+    name.
+    """
+    from terrace.operators.incremental import incremental_load
+
+    results = {}
+    for table, keys, mark_col, partition_column in specs:
+        source = read_jdbc(spark, url, table, properties, partition_column, num_partitions)
+        results[table] = incremental_load(source, lake, control, table, keys, mark_col, order=[mark_col, *keys])
+    return results

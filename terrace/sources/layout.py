@@ -11,25 +11,36 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def write_partitioned(df: DataFrame, path: str, cols) -> DataFrame:
+def write_partitioned(df: DataFrame, path: str, cols, spread_by=(), files_per_partition: int = 1) -> DataFrame:
     """One folder per value combination of ``cols`` (NULL gets its own
     folder), so filters on those columns open only matching folders.
 
-    Rows are first hash-distributed on the partition columns, so each task
-    writes whole partitions instead of every task writing a file into every
-    folder.
+    Rows are hash-distributed on the partition columns before writing, so
+    a task writes few folders instead of every task writing a file into
+    every folder. ``spread_by`` with ``files_per_partition`` > 1 adds a
+    deterministic hash of those columns to the distribution, so one large
+    folder (a busy month) is written by that many tasks, not one; the hash
+    makes a retried task rebuild exactly the same rows.
     """
-    df.repartition(*cols).write.mode("errorifexists").partitionBy(*cols).parquet(path)
+    keys = [F.col(c) for c in cols]
+    if spread_by and files_per_partition > 1:
+        keys.append(F.pmod(F.xxhash64(*spread_by), F.lit(files_per_partition)))
+    df.repartition(*keys).write.mode("errorifexists").partitionBy(*cols).parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
-def write_clustered(df: DataFrame, path: str, cols, num_files: int | None = None) -> DataFrame:
+def write_clustered(df: DataFrame, path: str, cols, num_files: int | None = None, split_by=()) -> DataFrame:
     """Range-partition by ``cols`` and sort within each file, so each file
     covers a narrow, ordered key range and Parquet min/max statistics let
-    readers skip files. Ranges of adjacent files meet only at boundaries; a
-    very frequent key may span several files."""
+    readers skip files. Ranges of adjacent files meet only at boundaries.
+
+    ``split_by`` columns extend the range key (not the clustering): a very
+    frequent value of ``cols`` is then cut across several files instead of
+    landing whole in one task.
+    """
     n = num_files or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    df.repartitionByRange(n, *cols).sortWithinPartitions(*cols).write.mode("errorifexists").parquet(path)
+    keys = [*cols, *split_by]
+    df.repartitionByRange(n, *keys).sortWithinPartitions(*keys).write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 

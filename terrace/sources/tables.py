@@ -103,3 +103,39 @@ class Lakehouse:
 
     def read(self, layer: str, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(layer, name))
+
+
+def read_table(spark: SparkSession, name: str) -> DataFrame:
+    """A catalog table by name."""
+    return spark.table(name)
+
+
+def lookup_table(spark: SparkSession, mapping, columns) -> DataFrame:
+    """Literal rows as a relation: a list of tuples, or a nested dict
+    flattened to (key, ..., value) rows."""
+    def flatten(prefix, value):
+        if isinstance(value, dict):
+            for k, v in value.items():
+                yield from flatten(prefix + (k,), v)
+        else:
+            yield prefix + (value,)
+
+    rows = list(flatten((), mapping)) if isinstance(mapping, dict) else [tuple(r) for r in mapping]
+    return spark.createDataFrame(rows, columns)
+
+
+def sql_over_views(spark: SparkSession, sql: str, **frames: DataFrame) -> DataFrame:
+    """Register each frame as a temporary view under its keyword name, then
+    run ``sql`` over them (CTEs included)."""
+    for view, df in frames.items():
+        df.createOrReplaceTempView(view)
+    return spark.sql(sql)
+
+
+def save_table(df: DataFrame, name: str, mode: str = "overwrite", fmt: str = "parquet", path: str | None = None) -> DataFrame:
+    """Save ``df`` as a catalog table (external when ``path`` is given)."""
+    writer = df.write.mode(mode).format(fmt)
+    if path:
+        writer = writer.option("path", path)
+    writer.saveAsTable(name)
+    return df.sparkSession.table(name)

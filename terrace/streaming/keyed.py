@@ -1,9 +1,9 @@
 """Keyed tables maintained from change streams, one micro-batch at a time.
 
-Without a table format a keyed table is a series of Parquet snapshots plus a
-commit log: micro-batch ``b`` merges its rows into the last committed
-snapshot, writes the result to a fresh folder, and only then records
-``b`` in the commit log. A batch id already in the log is skipped, so a
+Without a table format a keyed table is a set of key-hash buckets plus a
+commit log: micro-batch ``b`` merges its rows into the current rows of the
+buckets its keys fall in, writes those buckets to a fresh folder, and only
+then records ``b`` - with the folder of every bucket - in the commit log. A batch id already in the log is skipped, so a
 replay after a failure changes nothing; a crash between writing and
 committing leaves an orphan folder that no reader sees, and the replay
 writes a new one. Nothing is ever deleted.
@@ -19,21 +19,33 @@ import json
 import uuid
 from typing import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from terrace.sources import fs
 
 
 class KeyedTable:
-    """A keyed table under ``root`` with a micro-batch commit log."""
+    """A keyed table under ``root`` with a micro-batch commit log.
 
-    def __init__(self, spark: SparkSession, root: str):
+    Rows live in ``buckets`` key-hash buckets. A micro-batch rewrites only
+    the buckets its keys hash to; its commit record maps every bucket to the
+    folder holding its current rows, so untouched buckets are never read or
+    written again.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, keys=(), buckets: int = 16):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.keys = list(keys)
+        self.buckets = buckets
 
     @property
     def commit_dir(self) -> str:
         return f"{self.root}/_commits"
 
+    def bucket_of(self) -> Column:
+        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
+
     def committed_batches(self) -> list[int]:
         return sorted(int(n) for n in fs.list_names(self.spark, self.commit_dir) if n.isdigit())
 
@@ -44,14 +56,31 @@ class KeyedTable:
         path = f"{self.commit_dir}/{batches[-1]:020d}"
         return json.loads(fs.read_text(self.spark, path))
 
+    def _read(self, folders) -> DataFrame | None:
+        folders = list(folders)
+        return self.spark.read.parquet(*folders) if folders else None
+
     def current(self) -> DataFrame | None:
         commit = self.last_commit()
-        return None if commit is None else self.spark.read.parquet(commit["data"])
+        return None if commit is None else self._read(commit["buckets"].values())
+
+    def current_buckets(self, buckets) -> DataFrame | None:
+        """Current rows of the given buckets only."""
+        commit = self.last_commit()
+        if commit is None:
+            return None
+        return self._read(commit["buckets"][str(b)] for b in buckets if str(b) in commit["buckets"])
 
     def commit(self, batch_id: int, df: DataFrame, metrics: dict | None = None) -> None:
+        """Write ``df`` (the new rows of the buckets it covers) and record them."""
         data = f"{self.root}/data/batch-{batch_id:020d}-{uuid.uuid4().hex[:8]}"
-        df.write.parquet(data)
-        record = {"batch_id": batch_id, "data": data, "metrics": metrics or {}}
+        df.withColumn("_bucket", self.bucket_of()).write.partitionBy("_bucket").parquet(data)
+        previous = self.last_commit()
+        mapping = dict(previous["buckets"]) if previous else {}
+        for name in fs.list_names(self.spark, data):
+            if name.startswith("_bucket="):
+                mapping[name.split("=", 1)[1]] = f"{data}/{name}"
+        record = {"batch_id": batch_id, "data": data, "buckets": mapping, "metrics": metrics or {}}
         fs.write_text(self.spark, f"{self.commit_dir}/{batch_id:020d}", json.dumps(record))
 
 
@@ -59,14 +88,20 @@ def keyed_merge_handler(table: KeyedTable, merge: Callable[[DataFrame | None, Da
     """A ``foreachBatch`` function merging each micro-batch into ``table``.
 
     ``prepare`` cleans the raw batch; ``merge(current, batch)`` returns the
-    new full table. Batch ids already committed are skipped.
+    new rows of the buckets the batch touches, given those buckets' current
+    rows. Batch ids already committed are skipped. Only the bucket numbers
+    of a batch (at most ``table.buckets`` small integers) reach the driver.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if batch_id in set(table.committed_batches()):
             return
         rows = prepare(batch) if prepare else batch
-        table.commit(batch_id, merge(table.current(), rows))
+        rows = rows.dropna(subset=table.keys)
+        touched = [r[0] for r in rows.select(table.bucket_of().alias("b")).distinct().collect()]
+        if not touched:
+            return
+        table.commit(batch_id, merge(table.current_buckets(touched), rows))
 
     return handle
 

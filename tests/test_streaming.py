@@ -15,7 +15,7 @@ def test_policy_stream_in_many_batches_equals_batch(spark, tiny_dir, scratch):
     landing = f"{scratch}/landing"
     raw.repartitionByRange(5, "ingested_at", "change_seq").write.parquet(landing)
     table = CS.policy_cdc_stream(spark, landing, f"{scratch}/cdc", max_files_per_trigger=1)
-    keyed = KeyedTable(spark, f"{scratch}/cdc/silver/policies")
+    keyed = KeyedTable(spark, f"{scratch}/cdc/silver/policies", ["policy_no"])
     assert len(keyed.committed_batches()) == 5
     assert _rows(table) == _rows(C.silver_policies(C.policy_changes(spark, tiny_dir)))
     # Replaying a committed batch id changes nothing.
