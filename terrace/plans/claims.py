@@ -918,3 +918,32 @@ def top_profit_job(spark: SparkSession, source_dir: str, min_year: int = 2018, m
     """The most profitable product lines per issue year after thresholds."""
     s = silver_tables(spark, source_dir)
     return top_profit(product_line_profit(s["policies"], s["claims"]), "title", "year", "revenue", "cost", min_year, min_revenue, min_profit, k)
+
+
+# --------------------------------------------------------------- monitoring
+
+# Business date of each change table, the date a row describes.
+BUSINESS_DATES = {"policy_changes": "POL_ISSUE_DATE", "claim_changes": "claim_date"}
+
+
+def late_arrival_report(tables: dict, max_days: int = 7) -> DataFrame:
+    """Per change table and ingest day: rows landed, rows whose business
+    date lies more than ``max_days`` before their ingest time, and the
+    largest such lag. One grouped aggregate per table, unioned."""
+    parts = []
+    for name, (df, date_col) in tables.items():
+        lag = F.datediff(F.to_date("ingested_at"), F.col(date_col))
+        parts.append(
+            df.groupBy(F.to_date("ingested_at").alias("ingest_date"))
+            .agg(
+                F.count(F.lit(1)).alias("n_rows"),
+                F.count_if(lag > max_days).alias("n_late"),
+                F.max(F.when(lag > max_days, lag)).cast("int").alias("max_lag_days"),
+            )
+            .select(F.lit(name).alias("table_name"), "ingest_date", "n_rows", "n_late", "max_lag_days")
+        )
+    return reduce(DataFrame.unionByName, parts)
+
+
+def late_arrival_report_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return late_arrival_report({t: (read_source(spark, source_dir, t), c) for t, c in BUSINESS_DATES.items()})

@@ -746,3 +746,22 @@ def region_row_filter(sales: DataFrame, entitlements, principal: str) -> DataFra
 
 def region_row_filter_job(spark: SparkSession, source_dir: str, principal: str = "analyst_a") -> DataFrame:
     return region_row_filter(star_view(spark, source_dir), REGION_ENTITLEMENTS, principal)
+
+
+def order_item_reload_diff(items: DataFrame) -> DataFrame:
+    """Order lines landed again from a reload file, with the earlier and the
+    reloaded quantity and price side by side: the latest landing outside
+    reload files against the latest reload landing of the same line."""
+    reload = F.col("file_name").contains("/reload/")
+    keys, order = ["order_id", "item_seq"], ["ingest_timestamp", "file_name"]
+    cols = ["quantity", "unit_price", "file_name", "ingest_timestamp"]
+    earlier = latest_per_key(items.filter(~reload), keys, order, tiebreak=True).select(*keys, *[F.col(c).alias(f"{c}_before") for c in cols])
+    later = latest_per_key(items.filter(reload), keys, order, tiebreak=True).select(*keys, *[F.col(c).alias(f"{c}_after") for c in cols])
+    return later.join(earlier, keys, "inner").select(
+        *keys, "quantity_before", "quantity_after", "unit_price_before", "unit_price_after",
+        "file_name_before", "file_name_after", "ingest_timestamp_before", "ingest_timestamp_after",
+    )
+
+
+def order_item_reload_diff_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return order_item_reload_diff(_read(spark, source_dir, "retail_order_items"))

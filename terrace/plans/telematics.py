@@ -196,3 +196,31 @@ def geocode_with(df: DataFrame, geocoder_factory, address: str = "address", name
 
     schema = T.StructType([T.StructField("latitude", T.DoubleType()), T.StructField("longitude", T.DoubleType())])
     return enrich_distinct(df, address, geocoder_factory, schema, name)
+
+
+def trip_sessions(silver: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Per vehicle, readings split into trips wherever consecutive readings
+    are more than ``gap_minutes`` apart: trip number, start, end, readings,
+    mean and maximum speed.
+
+    One sort per vehicle serves both windows (gap detection and the running
+    trip number); the per-trip figures are then a grouped aggregate.
+    """
+    rows = silver.filter(F.col("chassis_no").isNotNull() & F.col("event_timestamp").isNotNull()).select(
+        "chassis_no", "event_timestamp", F.col("stream_metadata.sequenceNumber").alias("sequence_number"), "speed"
+    )
+    w = Window.partitionBy("chassis_no").orderBy("event_timestamp", "sequence_number")
+    gap = F.col("event_timestamp").cast("long") - F.lag(F.col("event_timestamp").cast("long")).over(w)
+    starts = rows.withColumn("_new", F.when(gap.isNull() | (gap > gap_minutes * 60), 1).otherwise(0))
+    trips = starts.withColumn("trip_no", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)).cast("int"))
+    return trips.groupBy("chassis_no", "trip_no").agg(
+        F.min("event_timestamp").alias("trip_start"),
+        F.max("event_timestamp").alias("trip_end"),
+        F.count(F.lit(1)).alias("n_readings"),
+        F.avg("speed").alias("mean_speed"),
+        F.max("speed").alias("max_speed"),
+    )
+
+
+def telematics_trip_sessions_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return trip_sessions(_silver(spark, source_dir))
