@@ -103,16 +103,3 @@ def lookup_with_default(df: DataFrame, lookup: DataFrame, keys, defaults: dict,
     one = lookup.dropDuplicates(keys) if set(lookup.columns) - set(keys) else lookup.distinct()
     joined = df.join(bounded_broadcast(one, max_rows), keys, "left")
     return joined.withColumns({c: F.coalesce(F.col(c), F.lit(v)) for c, v in defaults.items()})
-
-
-def semi_join(left: DataFrame, right: DataFrame, on) -> DataFrame:
-    """Rows of ``left`` with at least one match; NULL keys never match."""
-    return left.join(right, on, "left_semi")
-
-
-def anti_join(left: DataFrame, right: DataFrame, on, drop_null_keys_first: bool = True) -> DataFrame:
-    """Rows of ``left`` with no match; NULL keys are dropped first unless asked."""
-    cols = [on] if isinstance(on, str) else list(on)
-    if drop_null_keys_first:
-        left = left.dropna(subset=cols)
-    return left.join(right, on, "left_anti")

@@ -6,6 +6,7 @@ from itertools import chain
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from terrace.session import ensure_checkpoint_dir
 
@@ -57,3 +58,70 @@ def global_rank(df: DataFrame, value: str, name: str = "rank", num_partitions: i
     local = F.rank().over(Window.partitionBy("_part").orderBy(F.col(value).desc_nulls_last()))
     offset = F.coalesce(F.try_element_at(offset_map, F.col("_part")), F.lit(0)) if offset_map is not None else F.lit(0)
     return ordered.withColumn(name, (offset + local).cast("int")).drop("_part")
+
+
+def moving_average_ranged(df: DataFrame, value: str, key: str, order, preceding: int = 10, name: str = "moving_avg", num_partitions: int | None = None) -> DataFrame:
+    """``moving_average`` that also splits a hot key across tasks.
+
+    Rows are range-partitioned by (key, order), so one key holding a third
+    of all rows spans many partitions while the global order is kept. Each
+    partition then needs only the ``preceding`` rows just before it: the
+    last ``preceding`` rows of every partition (partitions x ``preceding``
+    rows in all, the only data that reaches the driver) are collected and
+    each task prepends the rows that precede its first row. The running
+    mean is computed per partition on Arrow batches with a carried tail.
+    Rows whose key or order columns are NULL are not part of any window
+    and should be filtered first.
+    """
+    import pandas as pd
+
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    order = list(order)
+    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sort_cols = [key, *order]
+    ordered = (
+        df.repartitionByRange(n, *sort_cols)
+        .sortWithinPartitions(*sort_cols)
+        .withColumn("_part", F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
+    # Last rows of each partition, in order: bounded by partitions x preceding.
+    w = Window.partitionBy("_part").orderBy(*[F.col(c).desc() for c in sort_cols])
+    tails = (
+        ordered.withColumn("_rk", F.row_number().over(w))
+        .filter(F.col("_rk") <= preceding)
+        .select("_part", "_rk", key, value)
+        .collect()
+    )
+    by_part = {}
+    for r in tails:
+        by_part.setdefault(r["_part"], []).append((r["_rk"], r[key], r[value]))
+    halos, carry = {}, []
+    for part in range(n):
+        halos[part] = list(carry)
+        rows = [(k, v) for _, k, v in sorted(by_part.get(part, []), key=lambda t: -t[0])]
+        carry = (carry + rows)[-preceding:]
+    halo_b = spark.sparkContext.broadcast(halos)
+    out_schema = T.StructType([*[f for f in ordered.schema.fields if f.name != "_part"], T.StructField(name, T.DoubleType())])
+    cols = [f.name for f in ordered.schema.fields if f.name != "_part"]
+
+    def run(batches):
+        tail = None
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            if tail is None:
+                part = int(pdf["_part"].iloc[0])
+                halo = halo_b.value.get(part, [])
+                tail = pd.DataFrame({key: [k for k, _ in halo], value: [v for _, v in halo]})
+            body = pdf[cols]
+            frame = pd.concat([tail.assign(_halo=True), body[[key, value]].assign(_halo=False)], ignore_index=True)
+            vals = pd.to_numeric(frame[value], errors="coerce").astype("float64")
+            means = vals.groupby(frame[key].to_numpy()).transform(lambda s: s.rolling(preceding + 1, min_periods=1).mean())
+            result = body.copy()
+            result[name] = means[~frame["_halo"].to_numpy()].to_numpy()
+            tail = frame[[key, value]].iloc[-preceding:] if preceding else frame[[key, value]].iloc[0:0]
+            yield result
+
+    return ordered.mapInPandas(run, out_schema)

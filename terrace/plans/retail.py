@@ -37,7 +37,7 @@ from terrace.functions import (
     weekend_flag,
 )
 from terrace.operators.aggregate import collect_by_key, facet_counts, grouping_set_totals, pivot_wide, unpivot_long
-from terrace.operators.relational import bounded_broadcast, latest_per_key, recode_values
+from terrace.operators.relational import bounded_broadcast, latest_per_key, lookup_with_default, recode_values
 from terrace.operators.window import global_rank
 from terrace.session import run_folder
 from terrace.sources.tables import Lakehouse, read_source
@@ -249,11 +249,9 @@ def dim_products(products: DataFrame, brands: DataFrame, categories: DataFrame)
 
 def dim_customers(customers: DataFrame, region_map: DataFrame) -> DataFrame:
     """Customers with the sales region of their exact (country, state), else 'Other'."""
-    regions = region_map.select("country", "state", "region").dropDuplicates(["country", "state"])
-    joined = customers.join(bounded_broadcast(regions), ["country", "state"], "left")
-    return joined.select(
-        "customer_id", "phone", "country_code", "country", "state", F.coalesce("region", F.lit("Other")).alias("region")
-    )
+    regions = region_map.select("country", "state", "region")
+    joined = lookup_with_default(customers, regions, ["country", "state"], {"region": "Other"})
+    return joined.select("customer_id", "phone", "country_code", "country", "state", "region")
 
 
 def dim_date(calendar: DataFrame) -> DataFrame:

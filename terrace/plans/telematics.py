@@ -104,12 +104,18 @@ def telematics_summary_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def speed_moving_average(silver: DataFrame, preceding: int = 10) -> DataFrame:
     """Per vehicle, mean speed over the current and ``preceding`` earlier
-    readings (by event time, then sequence number); every reading kept."""
+    readings (by event time, then sequence number); every reading kept.
+
+    A vehicle that sends a large share of all readings is split across
+    tasks: rows are range-partitioned by (vehicle, time) and each task
+    borrows the few readings just before its first row.
+    """
+    from terrace.operators.window import moving_average_ranged
+
     rows = silver.filter(F.col("chassis_no").isNotNull() & F.col("event_timestamp").isNotNull()).select(
         "chassis_no", "event_timestamp", F.col("stream_metadata.sequenceNumber").alias("sequence_number"), "speed"
     )
-    w = Window.partitionBy("chassis_no").orderBy("event_timestamp", "sequence_number").rowsBetween(-preceding, 0)
-    return rows.withColumn("moving_avg_speed", F.avg("speed").over(w))
+    return moving_average_ranged(rows, "speed", "chassis_no", ["event_timestamp", "sequence_number"], preceding, "moving_avg_speed")
 
 
 def telematics_speed_moving_average_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,6 +1,5 @@
 """Batched enrichment through a caller-supplied lookup."""
 
-from pyspark.sql import functions as F
 
 from terrace.plans import claims as C
 from terrace.plans import telematics as TM

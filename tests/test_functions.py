@@ -2,7 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from terrace.functions import change_hash, convert_currency, line_amounts, name_token, person_name
 from terrace.plans import claims as C

@@ -1,7 +1,6 @@
 """Incremental loads, bronze loads, file layouts and governed reads."""
 
 import glob
-import os
 
 import pytest
 from pyspark.sql import functions as F

@@ -74,3 +74,51 @@ def test_expect_or_fail_and_drop(spark):
 def test_blocking_rules_fail_odd_policies(spark, odd_dir):
     with pytest.raises(ExpectationFailed):
         C.policies_expect_or_fail_job(spark, odd_dir)
+
+
+def _contract_in_python(data: bytes):
+    import datetime as dt
+
+    try:
+        obj = json.loads(data.decode("utf-8"))
+    except (UnicodeDecodeError, ValueError):
+        return ["payload"]
+    if not isinstance(obj, dict):
+        return ["payload"]
+
+    def number(v, lo, hi):
+        if isinstance(v, bool) or v is None:
+            return False
+        try:
+            x = float(v)
+        except (TypeError, ValueError):
+            return False
+        return lo <= x <= hi
+
+    def stamp(v):
+        if not isinstance(v, str):
+            return False
+        try:
+            dt.datetime.strptime(v, "%Y-%m-%d %H:%M:%S")
+            return True
+        except ValueError:
+            return False
+
+    ok = {
+        "chassis_no": isinstance(obj.get("chassis_no"), str) and len(obj["chassis_no"]) > 0,
+        "latitude": number(obj.get("latitude"), -90, 90),
+        "longitude": number(obj.get("longitude"), -180, 180),
+        "event_timestamp": stamp(obj.get("event_timestamp")),
+        "speed": number(obj.get("speed"), 0, float("inf")),
+    }
+    return sorted(k for k, v in ok.items() if not v)
+
+
+def test_contract_check_matches_python_on_landed_records(spark, tiny_dir, odd_dir):
+    from terrace.sources.tables import read_source
+
+    for folder in (tiny_dir, odd_dir):
+        records = read_source(spark, folder, "telematics_records")
+        got = sorted((r.sequenceNumber, tuple(r.violations)) for r in contract_violations(records).collect())
+        expected = sorted((r.sequenceNumber, tuple(_contract_in_python(bytes(r.data)))) for r in records.select("sequenceNumber", "data").collect())
+        assert got == expected

@@ -1,7 +1,6 @@
 """Text indexes, chunks and retrieval against plain-Python brute force."""
 
 import math
-import re
 
 import numpy as np
 
