@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from terrace.operators.history import filter_since_watermark, upsert
 from terrace.sources.tables import Lakehouse
+from terrace.streaming.keyed import KeyedTable, keyed_merge_handler
 
 CONTROL_SCHEMA = (
     "table_name string, watermark_column string, watermark_value string, last_updated timestamp_ntz, "
@@ -86,18 +87,39 @@ def incremental_load(
     order=None,
     layer: str = "silver",
     lookback: str | None = None,
+    buckets: int | None = None,
 ) -> LoadResult:
     """Load ``source`` into ``lake``'s ``layer.table_name`` by high-water mark
     and keyed upsert. ``order`` picks the surviving row per key (default:
-    the mark column); rows with a NULL key are left out."""
+    the mark column); rows with a NULL key are left out.
+
+    With ``buckets`` the target is kept as key-hash buckets and a load
+    rewrites only the buckets its delta touches, so a small delta costs a
+    small write however large the table; without it the whole target is
+    rewritten as a new version.
+    """
     spark = source.sparkSession
     keys = list(keys)
     order = list(order or [mark_col])
     last = control.last(table_name)
     target_ok = last is not None and last.get("target_path") and _readable(spark, last["target_path"])
     mark = last["watermark_value"] if target_ok else None
-    current = spark.read.parquet(last["target_path"]) if target_ok else None
     load_type = "INCREMENTAL" if mark is not None else "FULL"
+    table = None
+    if buckets and target_ok:
+        table = KeyedTable(spark, last["target_path"], keys, buckets)
+    elif buckets:
+        # A full load starts from empty buckets, in a root no earlier
+        # (possibly interrupted) load has committed to.
+        root, n = lake.base(layer, table_name), 0
+        table = KeyedTable(spark, root, keys, buckets)
+        while table.committed_batches():
+            n += 1
+            table = KeyedTable(spark, f"{root}-{n}", keys, buckets)
+    if table is not None:
+        current = table.current() if target_ok else None
+    else:
+        current = spark.read.parquet(last["target_path"]) if target_ok else None
 
     # Rows with a NULL key are never loaded, so they take no part in the mark.
     delta = filter_since_watermark(source.dropna(subset=keys), mark_col, mark, lookback)
@@ -105,13 +127,43 @@ def incremental_load(
     stats = landed.agg(F.count(F.lit(1)).alias("n"), F.max(mark_col).alias("m")).first()
     if stats["n"] == 0:
         return LoadResult(table_name, load_type, 0, mark, current)
-    merged = upsert(current, landed, keys, order)
-    target = lake.write(merged, layer, table_name)
+    if table is not None:
+        # A delta replayed after a stop replaces the same rows again.
+        batches = table.committed_batches()
+        keyed_merge_handler(table, replace_by_key(keys, order))(landed, (batches[-1] + 1) if batches else 0)
+        target, target_path = table.current(), table.root
+    else:
+        target = lake.write(upsert(current, landed, keys, order), layer, table_name)
+        target_path = lake.path(layer, table_name)
     new_mark = stats["m"] if stats["m"] is not None else mark
-    control.record(table_name, mark_col, new_mark, stats["n"], load_type, lake.path(layer, table_name))
+    control.record(table_name, mark_col, new_mark, stats["n"], load_type, target_path)
     return LoadResult(table_name, load_type, stats["n"], None if new_mark is None else str(new_mark), target)
 
 
+def read_target(spark: SparkSession, control: ControlTable, table_name: str, keys=(), buckets: int | None = None) -> DataFrame | None:
+    """The current target of ``table_name`` as the control table records it."""
+    last = control.last(table_name)
+    if last is None:
+        return None
+    if buckets:
+        return KeyedTable(spark, last["target_path"], keys, buckets).current()
+    return spark.read.parquet(last["target_path"])
+
+
+def replace_by_key(keys, order):
+    """Merge where the batch's latest row per key replaces the current row."""
+    from terrace.operators.relational import latest_per_key
+
+    def merge(current: DataFrame | None, batch: DataFrame) -> DataFrame:
+        latest = latest_per_key(batch.dropna(subset=list(keys)), keys, order)
+        if current is None:
+            return latest
+        kept = current.join(latest.select(*keys), list(keys), "left_anti")
+        return kept.unionByName(latest.select(*current.columns))
+
+    return merge
+
+
 def _readable(spark: SparkSession, path: str) -> bool:
     from terrace.sources import fs
 

@@ -776,17 +776,27 @@ LOAD_SPECS = {
 }
 
 
-def load_silver(bronze: dict, lake: Lakehouse, control, tables=("policy", "claim", "customer")) -> dict:
+# Key-hash buckets of the silver tables; a load rewrites only the buckets its delta touches.
+SILVER_BUCKETS = 16
+
+
+def load_silver(bronze: dict, lake: Lakehouse, control, tables=("policy", "claim", "customer"), buckets: int = SILVER_BUCKETS) -> dict:
     """One incremental load per table; the latest (mark, change_seq) per key wins."""
     from terrace.operators.incremental import incremental_load
 
     out = {}
     for name in tables:
         keys, mark = LOAD_SPECS[name]
-        out[name] = incremental_load(bronze[name], lake, control, name, keys, mark, order=[mark, "change_seq"])
+        out[name] = incremental_load(bronze[name], lake, control, name, keys, mark, order=[mark, "change_seq"], buckets=buckets)
     return out
 
 
+def read_silver(spark: SparkSession, control, name: str, buckets: int = SILVER_BUCKETS) -> DataFrame:
+    from terrace.operators.incremental import read_target
+
+    return read_target(spark, control, name, LOAD_SPECS[name][0], buckets)
+
+
 def claims_incremental_load_job(spark: SparkSession, source_dir: str, cutoff: str = "2024-01-01 00:00:00") -> DataFrame:
     """Two runs: the first sees rows ingested up to ``cutoff`` (a full load),
     the second sees every row but loads only those above the first run's
@@ -799,7 +809,7 @@ def claims_incremental_load_job(spark: SparkSession, source_dir: str, cutoff: st
     sources = {"policy": policy_changes(spark, source_dir), "claim": claim_changes(spark, source_dir)}
     load_silver({k: v.filter(F.col("ingested_at") <= t) for k, v in sources.items()}, lake, control, ("policy", "claim"))
     load_silver(sources, lake, control, ("policy", "claim"))
-    return lake.read("silver", "policy")
+    return read_silver(spark, control, "policy")
 
 
 def claims_batch_refresh(spark: SparkSession, source_dir: str, root: str) -> dict:
@@ -809,8 +819,9 @@ def claims_batch_refresh(spark: SparkSession, source_dir: str, root: str) -> dic
 
     lake = Lakehouse(spark, root)
     bronze = claims_bronze(spark, source_dir, lake)
-    load_silver(bronze, lake, ControlTable(lake))
-    policies, claims, customers = (lake.read("silver", n) for n in ("policy", "claim", "customer"))
+    control = ControlTable(lake)
+    load_silver(bronze, lake, control)
+    policies, claims, customers = (read_silver(spark, control, n) for n in ("policy", "claim", "customer"))
     return {
         "claims_by_month": lake.write(claims_by_month(claims), "gold", "claims_by_month"),
         "policy_summary": lake.write(policy_summary(policies), "gold", "policy_summary"),

@@ -86,3 +86,33 @@ def test_confidential_filter_for_members(spark, tiny_dir):
     policies = C.silver_policies(C.policy_changes(spark, tiny_dir))
     assert C.confidential_policy_filter(policies, "lead_a", [("lead_a", "claims_admin")]).count() == policies.count()
     assert C.confidential_policy_filter(policies, "x", [("lead_a", "claims_admin")]).filter(F.col("sum_insured") >= 50000).count() == 0
+
+
+def test_bucketed_incremental_load_rewrites_only_touched_buckets(spark, tiny_dir, scratch):
+    from terrace.operators.incremental import read_target
+    from terrace.sources import fs
+    from terrace.streaming.keyed import KeyedTable
+
+    src = C.policy_changes(spark, tiny_dir)
+    args = (["policy_no"], "pol_issue_date", ["pol_issue_date", "change_seq"])
+    plain_lake, lake = Lakehouse(spark, f"{scratch}/plain"), Lakehouse(spark, f"{scratch}/bucketed")
+    plain_ctl, ctl = ControlTable(plain_lake), ControlTable(lake)
+    early = src.filter(F.col("ingested_at") <= "2025-06-01")
+    incremental_load(early, plain_lake, plain_ctl, "policy", *args)
+    incremental_load(early, lake, ctl, "policy", *args, buckets=32)
+    second = incremental_load(src, lake, ctl, "policy", *args, buckets=32)
+    incremental_load(src, plain_lake, plain_ctl, "policy", *args)
+    assert _rows(read_target(spark, ctl, "policy", ["policy_no"], 32)) == _rows(plain_lake.read("silver", "policy"))
+    table = KeyedTable(spark, ctl.last("policy")["target_path"], ["policy_no"], 32)
+    last = table.last_commit()
+    written = [n for n in fs.list_names(spark, last["data"]) if n.startswith("_bucket=")]
+    touched = src.filter(F.col("pol_issue_date") > F.lit(ctl.rows().orderBy("last_updated").first().watermark_value).cast("date")).dropna(subset=["policy_no"])
+    expected = {r[0] for r in touched.select(table.bucket_of()).distinct().collect()}
+    assert second.row_count > 0 and {int(n.split("=")[1]) for n in written} == expected and len(expected) < 32
+    # Replaying the same delta (a rerun after a stop before the mark was saved) changes nothing.
+    before = _rows(table.current())
+    from terrace.operators.incremental import replace_by_key
+    from terrace.streaming.keyed import keyed_merge_handler
+
+    keyed_merge_handler(table, replace_by_key(["policy_no"], ["pol_issue_date", "change_seq"]))(touched, last["batch_id"] + 1)
+    assert _rows(table.current()) == before
