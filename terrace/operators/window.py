@@ -125,3 +125,116 @@ def moving_average_ranged(df: DataFrame, value: str, key: str, order, preceding:
             yield result
 
     return ordered.mapInPandas(run, out_schema)
+
+
+def sessions_ranged(df: DataFrame, key: str, time_col: str, order, gap_seconds: int, name: str = "session_no", num_partitions: int | None = None) -> DataFrame:
+    """Number each key's sessions: a row starts a new session when it is the
+    key's first row or comes more than ``gap_seconds`` after the previous
+    row (in ``time_col`` then ``order``). Session numbers start at 1.
+
+    Like ``moving_average_ranged`` this splits a hot key across tasks: rows
+    are range-partitioned by (key, time), each partition reports one summary
+    row (first and last key and time, sessions started for its last key),
+    and the carried offset of every partition is derived from those
+    summaries alone before the rows are numbered.
+    """
+    import pandas as pd
+
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    order = list(order)
+    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sort_cols = [key, time_col, *order]
+    ordered = (
+        df.repartitionByRange(n, *sort_cols)
+        .sortWithinPartitions(*sort_cols)
+        .withColumn("_part", F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
+
+    def local_starts(frame: pd.DataFrame, prev_key, prev_ts) -> pd.Series:
+        keys = frame[key].to_numpy()
+        ts = frame[time_col].astype("int64").to_numpy() // 10**9
+        prev_keys = pd.Series(keys).shift(1).to_numpy()
+        prev_tss = pd.Series(ts).shift(1).to_numpy()
+        if len(frame):
+            prev_keys[0], prev_tss[0] = prev_key, prev_ts
+        return pd.Series([(pk is None or pk != k or pt is None or t - pt > gap_seconds) for k, t, pk, pt in zip(keys, ts, prev_keys, prev_tss)])
+
+    def summarize(batches):
+        first = last = None
+        count = 0
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            starts = local_starts(pdf, last[0] if last else None, last[1] if last else None)
+            keys = pdf[key].to_numpy()
+            ts = pdf[time_col].astype("int64").to_numpy() // 10**9
+            part = int(pdf["_part"].iloc[0])
+            if first is None:
+                first = (keys[0], int(ts[0]))
+                starts.iloc[0] = True
+            last_key = keys[-1]
+            if last is not None and last[0] != last_key:
+                count = 0
+            same = keys == last_key
+            # Starts of the last key in this batch (its rows are contiguous at the end).
+            count += int(starts[same].sum())
+            last = (last_key, int(ts[-1]), part)
+        if first is not None:
+            yield pd.DataFrame([{"_part": last[2], "first_key": first[0], "first_ts": first[1], "last_key": last[0], "last_ts": last[1], "last_starts": count}])
+
+    summary_schema = T.StructType(
+        [
+            T.StructField("_part", T.IntegerType()),
+            T.StructField("first_key", ordered.schema[key].dataType),
+            T.StructField("first_ts", T.LongType()),
+            T.StructField("last_key", ordered.schema[key].dataType),
+            T.StructField("last_ts", T.LongType()),
+            T.StructField("last_starts", T.LongType()),
+        ]
+    )
+    summaries = sorted(ordered.mapInPandas(summarize, summary_schema).collect(), key=lambda r: r["_part"])
+    # Per partition: the running session count of the key it continues (if
+    # its first key is the previous partition's last key), and that last row.
+    offsets, prev = {}, None
+    for s in summaries:
+        continuing = prev is not None and prev["key"] == s["first_key"]
+        carried = prev["count"] if continuing else 0
+        offsets[s["_part"]] = (carried, prev["key"] if prev else None, prev["ts"] if prev else None)
+        if s["first_key"] != s["last_key"]:
+            count = s["last_starts"]
+        elif continuing:
+            # last_starts counts the partition's first row as a start.
+            count = carried + s["last_starts"] - (0 if s["first_ts"] - prev["ts"] > gap_seconds else 1)
+        else:
+            count = s["last_starts"]
+        prev = {"key": s["last_key"], "ts": s["last_ts"], "count": count}
+    carry_b = spark.sparkContext.broadcast(offsets)
+    cols = [f.name for f in ordered.schema.fields if f.name != "_part"]
+    out_schema = T.StructType([*[f for f in ordered.schema.fields if f.name != "_part"], T.StructField(name, T.IntegerType())])
+
+    def number(batches):
+        state = None
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            if state is None:
+                carried, pk, pt = carry_b.value.get(int(pdf["_part"].iloc[0]), (0, None, None))
+                state = {"key": pk, "ts": pt, "count": carried}
+            starts = local_starts(pdf, state["key"], state["ts"]).to_numpy()
+            keys = pdf[key].to_numpy()
+            out = []
+            count, cur = state["count"], state["key"]
+            for k, st in zip(keys, starts):
+                if k != cur:
+                    count, cur = 0, k
+                if st:
+                    count += 1
+                out.append(count)
+            result = pdf[cols].copy()
+            result[name] = out
+            state.update(key=cur, ts=int(pdf[time_col].astype("int64").iloc[-1] // 10**9), count=count)
+            yield result
+
+    return ordered.mapInPandas(number, out_schema)

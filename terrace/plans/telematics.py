@@ -209,16 +209,16 @@ def trip_sessions(silver: DataFrame, gap_minutes: int = 30) -> DataFrame:
     are more than ``gap_minutes`` apart: trip number, start, end, readings,
     mean and maximum speed.
 
-    One sort per vehicle serves both windows (gap detection and the running
-    trip number); the per-trip figures are then a grouped aggregate.
+    Trip numbers come from ``sessions_ranged``, which spreads a vehicle
+    with a large share of all readings over several tasks; the per-trip
+    figures are then a grouped aggregate with map-side partial aggregation.
     """
+    from terrace.operators.window import sessions_ranged
+
     rows = silver.filter(F.col("chassis_no").isNotNull() & F.col("event_timestamp").isNotNull()).select(
         "chassis_no", "event_timestamp", F.col("stream_metadata.sequenceNumber").alias("sequence_number"), "speed"
     )
-    w = Window.partitionBy("chassis_no").orderBy("event_timestamp", "sequence_number")
-    gap = F.col("event_timestamp").cast("long") - F.lag(F.col("event_timestamp").cast("long")).over(w)
-    starts = rows.withColumn("_new", F.when(gap.isNull() | (gap > gap_minutes * 60), 1).otherwise(0))
-    trips = starts.withColumn("trip_no", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)).cast("int"))
+    trips = sessions_ranged(rows, "chassis_no", "event_timestamp", ["sequence_number"], gap_minutes * 60, "trip_no")
     return trips.groupBy("chassis_no", "trip_no").agg(
         F.min("event_timestamp").alias("trip_start"),
         F.max("event_timestamp").alias("trip_end"),

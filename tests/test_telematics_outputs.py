@@ -61,3 +61,36 @@ def test_streaming_refresh_equals_batch_enrichment(spark, tiny_dir, scratch):
     # Running again from the same checkpoints adds nothing and gives the same table.
     again = CS.claims_streaming_refresh(spark, tiny_dir, scratch)
     assert _rows(again) == _rows(batch)
+
+
+def test_ranged_windows_split_a_hot_key(spark):
+    import datetime as dt
+
+    from pyspark.sql import Window
+
+    from terrace.operators.window import moving_average_ranged, sessions_ranged
+
+    # Made-up readings: one vehicle holds most rows, with gaps and NULL speeds.
+    rows = []
+    t0 = dt.datetime(2025, 6, 1)
+    for i in range(3000):
+        step = 3600 if i % 97 == 0 else 60
+        t0 = t0 + dt.timedelta(seconds=step)
+        rows.append(("HOT", t0, f"{i:08d}", None if i % 13 == 0 else float(i % 50)))
+    for v in range(20):
+        for i in range(15):
+            rows.append((f"V{v:02d}", dt.datetime(2025, 6, 2) + dt.timedelta(minutes=45 * i), f"{i:08d}", float(v + i)))
+    df = spark.createDataFrame(rows, "chassis_no string, event_timestamp timestamp, sequence_number string, speed double")
+    w = Window.partitionBy("chassis_no").orderBy("event_timestamp", "sequence_number")
+    expected_avg = df.withColumn("m", F.avg("speed").over(w.rowsBetween(-10, 0)))
+    got_avg = moving_average_ranged(df, "speed", "chassis_no", ["event_timestamp", "sequence_number"], 10, "m", num_partitions=16)
+    assert _rows(got_avg.select(*expected_avg.columns)) == _rows(expected_avg)
+    gap = F.col("event_timestamp").cast("long") - F.lag(F.col("event_timestamp").cast("long")).over(w)
+    expected_s = df.withColumn("_n", F.when(gap.isNull() | (gap > 1800), 1).otherwise(0)).withColumn(
+        "s", F.sum("_n").over(w.rowsBetween(Window.unboundedPreceding, 0)).cast("int")
+    ).drop("_n")
+    got_s = sessions_ranged(df, "chassis_no", "event_timestamp", ["sequence_number"], 1800, "s", num_partitions=16)
+    assert _rows(got_s) == _rows(expected_s)
+    # The hot vehicle really is spread: its rows land in several partitions.
+    parts = got_s.filter(F.col("chassis_no") == "HOT").select(F.spark_partition_id().alias("p")).distinct().count()
+    assert parts > 4
