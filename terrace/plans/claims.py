@@ -958,3 +958,44 @@ def late_arrival_report(tables: dict, max_days: int = 7) -> DataFrame:
 
 def late_arrival_report_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return late_arrival_report({t: (read_source(spark, source_dir, t), c) for t, c in BUSINESS_DATES.items()})
+
+
+def policy_renewal_chain(policies: DataFrame) -> DataFrame:
+    """Per vehicle, its successive policies by effective date: renewal
+    number, the previous policy, and the days between the previous expiry
+    and this effective date (negative when they overlap)."""
+    from pyspark.sql import Window
+
+    p = policies.filter(F.col("chassis_no").isNotNull() & F.col("pol_eff_date").isNotNull())
+    w = Window.partitionBy("chassis_no").orderBy("pol_eff_date", "policy_no")
+    return p.select(
+        "chassis_no",
+        "policy_no",
+        "pol_eff_date",
+        "pol_expiry_date",
+        F.row_number().over(w).cast("int").alias("renewal_no"),
+        F.lag("policy_no").over(w).alias("previous_policy_no"),
+        F.datediff("pol_eff_date", F.lag("pol_expiry_date").over(w)).cast("int").alias("gap_days"),
+    )
+
+
+def policy_renewal_chain_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return policy_renewal_chain(silver_policies(policy_changes(spark, source_dir)))
+
+
+def claim_reporting_lag(claims: DataFrame, late_days: int = 30) -> DataFrame:
+    """Per claim month and incident severity: claims, and the days from
+    incident to claim - mean, least, greatest - with the claims reported
+    more than ``late_days`` after the incident."""
+    lag = F.datediff("claim_date", "incident_date")
+    return claims.groupBy(F.date_trunc("month", "claim_date").alias("claim_month"), "incident_severity").agg(
+        F.count(F.lit(1)).alias("n_claims"),
+        F.avg(lag).alias("mean_lag_days"),
+        F.min(lag).cast("int").alias("min_lag_days"),
+        F.max(lag).cast("int").alias("max_lag_days"),
+        F.count_if(lag > late_days).alias("n_late"),
+    )
+
+
+def claim_reporting_lag_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return claim_reporting_lag(silver_claims(claim_changes(spark, source_dir)))
