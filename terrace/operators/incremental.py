@@ -87,7 +87,7 @@ def incremental_load(
     order=None,
     layer: str = "silver",
     lookback: str | None = None,
-    buckets: int | None = None,
+    buckets: int | str | None = None,
 ) -> LoadResult:
     """Load ``source`` into ``lake``'s ``layer.table_name`` by high-water mark
     and keyed upsert. ``order`` picks the surviving row per key (default:
@@ -96,7 +96,9 @@ def incremental_load(
     With ``buckets`` the target is kept as key-hash buckets and a load
     rewrites only the buckets its delta touches, so a small delta costs a
     small write however large the table; without it the whole target is
-    rewritten as a new version.
+    rewritten as a new version. ``buckets="auto"`` sizes the buckets at the
+    full load, about ``BUCKET_BYTES`` of landed data each; later loads keep
+    the count recorded with the table.
     """
     spark = source.sparkSession
     keys = list(keys)
@@ -127,6 +129,8 @@ def incremental_load(
     stats = landed.agg(F.count(F.lit(1)).alias("n"), F.max(mark_col).alias("m")).first()
     if stats["n"] == 0:
         return LoadResult(table_name, load_type, 0, mark, current)
+    if table is not None and not table.committed_batches():
+        table.buckets = _bucket_count(spark, lake.path("staging", f"{table_name}_delta"), buckets)
     if table is not None:
         # A delta replayed after a stop replaces the same rows again.
         batches = table.committed_batches()
@@ -140,13 +144,25 @@ def incremental_load(
     return LoadResult(table_name, load_type, stats["n"], None if new_mark is None else str(new_mark), target)
 
 
-def read_target(spark: SparkSession, control: ControlTable, table_name: str, keys=(), buckets: int | None = None) -> DataFrame | None:
+# Landed bytes per key-hash bucket when buckets are sized automatically.
+BUCKET_BYTES = 256 * 1024 * 1024
+
+
+def _bucket_count(spark: SparkSession, path: str, buckets) -> int:
+    if buckets != "auto":
+        return int(buckets)
+    from terrace.sources import fs
+
+    return max(1, -(-fs.size_bytes(spark, path) // BUCKET_BYTES))
+
+
+def read_target(spark: SparkSession, control: ControlTable, table_name: str, keys=(), buckets=None) -> DataFrame | None:
     """The current target of ``table_name`` as the control table records it."""
     last = control.last(table_name)
     if last is None:
         return None
     if buckets:
-        return KeyedTable(spark, last["target_path"], keys, buckets).current()
+        return KeyedTable(spark, last["target_path"], keys).current()
     return spark.read.parquet(last["target_path"])
 
 

@@ -123,6 +123,7 @@ def reconcile_counts(actual: DataFrame, expected: dict) -> DataFrame:
     is false when no expectation is listed."""
     spark = actual.sparkSession
     exp = spark.createDataFrame([(k, int(v)) for k, v in expected.items()], "table_name string, expected_rows bigint")
+    # The expectation list is a parameter with one row per table: broadcast.
     out = actual.join(F.broadcast(exp), "table_name", "left")
     return out.select(
         "table_name", "actual_rows", "expected_rows", F.coalesce(F.col("actual_rows") == F.col("expected_rows"), F.lit(False)).alias("matches")

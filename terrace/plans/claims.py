@@ -776,8 +776,9 @@ LOAD_SPECS = {
 }
 
 
-# Key-hash buckets of the silver tables; a load rewrites only the buckets its delta touches.
-SILVER_BUCKETS = 16
+# Key-hash buckets of the silver tables, sized from the first load's data;
+# a load rewrites only the buckets its delta touches.
+SILVER_BUCKETS = "auto"
 
 
 def load_silver(bronze: dict, lake: Lakehouse, control, tables=("policy", "claim", "customer"), buckets: int = SILVER_BUCKETS) -> dict:
@@ -846,6 +847,7 @@ def refresh_claims_by_month(mart: DataFrame, silver: DataFrame, delta: DataFrame
     replaced = silver.join(d.select(*keys).distinct(), keys, "left_semi")
     touched = d.select(month.alias("claim_month")).unionByName(replaced.select(month.alias("claim_month"))).distinct()
     new_silver = latest_per_key(silver.unionByName(d), keys, ["claim_date", "change_seq"])
+    # One row per touched month: bounded by the calendar span, so broadcast.
     t = touched.withColumn("_t", F.lit(True))
     rows = new_silver.withColumn("claim_month", month)
     in_touched = rows.join(F.broadcast(t), rows["claim_month"].eqNullSafe(t["claim_month"]), "left_semi").drop("claim_month")

@@ -33,11 +33,15 @@ class KeyedTable:
     written again.
     """
 
-    def __init__(self, spark: SparkSession, root: str, keys=(), buckets: int = 16):
+    def __init__(self, spark: SparkSession, root: str, keys=(), buckets: int | None = None):
+        """``buckets`` is fixed when the table is first written and recorded
+        in every commit; opening an existing table takes the recorded count."""
         self.spark = spark
         self.root = root.rstrip("/")
         self.keys = list(keys)
-        self.buckets = buckets
+        last = self.last_commit()
+        recorded = last.get("n_buckets") if last else None
+        self.buckets = int(recorded or buckets or 16)
 
     @property
     def commit_dir(self) -> str:
@@ -80,7 +84,7 @@ class KeyedTable:
         for name in fs.list_names(self.spark, data):
             if name.startswith("_bucket="):
                 mapping[name.split("=", 1)[1]] = f"{data}/{name}"
-        record = {"batch_id": batch_id, "data": data, "buckets": mapping, "metrics": metrics or {}}
+        record = {"batch_id": batch_id, "data": data, "buckets": mapping, "n_buckets": self.buckets, "metrics": metrics or {}}
         fs.write_text(self.spark, f"{self.commit_dir}/{batch_id:020d}", json.dumps(record))
 
 
