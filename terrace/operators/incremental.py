@@ -108,16 +108,17 @@ def incremental_load(
     mark = last["watermark_value"] if target_ok else None
     load_type = "INCREMENTAL" if mark is not None else "FULL"
     table = None
+    fixed = buckets if isinstance(buckets, int) else None
     if buckets and target_ok:
-        table = KeyedTable(spark, last["target_path"], keys, buckets)
+        table = KeyedTable(spark, last["target_path"], keys, fixed)
     elif buckets:
         # A full load starts from empty buckets, in a root no earlier
         # (possibly interrupted) load has committed to.
         root, n = lake.base(layer, table_name), 0
-        table = KeyedTable(spark, root, keys, buckets)
+        table = KeyedTable(spark, root, keys, fixed)
         while table.committed_batches():
             n += 1
-            table = KeyedTable(spark, f"{root}-{n}", keys, buckets)
+            table = KeyedTable(spark, f"{root}-{n}", keys, fixed)
     if table is not None:
         current = table.current() if target_ok else None
     else:
