@@ -36,28 +36,51 @@ def global_rank(df: DataFrame, value: str, name: str = "rank", num_partitions: i
     1, 2, 2, 4); NULL values share the rank after all others.
 
     A plain ``rank().over(Window.orderBy(...))`` moves every row into one
-    task. Here the rows are range-partitioned by value (equal values land in
-    the same partition), each partition is ranked locally, and the count of
-    rows in earlier partitions - one number per partition, the only data that
-    reaches the driver - is added as an offset.
+    task. Here the rows are range-partitioned and sorted by value (equal
+    values land in the same partition), each partition is ranked on Arrow
+    batches in order - no further shuffle - and the count of rows in earlier
+    partitions, one number per partition and the only data that reaches the
+    driver, is added as an offset.
     """
+    import numpy as np
+    import pandas as pd
+
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = (
-        df.repartitionByRange(n, F.col(value).desc_nulls_last())
-        .withColumn("_part", F.spark_partition_id())
-        .checkpoint(eager=True)
-    )
+    desc = F.col(value).desc_nulls_last()
+    ordered = df.repartitionByRange(n, desc).sortWithinPartitions(desc).withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
     counts = sorted((r["_part"], r["n"]) for r in ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("n")).collect())
     offsets, running = {}, 0
     for part, cnt in counts:
         offsets[part] = running
         running += cnt
-    offset_map = F.create_map(*chain.from_iterable((F.lit(p), F.lit(o)) for p, o in offsets.items())) if offsets else None
-    local = F.rank().over(Window.partitionBy("_part").orderBy(F.col(value).desc_nulls_last()))
-    offset = F.coalesce(F.try_element_at(offset_map, F.col("_part")), F.lit(0)) if offset_map is not None else F.lit(0)
-    return ordered.withColumn(name, (offset + local).cast("int")).drop("_part")
+    offsets_b = spark.sparkContext.broadcast(offsets)
+    cols = [f.name for f in ordered.schema.fields if f.name != "_part"]
+    schema = T.StructType([*[f for f in ordered.schema.fields if f.name != "_part"], T.StructField(name, T.IntegerType())])
+
+    def rank(batches):
+        seen, last_key, last_rank, base = 0, None, None, None
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            if base is None:
+                base = offsets_b.value.get(int(pdf["_part"].iloc[0]), 0)
+            vals = pdf[value]
+            keys = vals.astype(object).where(vals.notna(), None).tolist()
+            prev = [last_key] + keys[:-1]
+            fresh = np.array([(k != p) or (seen == 0 and i == 0) for i, (k, p) in enumerate(zip(keys, prev))])
+            positions = np.arange(seen + 1, seen + len(keys) + 1, dtype="float64")
+            local = pd.Series(np.where(fresh, positions, np.nan)).ffill()
+            if last_rank is not None:
+                local = local.fillna(last_rank)
+            out = pdf[cols].copy()
+            out[name] = (local + base).astype("int32").to_numpy()
+            seen += len(keys)
+            last_key, last_rank = keys[-1], float(local.iloc[-1])
+            yield out
+
+    return ordered.mapInPandas(rank, schema)
 
 
 def moving_average_ranged(df: DataFrame, value: str, key: str, order, preceding: int = 10, name: str = "moving_avg", num_partitions: int | None = None) -> DataFrame:

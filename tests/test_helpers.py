@@ -49,3 +49,15 @@ def test_audit_lookup_and_usage(spark):
     assert [r.user_name for r in rows] == ["ana", "bo"]
     usage = {(r.user_name, r.action_name): r.n_events for r in usage_summary(log, "gold.sales").collect()}
     assert usage == {("ana", "SELECT"): 2, ("bo", "SELECT"): 1}
+
+
+def test_global_rank_matches_single_task_rank(spark):
+    from pyspark.sql import Window
+
+    from terrace.operators.window import global_rank
+
+    rows = [(f"c{i}", None if i % 11 == 0 else (i % 37) * 10**12) for i in range(3000)]
+    df = spark.createDataFrame(rows, "k string, v bigint")
+    expected = {r.k: r.r for r in df.withColumn("r", F.rank().over(Window.orderBy(F.col("v").desc_nulls_last()))).collect()}
+    for parts in (1, 7, 40):
+        assert {r.k: r.rank for r in global_rank(df, "v", "rank", parts).collect()} == expected
