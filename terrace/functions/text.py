@@ -18,7 +18,7 @@ def normalize_text(col, case: str | None = None) -> Column:
     if case == "lower":
         return F.lower(c)
     if case == "title":
-        return F.initcap(c)
+        return title_case(c)
     return c
 
 
@@ -28,8 +28,13 @@ def clean_code(col) -> Column:
 
 
 def title_case(col) -> Column:
-    """Each space-separated word: first letter upper case, the rest lower."""
-    return F.initcap(_c(col))
+    """Each space-separated word: first letter upper case, the rest lower.
+
+    Unlike ``initcap`` the first letter is upper-cased, not title-cased, so
+    a digraph such as 'ǆ' becomes 'Ǆ'; runs of spaces are kept.
+    """
+    words = F.split(_c(col), " ")
+    return F.array_join(F.transform(words, lambda w: F.concat(F.upper(F.substring(w, 1, 1)), F.lower(F.substring(w, 2, 1 << 30)))), " ")
 
 
 def person_name(col) -> Column:
@@ -40,10 +45,8 @@ def person_name(col) -> Column:
     """
     t = F.trim(_c(col))
     parts = F.split(t, ",")
-    swapped = F.concat(
-        F.initcap(F.trim(F.get(parts, 1))), F.lit(" "), F.initcap(F.trim(F.get(parts, 0)))
-    )
-    return F.when(F.size(parts) == 2, swapped).otherwise(F.initcap(t))
+    swapped = F.concat(title_case(F.trim(F.get(parts, 1))), F.lit(" "), title_case(F.trim(F.get(parts, 0))))
+    return F.when(F.size(parts) == 2, swapped).otherwise(title_case(t))
 
 
 def name_token(col, index: int) -> Column:
