@@ -116,3 +116,15 @@ def test_bucketed_incremental_load_rewrites_only_touched_buckets(spark, tiny_dir
 
     keyed_merge_handler(table, replace_by_key(["policy_no"], ["pol_issue_date", "change_seq"]))(touched, last["batch_id"] + 1)
     assert _rows(table.current()) == before
+
+
+def test_row_ids_are_unique_and_table_is_external(spark, tiny_dir, scratch):
+    import datetime as dt
+
+    items = R._read(spark, tiny_dir, "retail_order_items")
+    folder = f"{scratch}/raw_items"
+    table = R.ingest_with_row_ids(items, folder, "raw_items_external", dt.datetime(2025, 1, 1))
+    assert table.count() == items.count() == table.select("row_id").distinct().count()
+    assert table.filter(F.col("source_file") != F.col("file_name")).count() == 0
+    spark.sql("DROP TABLE raw_items_external")
+    assert spark.read.parquet(folder).count() == items.count()
