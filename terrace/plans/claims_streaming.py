@@ -22,10 +22,12 @@ from terrace.streaming.keyed import (
     KeyedTable,
     deduplicate_stream,
     file_stream,
+    finish,
     keyed_merge_handler,
     latest_wins,
     observed_metrics,
     run_available,
+    start_available,
 )
 
 # Per flow: source table, per-row preparation, expectations, key, ordering,
@@ -54,8 +56,8 @@ def _keys(flow: str) -> list:
     return [k] if isinstance(k, str) else list(k)
 
 
-def stream_keyed_flow(spark: SparkSession, flow: str, source: str, root: str, max_files_per_trigger: int | None = None, schema=None):
-    """Run one change flow into its keyed silver table; returns (table, metrics).
+def start_keyed_flow(spark: SparkSession, flow: str, source: str, root: str, max_files_per_trigger: int | None = None, schema=None):
+    """Start one change flow into its keyed silver table; returns (table, query).
 
     ``source`` is a Parquet file or folder of change files. Expectations are
     counted on every incoming row; rows with a NULL key never reach the
@@ -68,7 +70,13 @@ def stream_keyed_flow(spark: SparkSession, flow: str, source: str, root: str, ma
     observed = streaming_expectations(prepared, _rules(flow), f"{flow}_expectations")
     table = KeyedTable(spark, f"{root}/silver/{flow}", _keys(flow))
     handler = keyed_merge_handler(table, latest_wins(_keys(flow), list(FLOWS[flow][2])))
-    q = run_available(observed, f"{root}/_checkpoints/{flow}", handler=handler)
+    return table, start_available(observed, f"{root}/_checkpoints/{flow}", handler=handler)
+
+
+def stream_keyed_flow(spark: SparkSession, flow: str, source: str, root: str, max_files_per_trigger: int | None = None, schema=None):
+    """Run one change flow to completion; returns (table, metrics)."""
+    table, q = start_keyed_flow(spark, flow, source, root, max_files_per_trigger, schema)
+    finish(q)
     return table.current(), observed_metrics(q, f"{flow}_expectations")
 
 
@@ -153,14 +161,17 @@ def claims_streaming_refresh(spark: SparkSession, source_dir: str, root: str) ->
     """Whole streaming job; rerunning with the same ``root`` resumes every
     flow from its checkpoint and rebuilds gold from the silver snapshots."""
     lake = Lakehouse(spark, root)
-    TM.stream_bronze(spark, source_path(source_dir, "telematics_records"), root)
+    # The record stream's bronze and dead-letter flows and the three change
+    # flows are independent: they run side by side.
+    started = TM.start_bronze(spark, source_path(source_dir, "telematics_records"), root)
+    flows = {flow: start_keyed_flow(spark, flow, source_path(source_dir, table), root) for flow, (table, _, _) in FLOWS.items()}
+    finish(*started, *[q for _, q in flows.values()])
+    silver = {}
+    for flow, (keyed, q) in flows.items():
+        TM.log_metrics(spark, lake, flow, observed_metrics(q, f"{flow}_expectations"))
+        silver[flow] = keyed.current()
     silver_tm, tm_metrics = TM.stream_silver(spark, root)
     TM.log_metrics(spark, lake, "telematics", tm_metrics)
-    silver = {}
-    for flow, (table, _, _) in FLOWS.items():
-        current, metrics = stream_keyed_flow(spark, flow, source_path(source_dir, table), root)
-        TM.log_metrics(spark, lake, flow, metrics)
-        silver[flow] = current
     summary = lake.write(TM.telematics_summary(silver_tm), "gold", "telematics_summary")
     ccp = lake.write(C.customer_claim_policy(silver["claims"], silver["policies"], silver["policyholders"]), "gold", "customer_claim_policy")
     return lake.write(TM.claims_with_telematics(ccp, summary, read_source(spark, source_dir, "gazetteer")), "gold", "claims_with_telematics")

@@ -17,7 +17,7 @@ from terrace.operators.relational import bounded_broadcast
 from terrace.operators.spatial import hex_cell_counts
 from terrace.session import run_folder
 from terrace.sources.tables import Lakehouse, read_source, source_path
-from terrace.streaming.keyed import file_stream, observed_metrics, run_available
+from terrace.streaming.keyed import file_stream, finish, observed_metrics, run_available, start_available
 from terrace.streaming.records import (
     cleanse_telematics,
     contract_violations,
@@ -35,17 +35,23 @@ def telematics_rules() -> dict:
 # ------------------------------------------------------------------- streams
 
 
-def stream_bronze(spark: SparkSession, records_path: str, root: str) -> dict:
-    """Decode the record stream into bronze and set dead letters aside.
+def start_bronze(spark: SparkSession, records_path: str, root: str) -> tuple:
+    """Start the bronze decode and dead-letter streams side by side.
 
     Two queries over the same source, each with its own checkpoint and
     exactly-once file sink, so dead letters never enter bronze's lineage.
     """
     schema = spark.read.parquet(records_path).schema
-    src = file_stream(spark, records_path, schema)
-    run_available(decode_records(src), f"{root}/_checkpoints/bronze", sink_path=f"{root}/bronze/telematics")
-    src = file_stream(spark, records_path, schema)
-    run_available(dead_letters(src), f"{root}/_checkpoints/dead_letters", sink_path=f"{root}/quarantine/telematics_dead_letters")
+    bronze = start_available(decode_records(file_stream(spark, records_path, schema)), f"{root}/_checkpoints/bronze", sink_path=f"{root}/bronze/telematics")
+    letters = start_available(
+        dead_letters(file_stream(spark, records_path, schema)), f"{root}/_checkpoints/dead_letters", sink_path=f"{root}/quarantine/telematics_dead_letters"
+    )
+    return bronze, letters
+
+
+def stream_bronze(spark: SparkSession, records_path: str, root: str) -> dict:
+    """Decode the record stream into bronze and set dead letters aside."""
+    finish(*start_bronze(spark, records_path, root))
     return {
         "bronze": spark.read.parquet(f"{root}/bronze/telematics"),
         "dead_letters": spark.read.parquet(f"{root}/quarantine/telematics_dead_letters"),

@@ -122,24 +122,35 @@ def latest_wins(keys, order) -> Callable[[DataFrame | None, DataFrame], DataFram
     return merge
 
 
-def run_available(stream: DataFrame, checkpoint: str, handler=None, sink_path: str | None = None, query_name: str | None = None):
-    """Run a stream over everything available now, then stop.
+def start_available(stream: DataFrame, checkpoint: str, handler=None, sink_path: str | None = None, query_name: str | None = None):
+    """Start a stream over everything available now; it stops by itself.
 
     Either ``handler`` (a foreachBatch function) or ``sink_path`` (a Parquet
-    file sink, exactly-once through its own log) receives the rows. Returns
-    the finished query, whose ``recentProgress`` holds observed metrics.
+    file sink, exactly-once through its own log) receives the rows. Several
+    started streams run side by side; ``finish`` waits for them.
     """
     writer = stream.writeStream.option("checkpointLocation", checkpoint).trigger(availableNow=True)
     if query_name:
         writer = writer.queryName(query_name)
     if handler is not None:
-        q = writer.foreachBatch(handler).start()
-    else:
-        q = writer.format("parquet").option("path", sink_path).outputMode("append").start()
-    q.awaitTermination()
-    if q.exception():
-        raise q.exception()
-    return q
+        return writer.foreachBatch(handler).start()
+    return writer.format("parquet").option("path", sink_path).outputMode("append").start()
+
+
+def finish(*queries):
+    """Wait for started streams; raise the first failure."""
+    for q in queries:
+        q.awaitTermination()
+    for q in queries:
+        if q.exception():
+            raise q.exception()
+    return queries
+
+
+def run_available(stream: DataFrame, checkpoint: str, handler=None, sink_path: str | None = None, query_name: str | None = None):
+    """Run one stream over everything available now and wait for it.
+    Returns the finished query, whose ``recentProgress`` holds observed metrics."""
+    return finish(start_available(stream, checkpoint, handler, sink_path, query_name))[0]
 
 
 def observed_metrics(query, name: str) -> list[dict]:
