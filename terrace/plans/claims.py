@@ -469,6 +469,7 @@ def policy_history_scd2(changes: DataFrame) -> DataFrame:
 
 
 def policy_history_scd2_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Full type 2 policy history with validity intervals; deletes close the last version."""
     lake = Lakehouse(spark, run_folder(spark, "policy_history"))
     return lake.write(policy_history_scd2(policy_changes(spark, source_dir)), "silver", "policy_history")
 
@@ -478,6 +479,7 @@ def policy_current_with_deletes(changes: DataFrame) -> DataFrame:
 
 
 def policy_current_with_deletes_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current policies under change capture that honours deletes."""
     return policy_current_with_deletes(policy_changes(spark, source_dir))
 
 
@@ -486,12 +488,14 @@ def _policy_snapshot(changes: DataFrame, version) -> DataFrame:
 
 
 def policy_snapshot_as_of_job(spark: SparkSession, source_dir: str, quantile: float = 0.25) -> DataFrame:
+    """The policy table as it stood at a version (a change sequence number)."""
     changes = policy_changes(spark, source_dir)
     version = exact_percentile(changes, "change_seq", quantile)
     return _policy_snapshot(changes, version)
 
 
 def policy_change_feed_job(spark: SparkSession, source_dir: str, quantile: float = 0.25) -> DataFrame:
+    """Inserts, updates and deletes between the policy table at its 25th-percentile version and now."""
     changes = policy_changes(spark, source_dir)
     v1 = exact_percentile(changes, "change_seq", quantile)
     v2 = changes.agg(F.max("change_seq")).first()[0]
@@ -503,11 +507,13 @@ def policy_change_feed_job(spark: SparkSession, source_dir: str, quantile: float
 
 
 def policy_scd_type0_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each policy with the values first recorded for it."""
     changes = policy_changes(spark, source_dir).select(*POLICY_COLUMNS, *META_COLUMNS)
     return scd_type0(changes, ["policy_no"], ["pol_issue_date", "change_seq"])
 
 
 def policy_scd_type3_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current policies with the previous differing premium."""
     changes = _clean_policy_log(spark, source_dir).filter(~F.coalesce(is_delete(), F.lit(False)))
     out = scd_type3(changes, ["policy_no"], ["pol_issue_date", "change_seq"], "premium", "current_premium", "previous_premium")
     return out.select("policy_no", "product", "policytype", "pol_issue_date", "current_premium", "previous_premium")
@@ -528,6 +534,7 @@ def policy_scd_type4(changes: DataFrame, lake: Lakehouse) -> DataFrame:
 
 
 def policy_scd_type4_history_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current policy table plus the appended history of every distinct change."""
     return policy_scd_type4(policy_changes(spark, source_dir), Lakehouse(spark, run_folder(spark, "policy_scd4")))
 
 
@@ -536,6 +543,7 @@ def row_change_hash(policies: DataFrame) -> DataFrame:
 
 
 def row_change_hash_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A change-detection hash per policy over its tracked columns."""
     return row_change_hash(silver_policies(policy_changes(spark, source_dir)))
 
 
@@ -559,6 +567,7 @@ PREMIUM_RULE_PRODUCT, PREMIUM_RULE_TYPE = "Motor Elite", "Comprehensive"
 
 
 def premium_update_where_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raise the premium of one product and policy type by 10%, as a new table version."""
     policies = silver_policies(policy_changes(spark, source_dir))
     cond = (F.col("product") == PREMIUM_RULE_PRODUCT) & (F.col("policytype") == PREMIUM_RULE_TYPE)
     updated = update_where(policies, cond, {"premium": F.round(F.col("premium") * 1.1, 2)})
@@ -585,12 +594,14 @@ def _holder_dimension_inputs(spark, source_dir, cutoff):
 
 
 def policyholder_scd2_merge_job(spark: SparkSession, source_dir: str, cutoff: str = "2025-01-01") -> DataFrame:
+    """Type 2 merge of policyholder changes after a cutoff into the dimension built before it."""
     dim, staging = _holder_dimension_inputs(spark, source_dir, cutoff)
     merged = scd2_merge(dim, staging, ["customer_id"], HOLDER_TRACKED, _dt.datetime.fromisoformat(cutoff))
     return Lakehouse(spark, run_folder(spark, "holder_scd2")).write(merged, "gold", "dim_policyholder")
 
 
 def policyholder_scd6_merge_job(spark: SparkSession, source_dir: str, cutoff: str = "2025-01-01") -> DataFrame:
+    """Hybrid merge: names and birth dates overwrite every version, address columns keep history."""
     dim, staging = _holder_dimension_inputs(spark, source_dir, cutoff)
     merged = scd6_merge(
         dim, staging, ["customer_id"], ["name", "date_of_birth"], ["borough", "neighborhood", "zip_code", "address"], _dt.datetime.fromisoformat(cutoff)
@@ -624,6 +635,7 @@ def top_claims_with_policy_job(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def claimed_policies_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Silver policies with at least one silver claim."""
     s = silver_tables(spark, source_dir)
     return claimed_policies(s["policies"], s["claims"])
 
@@ -634,6 +646,7 @@ def orphan_claims_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def policy_claim_full_join_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Full outer pairing of silver policies and claims."""
     s = silver_tables(spark, source_dir)
     return policy_claim_full_join(s["policies"], s["claims"])
 
@@ -667,6 +680,7 @@ def confidential_policy_filter_job(spark: SparkSession, source_dir: str, princip
 
 
 def policyholder_feature_table_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Checked, keyed feature table of policyholder claim behaviour."""
     s = silver_tables(spark, source_dir)
     lake = Lakehouse(spark, run_folder(spark, "features"))
     return publish_feature_table(policyholder_features(s["holders"], s["policies"], s["claims"]), lake)
@@ -676,6 +690,7 @@ def policyholder_feature_table_job(spark: SparkSession, source_dir: str) -> Data
 
 
 def claim_expectation_report_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Violations of the claim-number and incident-hour rules over all incoming claim changes."""
     return expectation_report(claim_changes(spark, source_dir), claim_rules())
 
 
@@ -688,6 +703,7 @@ def policy_blocking_rules() -> dict:
 
 
 def policies_expect_or_fail_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish silver policies only when every row passes the blocking rules."""
     lake = Lakehouse(spark, run_folder(spark, "policies_checked"))
     policies = lake.write(silver_policies(policy_changes(spark, source_dir)), "staging", "policies")
     checked = expect_or_fail(policies, policy_blocking_rules())
@@ -695,6 +711,7 @@ def policies_expect_or_fail_job(spark: SparkSession, source_dir: str) -> DataFra
 
 
 def null_count_report_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows and NULLs per column of the order-line and policy change tables."""
     parts = [null_counts(read_source(spark, source_dir, t), t) for t in ("retail_order_items", "policy_changes")]
     return reduce(DataFrame.unionByName, parts)
 
@@ -704,6 +721,7 @@ ACCEPTED_COUNTRY_CODES = ["IN", "US", "GB", "AE", "CA", "AU", "SG"]
 
 
 def column_test_report_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Declarative not-null, unique and accepted-values tests on retail customers."""
     spec = [("not_null", "customer_id", None), ("unique", "customer_id", None), ("accepted_values", "country_code", ACCEPTED_COUNTRY_CODES)]
     return column_tests(read_source(spark, source_dir, "retail_customers"), spec)
 
@@ -734,6 +752,7 @@ def load_control(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def load_freshness_report_job(spark: SparkSession, source_dir: str, as_of: str = "2026-04-01", max_days: int = 1) -> DataFrame:
+    """Change tables not loaded for over a day before ``as_of``, stalest first."""
     return freshness_report(load_control(spark, source_dir), as_of, max_days)
 
 
@@ -741,10 +760,12 @@ PROFILED_CLAIM_COLUMNS = ["total", "injury", "property", "vehicle", "driver_age"
 
 
 def claim_amount_profile_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Count, mean, sample deviation, least and greatest of claim amounts and driver age."""
     return describe_columns(silver_claims(claim_changes(spark, source_dir)), PROFILED_CLAIM_COLUMNS)
 
 
 def claim_amount_summary_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The claim amount profile plus approximate quartiles."""
     return summarize_columns(silver_claims(claim_changes(spark, source_dir)), PROFILED_CLAIM_COLUMNS)
 
 
@@ -762,6 +783,7 @@ def claims_bronze(spark: SparkSession, source_dir: str, lake: Lakehouse) -> dict
 
 
 def claims_bronze_load_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Land the policy, claim and customer sources as bronze tables; one row per table."""
     lake = Lakehouse(spark, run_folder(spark, "claims_bronze"))
     tables = claims_bronze(spark, source_dir, lake)
     rows = [(name, df.count(), sorted(df.columns)) for name, df in tables.items()]
@@ -857,6 +879,7 @@ def refresh_claims_by_month(mart: DataFrame, silver: DataFrame, delta: DataFrame
 
 
 def claims_by_month_refresh_job(spark: SparkSession, source_dir: str, cutoff: str = "2024-06-01") -> DataFrame:
+    """Build the monthly claims mart before a cutoff, then refresh only the months later changes touch."""
     changes = claim_changes(spark, source_dir)
     t = F.lit(cutoff).cast("timestamp_ntz")
     lake = Lakehouse(spark, run_folder(spark, "claims_by_month_refresh"))

@@ -88,14 +88,17 @@ def run_flow(spark: SparkSession, source_dir: str, flow: str) -> DataFrame:
 
 
 def silver_policies_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Policy changes streamed into the keyed silver policy table."""
     return run_flow(spark, source_dir, "policies")
 
 
 def silver_claims_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Claim changes streamed into the keyed silver claim table."""
     return run_flow(spark, source_dir, "claims")
 
 
 def silver_policyholders_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Policyholder changes streamed into the keyed silver customer table."""
     return run_flow(spark, source_dir, "policyholders")
 
 
@@ -137,6 +140,7 @@ def stream_join_claims_policies(spark: SparkSession, claims_source: str, policie
 
 
 def claim_policy_stream_join_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream-stream join of claim changes with policy changes on the policy number."""
     root = run_folder(spark, "claim_policy_join")
     return stream_join_claims_policies(spark, source_path(source_dir, "claim_changes"), source_path(source_dir, "policy_changes"), root)
 
@@ -145,11 +149,13 @@ def claim_policy_stream_join_job(spark: SparkSession, source_dir: str) -> DataFr
 
 
 def geocode_policyholders_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each policyholder's address with gazetteer coordinates (NULL when unknown)."""
     holders = C.silver_policyholders(C.holder_changes(spark, source_dir))
     return TM.geocode_policyholders(holders, read_source(spark, source_dir, "gazetteer"))
 
 
 def claims_with_telematics_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Claims with a known borough, geocoded and joined to their vehicle's telematics summary."""
     s = C.silver_tables(spark, source_dir)
     ccp = C.customer_claim_policy(s["claims"], s["policies"], s["holders"])
     summary = TM.telematics_summary(TM.silver_telematics(read_source(spark, source_dir, "telematics_records")))

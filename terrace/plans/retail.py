@@ -482,22 +482,27 @@ DASHBOARD_CATEGORIES = ("Electronics", "Books", "Not Available")
 
 
 def sales_by_region_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Net rupee sales per customer region, largest first."""
     return sales_by_region(star_view(spark, source_dir))
 
 
 def sales_by_week_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Net rupee sales per week label."""
     return sales_by_week(star_view(spark, source_dir))
 
 
 def sales_by_channel_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Net rupee sales per sales channel."""
     return sales_by_channel(star_view(spark, source_dir))
 
 
 def sales_heatmap_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Net rupee sales by weekday and hour, with both margins and the grand total."""
     return sales_heatmap(star_view(spark, source_dir))
 
 
 def sales_kpis_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Total net rupee sales and the number of sold lines."""
     return sales_kpis(star_view(spark, source_dir))
 
 
@@ -526,6 +531,7 @@ def sales_denormalized_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def retail_medallion_refresh_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The whole retail refresh into a new run folder; returns the star view over the stored gold tables."""
     return retail_refresh(spark, source_dir, run_folder(spark, "retail_refresh"))
 
 
@@ -597,10 +603,12 @@ def fact_order_items_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def products_by_brand_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per cleansed brand code, the sorted product ids carrying it."""
     return products_by_brand(silver_products(_read(spark, source_dir, "retail_products")))
 
 
 def duplicate_order_item_keys_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order-line keys (raw text) landed on more than one row, with their row counts."""
     return duplicate_order_item_keys(_read(spark, source_dir, "retail_order_items"))
 
 
@@ -661,6 +669,7 @@ def order_volume_anomalies(items: DataFrame) -> DataFrame:
 
 
 def order_volume_anomalies_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days whose order-line count departs from the trailing 28-day mean by over three deviations."""
     return order_volume_anomalies(silver_order_items(_read(spark, source_dir, "retail_order_items")))
 
 
@@ -677,6 +686,7 @@ def ingest_with_row_ids(df: DataFrame, folder: str, table_name: str, load_time)
 
 
 def order_items_with_row_ids_job(spark: SparkSession, source_dir: str, load_time=None) -> DataFrame:
+    """Land order lines as an external table with a unique row id, source file and load time."""
     import uuid as _uuid
 
     folder = run_folder(spark, "order_items_raw")
@@ -700,18 +710,22 @@ def _fact_layout_job(spark, source_dir, kind, **kw) -> DataFrame:
 
 
 def partitioned_fact_write_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the order-line fact in one folder per transaction year and month."""
     return _fact_layout_job(spark, source_dir, "partitioned")
 
 
 def clustered_fact_write_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the order-line fact range-clustered and sorted by customer, so files cover narrow customer ranges."""
     return _fact_layout_job(spark, source_dir, "clustered")
 
 
 def repartitioned_fact_write_job(spark: SparkSession, source_dir: str, num_files: int = 16) -> DataFrame:
+    """Write the order-line fact hash-distributed by customer into ``num_files`` files."""
     return _fact_layout_job(spark, source_dir, "hashed", num_files=num_files)
 
 
 def compacted_fact_write_job(spark: SparkSession, source_dir: str, max_files: int = 4) -> DataFrame:
+    """Rewrite the order-line fact as at most ``max_files`` files without a shuffle."""
     return _fact_layout_job(spark, source_dir, "compacted", max_files=max_files)
 
 
@@ -743,6 +757,7 @@ def region_row_filter(sales: DataFrame, entitlements, principal: str) -> DataFra
 
 
 def region_row_filter_job(spark: SparkSession, source_dir: str, principal: str = "analyst_a") -> DataFrame:
+    """The star view rows of the regions a principal is entitled to."""
     return region_row_filter(star_view(spark, source_dir), REGION_ENTITLEMENTS, principal)
 
 

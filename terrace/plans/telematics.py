@@ -68,11 +68,13 @@ def stream_silver(spark: SparkSession, root: str) -> tuple[DataFrame, list]:
 
 
 def telematics_bronze_stream_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Decode the telematics record stream into bronze rows."""
     root = run_folder(spark, "telematics")
     return stream_bronze(spark, source_path(source_dir, "telematics_records"), root)["bronze"]
 
 
 def telematics_dead_letters_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Telematics records whose payload is not valid UTF-8 or not a JSON object."""
     root = run_folder(spark, "telematics")
     return stream_bronze(spark, source_path(source_dir, "telematics_records"), root)["dead_letters"]
 
@@ -125,6 +127,7 @@ def speed_moving_average(silver: DataFrame, preceding: int = 10) -> DataFrame:
 
 
 def telematics_speed_moving_average_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per vehicle, the moving average speed over the current and ten previous readings."""
     return speed_moving_average(_silver(spark, source_dir))
 
 
@@ -139,6 +142,7 @@ def telematics_expect_or_drop_job(spark: SparkSession, source_dir: str) -> DataF
 
 
 def telematics_contract_check_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each telematics payload checked against its record contract."""
     return contract_violations(read_source(spark, source_dir, "telematics_records"))
 
 
@@ -156,6 +160,7 @@ HEX_EDGE_METRES = 461.0
 
 
 def telematics_hex_cells_job(spark: SparkSession, source_dir: str, edge_metres: float = HEX_EDGE_METRES) -> DataFrame:
+    """Telematics points per hexagonal cell of about 461 m edge."""
     silver = _silver(spark, source_dir)
     return hex_cell_counts(silver, "longitude", "latitude", edge_metres)
 
@@ -235,4 +240,5 @@ def trip_sessions(silver: DataFrame, gap_minutes: int = 30) -> DataFrame:
 
 
 def telematics_trip_sessions_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per vehicle, trips split at gaps of over 30 minutes, with their figures."""
     return trip_sessions(_silver(spark, source_dir))
