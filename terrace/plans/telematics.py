@@ -242,3 +242,14 @@ def trip_sessions(silver: DataFrame, gap_minutes: int = 30) -> DataFrame:
 def telematics_trip_sessions_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per vehicle, trips split at gaps of over 30 minutes, with their figures."""
     return trip_sessions(_silver(spark, source_dir))
+
+
+def publish_stream(spark: SparkSession, records_path: str, root: str) -> DataFrame:
+    """Publish cleansed telematics as keyed JSON records from the record
+    stream itself: decode, cleanse and encode per micro-batch into an
+    exactly-once sink with a checkpoint, so a restart neither loses nor
+    repeats a record."""
+    schema = spark.read.parquet(records_path).schema
+    records = publish_records(cleanse_telematics(decode_records(file_stream(spark, records_path, schema))))
+    run_available(records, f"{root}/_checkpoints/publish", sink_path=f"{root}/out/telematics_records")
+    return spark.read.parquet(f"{root}/out/telematics_records")

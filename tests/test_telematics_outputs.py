@@ -94,3 +94,13 @@ def test_ranged_windows_split_a_hot_key(spark):
     # The hot vehicle really is spread: its rows land in several partitions.
     parts = got_s.filter(F.col("chassis_no") == "HOT").select(F.spark_partition_id().alias("p")).distinct().count()
     assert parts > 4
+
+
+def test_publish_stream_equals_batch_publish(spark, tiny_dir, scratch):
+    from terrace.sources.tables import source_path
+
+    streamed = TM.publish_stream(spark, source_path(tiny_dir, "telematics_records"), scratch)
+    batch = TM.publish_records(TM.silver_telematics(read_source(spark, tiny_dir, "telematics_records")))
+    assert _rows(streamed) == _rows(batch)
+    again = TM.publish_stream(spark, source_path(tiny_dir, "telematics_records"), scratch)
+    assert again.count() == batch.count()
