@@ -11,7 +11,7 @@ WITH txt AS (
     FROM dec WHERE chassis_no IS NOT NULL AND event_timestamp IS NOT NULL
     WINDOW w AS (PARTITION BY chassis_no ORDER BY event_timestamp, sequence_number)
 ), t AS (
-    SELECT *, CAST(sum(n) OVER (PARTITION BY chassis_no ORDER BY event_timestamp, sequence_number ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS INTEGER) AS trip_no FROM r
+    SELECT *, CAST(sum(n) OVER (PARTITION BY chassis_no ORDER BY event_timestamp, sequence_number RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS INTEGER) AS trip_no FROM r
 )
 SELECT chassis_no, trip_no, min(event_timestamp) AS trip_start, max(event_timestamp) AS trip_end, count(*) AS n_readings,
        avg(speed) AS mean_speed, max(speed) AS max_speed
