@@ -11,7 +11,7 @@ import hashlib
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from terrace.llm import bpe, language, mixing, quality, search, secrets, simhash
+from terrace.llm import bpe, language, mixing, passages, quality, repeats, search, secrets, simhash
 from terrace.llm.common import per_text, read_table, saved
 
 BASE_KINDS = ("assign", "access", "hex")
@@ -87,3 +87,14 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """For every twentieth vector, the 20 others with the greatest inner product."""
     vectors = read_table(spark, folder, "embeddings").select("vec_id", search.whole_components(F.col("embedding")).alias("vector"))
     return search.top_k(vectors, F.col("vec_id") % 20 == 0)
+
+
+def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without strings of 100 bytes seen before."""
+    kept = repeats.without_repeats(read_table(spark, folder, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of 50 words or more that nearly repeat one of an earlier document."""
+    return passages.near_passages(read_table(spark, folder, "documents"))
