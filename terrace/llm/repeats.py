@@ -103,7 +103,8 @@ def _first_pass(depth: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
-            for id, text in sorted(zip(batch["id"].to_pylist(), batch["text"].to_pylist())):
+            texts = [(id, text) for id, text in zip(batch["id"].to_pylist(), batch["text"].to_pylist()) if text and id is not None]
+            for id, text in sorted(texts):
                 for start, data in _pieces(text.encode(), depth):
                     low, high, gram, content = blocks(data, depth)
                     found.append((np.full(len(low), id), low + start, high - low + 1, gram, content))
@@ -126,8 +127,8 @@ def _cut_out(depth: int):
         for batch in batches:
             ids, lows, grams, parts = [], [], [], []
             for id, text, open_ in zip(*(batch[c].to_pylist() for c in ("id", "text", "open"))):
-                data = text.encode()
-                for block in open_:
+                data = text.encode() if open_ else b""
+                for block in open_ or ():
                     ids.append(id)
                     lows.append(block["low"])
                     grams.append(block["gram"])
@@ -184,7 +185,7 @@ def repeated_strings(texts: DataFrame, id: str = "doc_id", text: str = "text", d
 
     ``id`` must be a unique integer. Null, empty and shorter texts have none. Runs may touch.
     """
-    rows = texts.select(F.col(id).cast("long").alias("id"), F.col(text).alias("text")).where("text is not null and id is not null")
+    rows = texts.select(F.col(id).cast("long").alias("id"), F.col(text).alias("text"))
     kinds = "gram long, content long, id long, low long, size long"
     found = rows.mapInArrow(_first_pass(depth), kinds)
     seen = found.selectExpr(
@@ -193,7 +194,8 @@ def repeated_strings(texts: DataFrame, id: str = "doc_id", text: str = "text", d
     ).where("size < 0 or again or several")
     seen = saved(seen.selectExpr("gram", "id", "low", "abs(size) as size", "size > 0 and not again as open"))
     open_ = seen.where("open").groupBy("id").agg(F.collect_list(F.struct("gram", "low", "size")).alias("open"))
-    parts = rows.join(open_, "id").mapInArrow(_cut_out(depth), "gram long, id long, low long, bytes binary")
+    # A left join, like the one in without_repeats, so that one shuffle of the texts serves both.
+    parts = rows.join(open_, "id", "left").mapInArrow(_cut_out(depth), "gram long, id long, low long, bytes binary")
     single = parts.repartition("gram").sortWithinPartitions("gram").mapInArrow(_last_pass(depth), "id long, low long, size long")
     return seen.where("not open").select("id", "low", "size").unionByName(single)
 
@@ -201,7 +203,7 @@ def repeated_strings(texts: DataFrame, id: str = "doc_id", text: str = "text", d
 def without_repeats(texts: DataFrame, id: str = "doc_id", text: str = "text", depth: int = 100) -> DataFrame:
     """One row per text: id, ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept``, the
     bytes that no repeated string covers. Null counts as empty."""
-    runs = saved(repeated_strings(texts, id, text, depth)).groupBy("id").agg(F.sort_array(F.collect_list(F.struct("low", "size"))).alias("runs"))
+    runs = repeated_strings(texts, id, text, depth).groupBy("id").agg(F.sort_array(F.collect_list(F.struct("low", "size"))).alias("runs"))
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
