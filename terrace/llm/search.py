@@ -118,7 +118,11 @@ def top_k(vectors: DataFrame, queries: Column, id: str = "vec_id", vector: str =
 
     up_to = lambda n: F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long"))
     dealt = rows.select("id", "vector", "shard", F.explode(up_to(blocks)).alias("block")).groupBy("shard", "block")
-    run = lambda questions: saved(dealt.cogroup(questions.groupBy("shard", "block")).applyInArrow(search, "query_id long, id long, score long"))
+
+    def run(questions: DataFrame) -> DataFrame:
+        questions = questions.toDF(*questions.columns)  # both sides come from the same rows
+        return saved(dealt.cogroup(questions.groupBy("shard", "block")).applyInArrow(search, "query_id long, id long, score long"))
+
     least = -(2.0**63)
     first = run(asked.withColumn("floor", F.lit(least)))
     floors = first.groupBy("query_id").agg(F.min("score").alias("low"), F.count("*").alias("n"))
