@@ -22,8 +22,13 @@ def is_utf8(col) -> Column:
 
 
 def is_json_object(text) -> Column:
-    """True when the text parses as one JSON object (NULL input gives false)."""
-    return F.coalesce(F.json_object_keys(_c(text)).isNotNull(), F.lit(False))
+    """True when the text is exactly one JSON object (NULL input gives false).
+
+    The parser ignores what follows an object, so the text is parsed as the only
+    element of an array, where anything after it is an error."""
+    options = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    one = F.from_json(F.concat(F.lit("["), _c(text), F.lit("]")), "array<map<string,string>>", options)
+    return F.coalesce((F.size(one) == 1) & one[0].isNotNull() & F.json_object_keys(_c(text)).isNotNull(), F.lit(False))
 
 
 def json_fields(text, names) -> Column:

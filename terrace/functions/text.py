@@ -81,7 +81,7 @@ def path_class_label(col) -> Column:
     folder = F.regexp_extract(path, r"([^/]+)/[^/]+$", 1)
     prefix = F.regexp_extract(path, r"([^/]+)$", 1)
     from_name = F.regexp_extract(prefix, r"^[^-]*-([A-Za-z_]+)", 1)
-    return F.when(from_name != "", F.lower(from_name)).when(folder != "", F.lower(folder))
+    return F.when(folder != "", F.lower(folder)).when(from_name != "", F.lower(from_name))
 
 
 def path_file_name(col) -> Column:

@@ -29,6 +29,11 @@ def expectation_report(df: DataFrame, rules: dict, rows_name: str = "n_rows") ->
     return one.select(F.explode(F.array(*rows)).alias("_r")).select("_r.*")
 
 
+def expectation_measures(rules: dict) -> list[Column]:
+    """Aggregates for ``n_rows`` and the violations of each rule."""
+    return [F.count(F.lit(1)).alias("n_rows")] + [F.count_if(failed(r)).alias(rule) for rule, r in rules.items()]
+
+
 def observe_expectations(df: DataFrame, rules: dict, name: str):
     """Attach violation counters to ``df`` without an extra pass.
 
@@ -36,15 +41,13 @@ def observe_expectations(df: DataFrame, rules: dict, name: str):
     are filled in when an action over ``df`` completes. Rows are kept.
     """
     obs = Observation(name)
-    exprs = [F.count(F.lit(1)).alias("n_rows")] + [F.count_if(failed(r)).alias(rule) for rule, r in rules.items()]
-    return df.observe(obs, *exprs), obs
+    return df.observe(obs, *expectation_measures(rules)), obs
 
 
 def streaming_expectations(df: DataFrame, rules: dict, name: str) -> DataFrame:
     """Named violation counters on a streaming DataFrame; they appear per
     micro-batch in the query's progress (``observedMetrics[name]``)."""
-    exprs = [F.count(F.lit(1)).alias("n_rows")] + [F.count_if(failed(r)).alias(rule) for rule, r in rules.items()]
-    return df.observe(name, *exprs)
+    return df.observe(name, *expectation_measures(rules))
 
 
 def expect_or_drop(df: DataFrame, rules: dict, name: str = "expect_or_drop"):

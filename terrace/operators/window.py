@@ -47,7 +47,10 @@ def global_rank(df: DataFrame, value: str, name: str = "rank", num_partitions: i
     ensure_checkpoint_dir(spark)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     desc = F.col(value).desc_nulls_last()
-    ordered = df.repartitionByRange(n, desc).sortWithinPartitions(desc).withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
+    ordered = df.repartitionByRange(n, desc).sortWithinPartitions(desc).withColumn("_part", F.spark_partition_id())
+    # As text, values stay exact in pandas also beside a NULL.
+    kind = df.schema[value].dataType
+    ordered = ordered.withColumn(value, F.col(value).cast("string")).checkpoint(eager=True)
     counts = sorted((r["_part"], r["n"]) for r in ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("n")).collect())
     offsets, running = {}, 0
     for part, cnt in counts:
@@ -78,7 +81,7 @@ def global_rank(df: DataFrame, value: str, name: str = "rank", num_partitions: i
             last_key, last_rank = keys[-1], float(local.iloc[-1])
             yield out
 
-    return ordered.mapInPandas(rank, schema)
+    return ordered.mapInPandas(rank, schema).withColumn(value, F.col(value).cast(kind))
 
 
 def moving_average_ranged(df: DataFrame, value: str, key: str, order, preceding: int = 10, name: str = "moving_avg", num_partitions: int | None = None) -> DataFrame:

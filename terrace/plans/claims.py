@@ -343,11 +343,13 @@ def monthly_policy_snapshot(policies: DataFrame) -> DataFrame:
     eff = F.col("pol_eff_date")
     start = F.when(F.dayofmonth(eff) == 1, eff).otherwise(F.add_months(F.trunc(eff, "month"), 1))
     end = F.add_months(F.trunc(F.col("pol_expiry_date"), "month"), 1)
+    # A policy that expires before its first month start is never in force.
+    events_of = p.filter(F.col("pol_expiry_date").isNull() | (end > start))
     # Premiums are summed as decimals so the running total is exact and
     # months without policies read exactly 0.
     prem = F.coalesce(F.col("premium"), F.lit(0.0)).cast("decimal(38,10)")
-    events = p.select(start.alias("m"), F.lit(1).alias("dn"), prem.alias("dp")).unionByName(
-        p.filter(F.col("pol_expiry_date").isNotNull()).select(end.alias("m"), F.lit(-1).alias("dn"), (-prem).alias("dp"))
+    events = events_of.select(start.alias("m"), F.lit(1).alias("dn"), prem.alias("dp")).unionByName(
+        events_of.filter(F.col("pol_expiry_date").isNotNull()).select(end.alias("m"), F.lit(-1).alias("dn"), (-prem).alias("dp"))
     )
     deltas = events.groupBy("m").agg(F.sum("dn").alias("dn"), F.sum("dp").alias("dp"))
     bounds = p.agg(F.trunc(F.min("pol_eff_date"), "month").alias("lo"), F.trunc(F.max("pol_eff_date"), "month").alias("hi"))
@@ -453,7 +455,7 @@ def publish_feature_table(features: DataFrame, lake: Lakehouse, name: str = "pol
     checked = expect_or_fail(features, feature_rules())
     previous = lake.read("gold", name) if lake.exists("gold", name) else None
     merged = upsert(previous, checked, ["customer_id"])
-    return lake.write(merged, "gold", f"{name}_next") if previous is not None else lake.write(merged, "gold", name)
+    return lake.write(merged, "gold", name)
 
 
 # ------------------------------------------------------------- history jobs

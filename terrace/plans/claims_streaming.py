@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from terrace.operators.quality import streaming_expectations
+from terrace.operators.quality import expectation_measures
 from terrace.plans import claims as C
 from terrace.plans import telematics as TM
 from terrace.session import run_folder
@@ -25,7 +25,6 @@ from terrace.streaming.keyed import (
     finish,
     keyed_merge_handler,
     latest_wins,
-    observed_metrics,
     run_available,
     start_available,
 )
@@ -67,17 +66,16 @@ def start_keyed_flow(spark: SparkSession, flow: str, source: str, root: str, max
     schema = schema or spark.read.parquet(source).schema
     raw = file_stream(spark, source, schema, max_files_per_trigger)
     prepared = _prepare(flow, raw)
-    observed = streaming_expectations(prepared, _rules(flow), f"{flow}_expectations")
     table = KeyedTable(spark, f"{root}/silver/{flow}", _keys(flow))
-    handler = keyed_merge_handler(table, latest_wins(_keys(flow), list(FLOWS[flow][2])))
-    return table, start_available(observed, f"{root}/_checkpoints/{flow}", handler=handler)
+    handler = keyed_merge_handler(table, latest_wins(_keys(flow), list(FLOWS[flow][2])), measures=expectation_measures(_rules(flow)))
+    return table, start_available(prepared, f"{root}/_checkpoints/{flow}", handler=handler)
 
 
 def stream_keyed_flow(spark: SparkSession, flow: str, source: str, root: str, max_files_per_trigger: int | None = None, schema=None):
     """Run one change flow to completion; returns (table, metrics)."""
     table, q = start_keyed_flow(spark, flow, source, root, max_files_per_trigger, schema)
     finish(q)
-    return table.current(), observed_metrics(q, f"{flow}_expectations")
+    return table.current(), table.new_metrics()
 
 
 def run_flow(spark: SparkSession, source_dir: str, flow: str) -> DataFrame:
@@ -173,8 +171,8 @@ def claims_streaming_refresh(spark: SparkSession, source_dir: str, root: str) ->
     flows = {flow: start_keyed_flow(spark, flow, source_path(source_dir, table), root) for flow, (table, _, _) in FLOWS.items()}
     finish(*started, *[q for _, q in flows.values()])
     silver = {}
-    for flow, (keyed, q) in flows.items():
-        TM.log_metrics(spark, lake, flow, observed_metrics(q, f"{flow}_expectations"))
+    for flow, (keyed, _) in flows.items():
+        TM.log_metrics(spark, lake, flow, keyed.new_metrics())
         silver[flow] = keyed.current()
     silver_tm, tm_metrics = TM.stream_silver(spark, root)
     TM.log_metrics(spark, lake, "telematics", tm_metrics)

@@ -225,7 +225,7 @@ def dim_products(products: DataFrame, brands: DataFrame, categories: DataFrame)
         .select("brand_code", "brand_name", "category_name")
         .filter(F.col("brand_code").isNotNull())
     )
-    paired = latest_per_key(paired, ["brand_code"], [])
+    paired = latest_per_key(paired, ["brand_code"], ["brand_name", "category_name"])
     joined = products.join(bounded_broadcast(paired), "brand_code", "left")
     return joined.select(
         "product_id",

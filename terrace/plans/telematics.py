@@ -82,7 +82,8 @@ def telematics_dead_letters_job(spark: SparkSession, source_dir: str) -> DataFra
 def silver_telematics_job(spark: SparkSession, source_dir: str) -> DataFrame:
     root = run_folder(spark, "telematics")
     stream_bronze(spark, source_path(source_dir, "telematics_records"), root)
-    silver, _ = stream_silver(spark, root)
+    silver, metrics = stream_silver(spark, root)
+    log_metrics(spark, Lakehouse(spark, root), "telematics", metrics)
     return silver
 
 

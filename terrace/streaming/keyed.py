@@ -42,6 +42,7 @@ class KeyedTable:
         last = self.last_commit()
         recorded = last.get("n_buckets") if last else None
         self.buckets = int(recorded or buckets or 16)
+        self._opened_after = last["batch_id"] if last else -1
 
     @property
     def commit_dir(self) -> str:
@@ -75,10 +76,17 @@ class KeyedTable:
             return None
         return self._read(commit["buckets"][str(b)] for b in buckets if str(b) in commit["buckets"])
 
-    def commit(self, batch_id: int, df: DataFrame, metrics: dict | None = None) -> None:
-        """Write ``df`` (the new rows of the buckets it covers) and record them."""
+    def new_metrics(self) -> list[dict]:
+        """The metrics of each micro-batch committed since this table was opened."""
+        new = [b for b in self.committed_batches() if b > self._opened_after]
+        records = (json.loads(fs.read_text(self.spark, f"{self.commit_dir}/{b:020d}")) for b in new)
+        return [{"batch_id": r["batch_id"], **r["metrics"]} for r in records]
+
+    def commit(self, batch_id: int, df: DataFrame | None, metrics: dict | None = None) -> None:
+        """Write ``df`` (the new rows of the buckets it covers, None for none) and record them."""
         data = f"{self.root}/data/batch-{batch_id:020d}-{uuid.uuid4().hex[:8]}"
-        df.withColumn("_bucket", self.bucket_of()).write.partitionBy("_bucket").parquet(data)
+        if df is not None:
+            df.withColumn("_bucket", self.bucket_of()).write.partitionBy("_bucket").parquet(data)
         previous = self.last_commit()
         mapping = dict(previous["buckets"]) if previous else {}
         for name in fs.list_names(self.spark, data):
@@ -88,12 +96,14 @@ class KeyedTable:
         fs.write_text(self.spark, f"{self.commit_dir}/{batch_id:020d}", json.dumps(record))
 
 
-def keyed_merge_handler(table: KeyedTable, merge: Callable[[DataFrame | None, DataFrame], DataFrame], prepare: Callable[[DataFrame], DataFrame] | None = None):
+def keyed_merge_handler(table: KeyedTable, merge: Callable[[DataFrame | None, DataFrame], DataFrame], prepare: Callable[[DataFrame], DataFrame] | None = None, measures: list[Column] | None = None):
     """A ``foreachBatch`` function merging each micro-batch into ``table``.
 
     ``prepare`` cleans the raw batch; ``merge(current, batch)`` returns the
     new rows of the buckets the batch touches, given those buckets' current
-    rows. Batch ids already committed are skipped. Only the bucket numbers
+    rows. Batch ids already committed are skipped. ``measures`` are aggregates
+    taken once per batch, NULL keys included, and committed with it, so a replay
+    never counts a batch again. Only they and the bucket numbers
     of a batch (at most ``table.buckets`` small integers) reach the driver.
     """
 
@@ -101,11 +111,10 @@ def keyed_merge_handler(table: KeyedTable, merge: Callable[[DataFrame | None, Da
         if batch_id in set(table.committed_batches()):
             return
         rows = prepare(batch) if prepare else batch
+        metrics = rows.agg(*measures).first().asDict() if measures else {}
         rows = rows.dropna(subset=table.keys)
         touched = [r[0] for r in rows.select(table.bucket_of().alias("b")).distinct().collect()]
-        if not touched:
-            return
-        table.commit(batch_id, merge(table.current_buckets(touched), rows))
+        table.commit(batch_id, merge(table.current_buckets(touched), rows) if touched else None, metrics)
 
     return handle
 
