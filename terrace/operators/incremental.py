@@ -8,27 +8,30 @@ One load of one table:
 3. take the batch's row count and new mark from the landed delta (never
    from the live source, which may have moved on);
 4. an empty delta changes nothing;
-5. merge the delta into the target by key (latest per key wins, nothing is
-   deleted) and write the result as a new target version;
+5. append the delta to the target as a batch, one row per key; on reading, a
+   key's latest batch counts, and nothing is deleted;
 6. append one control row: mark, row count, FULL or INCREMENTAL, load time,
-   and the target version it produced.
+   and the target's folder.
 
-A run that stops after step 5 but before step 6 leaves no trace a reader
-sees; rerunning recomputes the same target from the same mark. Only the
+A run that stops after step 5 but before step 6 is repeated from the same mark,
+and its rows replace themselves. Only the
 mark and the count (scalars) reach the driver.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from terrace.operators.history import filter_since_watermark, upsert
+from terrace.operators.history import filter_since_watermark
+from terrace.operators.relational import latest_per_key
+from terrace.sources import fs
 from terrace.sources.tables import Lakehouse
-from terrace.streaming.keyed import KeyedTable, keyed_merge_handler
+from terrace.streaming.keyed import KeyedTable, batch_ids
 
 CONTROL_SCHEMA = (
     "table_name string, watermark_column string, watermark_value string, last_updated timestamp_ntz, "
@@ -72,116 +75,38 @@ class ControlTable:
         rows = self.rows()
         if rows is None:
             return None
-        from terrace.operators.relational import latest_per_key
-
         return latest_per_key(rows, ["table_name"], ["last_updated", "target_path"])
 
 
-def incremental_load(
-    source: DataFrame,
-    lake: Lakehouse,
-    control: ControlTable,
-    table_name: str,
-    keys,
-    mark_col: str,
-    order=None,
-    layer: str = "silver",
-    lookback: str | None = None,
-    buckets: int | str | None = None,
-) -> LoadResult:
+def incremental_load(source: DataFrame, lake: Lakehouse, control: ControlTable, table_name: str, keys, mark_col: str, order=None, layer: str = "silver", lookback: str | None = None) -> LoadResult:
     """Load ``source`` into ``lake``'s ``layer.table_name`` by high-water mark
-    and keyed upsert. ``order`` picks the surviving row per key (default:
-    the mark column); rows with a NULL key are left out.
-
-    With ``buckets`` the target is kept as key-hash buckets and a load
-    rewrites only the buckets its delta touches, so a small delta costs a
-    small write however large the table; without it the whole target is
-    rewritten as a new version. ``buckets="auto"`` sizes the buckets at the
-    full load, about ``BUCKET_BYTES`` of landed data each; later loads keep
-    the count recorded with the table.
+    and keyed upsert. ``order`` picks the surviving row per key within a load
+    (default: the mark column); rows with a NULL key are left out.
+
+    A load writes as many rows as its delta has keys, however large the target is.
     """
-    spark = source.sparkSession
-    keys = list(keys)
-    order = list(order or [mark_col])
+    spark, keys = source.sparkSession, list(keys)
     last = control.last(table_name)
-    target_ok = last is not None and last.get("target_path") and _readable(spark, last["target_path"])
-    mark = last["watermark_value"] if target_ok else None
+    known = last is not None and last["target_path"] and fs.exists(spark, last["target_path"])
+    mark = last["watermark_value"] if known else None
     load_type = "INCREMENTAL" if mark is not None else "FULL"
-    table = None
-    fixed = buckets if isinstance(buckets, int) else None
-    if buckets and target_ok:
-        table = KeyedTable(spark, last["target_path"], keys, fixed)
-    elif buckets:
-        # A full load starts from empty buckets, in a root no earlier
-        # (possibly interrupted) load has committed to.
-        root, n = lake.base(layer, table_name), 0
-        table = KeyedTable(spark, root, keys, fixed)
-        while table.committed_batches():
-            n += 1
-            table = KeyedTable(spark, f"{root}-{n}", keys, fixed)
-    if table is not None:
-        current = table.current() if target_ok else None
-    else:
-        current = spark.read.parquet(last["target_path"]) if target_ok else None
+    # A full load starts a new target; readers follow the control table.
+    path = last["target_path"] if mark is not None else f"{lake.base(layer, table_name)}/load-{uuid.uuid4().hex[:12]}"
+    table = KeyedTable(spark, path, keys, ["batch_id", *(order or [mark_col])])
 
     # Rows with a NULL key are never loaded, so they take no part in the mark.
     delta = filter_since_watermark(source.dropna(subset=keys), mark_col, mark, lookback)
     landed = lake.write(delta, "staging", f"{table_name}_delta")
     stats = landed.agg(F.count(F.lit(1)).alias("n"), F.max(mark_col).alias("m")).first()
     if stats["n"] == 0:
-        return LoadResult(table_name, load_type, 0, mark, current)
-    if table is not None and not table.committed_batches():
-        table.buckets = _bucket_count(spark, lake.path("staging", f"{table_name}_delta"), buckets)
-    if table is not None:
-        # A delta replayed after a stop replaces the same rows again.
-        batches = table.committed_batches()
-        keyed_merge_handler(table, replace_by_key(keys, order))(landed, (batches[-1] + 1) if batches else 0)
-        target, target_path = table.current(), table.root
-    else:
-        target = lake.write(upsert(current, landed, keys, order), layer, table_name)
-        target_path = lake.path(layer, table_name)
+        return LoadResult(table_name, load_type, 0, mark, table.current(source.schema))
+    table.append(landed, max(batch_ids(spark, table.changes), default=-1) + 1)
     new_mark = stats["m"] if stats["m"] is not None else mark
-    control.record(table_name, mark_col, new_mark, stats["n"], load_type, target_path)
-    return LoadResult(table_name, load_type, stats["n"], None if new_mark is None else str(new_mark), target)
-
-
-# Landed bytes per key-hash bucket when buckets are sized automatically.
-BUCKET_BYTES = 256 * 1024 * 1024
-
-
-def _bucket_count(spark: SparkSession, path: str, buckets) -> int:
-    if buckets != "auto":
-        return int(buckets)
-    from terrace.sources import fs
-
-    return max(1, -(-fs.size_bytes(spark, path) // BUCKET_BYTES))
+    control.record(table_name, mark_col, new_mark, stats["n"], load_type, path)
+    return LoadResult(table_name, load_type, stats["n"], None if new_mark is None else str(new_mark), table.current())
 
 
-def read_target(spark: SparkSession, control: ControlTable, table_name: str, keys=(), buckets=None) -> DataFrame | None:
+def read_target(spark: SparkSession, control: ControlTable, table_name: str, keys) -> DataFrame | None:
     """The current target of ``table_name`` as the control table records it."""
     last = control.last(table_name)
-    if last is None:
-        return None
-    if buckets:
-        return KeyedTable(spark, last["target_path"], keys).current()
-    return spark.read.parquet(last["target_path"])
-
-
-def replace_by_key(keys, order):
-    """Merge where the batch's latest row per key replaces the current row."""
-    from terrace.operators.relational import latest_per_key
-
-    def merge(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-        latest = latest_per_key(batch.dropna(subset=list(keys)), keys, order)
-        if current is None:
-            return latest
-        kept = current.join(latest.select(*keys), list(keys), "left_anti")
-        return kept.unionByName(latest.select(*current.columns))
-
-    return merge
-
-
-def _readable(spark: SparkSession, path: str) -> bool:
-    from terrace.sources import fs
-
-    return fs.exists(spark, path)
+    return None if last is None else KeyedTable(spark, last["target_path"], keys, ["batch_id"]).current()

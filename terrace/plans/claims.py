@@ -800,26 +800,21 @@ LOAD_SPECS = {
 }
 
 
-# Key-hash buckets of the silver tables, sized from the first load's data;
-# a load rewrites only the buckets its delta touches.
-SILVER_BUCKETS = "auto"
-
-
-def load_silver(bronze: dict, lake: Lakehouse, control, tables=("policy", "claim", "customer"), buckets: int = SILVER_BUCKETS) -> dict:
+def load_silver(bronze: dict, lake: Lakehouse, control, tables=("policy", "claim", "customer")) -> dict:
     """One incremental load per table; the latest (mark, change_seq) per key wins."""
     from terrace.operators.incremental import incremental_load
 
     out = {}
     for name in tables:
         keys, mark = LOAD_SPECS[name]
-        out[name] = incremental_load(bronze[name], lake, control, name, keys, mark, order=[mark, "change_seq"], buckets=buckets)
+        out[name] = incremental_load(bronze[name], lake, control, name, keys, mark, order=[mark, "change_seq"])
     return out
 
 
-def read_silver(spark: SparkSession, control, name: str, buckets: int = SILVER_BUCKETS) -> DataFrame:
+def read_silver(spark: SparkSession, control, name: str) -> DataFrame:
     from terrace.operators.incremental import read_target
 
-    return read_target(spark, control, name, LOAD_SPECS[name][0], buckets)
+    return read_target(spark, control, name, LOAD_SPECS[name][0])
 
 
 def claims_incremental_load_job(spark: SparkSession, source_dir: str, cutoff: str = "2024-01-01 00:00:00") -> DataFrame:

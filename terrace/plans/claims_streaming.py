@@ -3,8 +3,7 @@ enriched claims, restartable from checkpoints.
 
 Each change table is read as a file stream. Every micro-batch is merged into
 its keyed silver table by ``terrace.streaming.keyed`` (greatest change per
-key wins, batch ids committed once), with expectation counters observed on
-the stream itself. Gold tables are rebuilt in batch from the current silver
+key wins, batch ids appended once), with its expectation counts beside it. Gold tables are rebuilt in batch from the current silver
 snapshots, so they never join tables that are being updated in place.
 """
 
@@ -20,21 +19,19 @@ from terrace.session import run_folder
 from terrace.sources.tables import Lakehouse, read_source, source_path
 from terrace.streaming.keyed import (
     KeyedTable,
+    batch_handler,
     deduplicate_stream,
     file_stream,
     finish,
-    keyed_merge_handler,
-    latest_wins,
     run_available,
     start_available,
 )
 
-# Per flow: source table, per-row preparation, expectations, key, ordering,
-# and whether rows failing the key rule are kept out of the target.
+# Per flow: source table, key and ordering. Rows without the first key column stay out of the target.
 FLOWS = {
-    "policies": ("policy_changes", "policy_no", ("pol_issue_date", "change_seq")),
+    "policies": ("policy_changes", ("policy_no",), ("pol_issue_date", "change_seq")),
     "claims": ("claim_changes", ("claim_no", "policy_no"), ("claim_date", "change_seq")),
-    "policyholders": ("policyholder_changes", "customer_id", ("ingested_at", "change_seq")),
+    "policyholders": ("policyholder_changes", ("customer_id",), ("ingested_at", "change_seq")),
 }
 
 
@@ -50,39 +47,39 @@ def _rules(flow: str) -> dict:
     return {"policies": C.policy_rules, "claims": C.claim_rules, "policyholders": C.holder_rules}[flow]()
 
 
-def _keys(flow: str) -> list:
-    k = FLOWS[flow][1]
-    return [k] if isinstance(k, str) else list(k)
+def silver_table(spark: SparkSession, flow: str, root: str) -> KeyedTable:
+    """The keyed silver table that a flow maintains below ``root``."""
+    _, keys, order = FLOWS[flow]
+    return KeyedTable(spark, f"{root}/silver/{flow}", keys, order)
 
 
 def start_keyed_flow(spark: SparkSession, flow: str, source: str, root: str, max_files_per_trigger: int | None = None, schema=None):
-    """Start one change flow into its keyed silver table; returns (table, query).
+    """Start one change flow into its keyed silver table; returns the stream query.
 
     ``source`` is a Parquet file or folder of change files. Expectations are
-    counted on every incoming row; rows with a NULL key never reach the
+    counted on every incoming row; rows without a key never reach the
     target. Rerunning with the same ``root`` resumes from the checkpoint.
     ``schema`` defaults to the schema of the files already there.
     """
     schema = schema or spark.read.parquet(source).schema
-    raw = file_stream(spark, source, schema, max_files_per_trigger)
-    prepared = _prepare(flow, raw)
-    table = KeyedTable(spark, f"{root}/silver/{flow}", _keys(flow))
-    handler = keyed_merge_handler(table, latest_wins(_keys(flow), list(FLOWS[flow][2])), measures=expectation_measures(_rules(flow)))
-    return table, start_available(prepared, f"{root}/_checkpoints/{flow}", handler=handler)
+    prepared = _prepare(flow, file_stream(spark, source, schema, max_files_per_trigger))
+    table = silver_table(spark, flow, root)
+    append = lambda batch, batch_id: table.append(batch.where(F.col(table.keys[0]).isNotNull()), batch_id)
+    handler = batch_handler(append, f"{root}/quality/{flow}", expectation_measures(_rules(flow)))
+    return start_available(prepared, f"{root}/_checkpoints/{flow}", handler=handler)
 
 
 def stream_keyed_flow(spark: SparkSession, flow: str, source: str, root: str, max_files_per_trigger: int | None = None, schema=None):
-    """Run one change flow to completion; returns (table, metrics)."""
-    table, q = start_keyed_flow(spark, flow, source, root, max_files_per_trigger, schema)
-    finish(q)
-    return table.current(), table.new_metrics()
+    """Run one change flow to completion; returns the silver table and the
+    expectation counts of all batches so far."""
+    finish(start_keyed_flow(spark, flow, source, root, max_files_per_trigger, schema))
+    empty = _prepare(flow, spark.read.parquet(source)).schema
+    return silver_table(spark, flow, root).current(empty), spark.read.parquet(f"{root}/quality/{flow}")
 
 
-def run_flow(spark: SparkSession, source_dir: str, flow: str) -> DataFrame:
-    root = run_folder(spark, f"stream_{flow}")
-    table, metrics = stream_keyed_flow(spark, flow, source_path(source_dir, FLOWS[flow][0]), root)
-    TM.log_metrics(spark, Lakehouse(spark, root), flow, metrics)
-    return table
+def run_flow(spark: SparkSession, source_dir: str, flow: str, target: str | None = None) -> DataFrame:
+    root = target or run_folder(spark, f"stream_{flow}")
+    return stream_keyed_flow(spark, flow, source_path(source_dir, FLOWS[flow][0]), root)[0]
 
 
 def silver_policies_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -110,18 +107,19 @@ def policy_cdc_stream(spark: SparkSession, change_files: str, root: str, max_fil
 # ------------------------------------------------------------------ joins
 
 
-def stream_join_claims_policies(spark: SparkSession, claims_source: str, policies_source: str, root: str, watermark: str | None = None) -> DataFrame:
+def stream_join_claims_policies(spark: SparkSession, claims_source: str, policies_source: str, root: str, watermark: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream-stream inner join of claim and policy changes on policy_no.
 
     Repeated rows are dropped first (a change is identified by its
     change_seq). Without ``watermark`` both sides' state is kept for the
-    life of the query; with one (such as '30 days') the dedup and join state
-    is bounded by ingested_at.
+    life of the query. With one (such as '30 days') only changes ingested within
+    that time of each other are paired, and older state is dropped.
     """
-    cl = C.normalize_claims(file_stream(spark, claims_source, spark.read.parquet(claims_source).schema))
-    po = C.lowercase_columns(file_stream(spark, policies_source, spark.read.parquet(policies_source).schema))
-    cl = deduplicate_stream(cl, ["change_seq"], "ingested_at" if watermark else None, watermark)
-    po = deduplicate_stream(po, ["change_seq"], "ingested_at" if watermark else None, watermark)
+    cl = C.normalize_claims(file_stream(spark, claims_source, spark.read.parquet(claims_source).schema, max_files_per_trigger))
+    po = C.lowercase_columns(file_stream(spark, policies_source, spark.read.parquet(policies_source).schema, max_files_per_trigger))
+    # Watermarks need an instant; landing times are UTC wall time.
+    cl, po = (df.withColumn("ingested_at", F.col("ingested_at").cast("timestamp")) for df in (cl, po))
+    cl, po = (deduplicate_stream(df, ["change_seq"], "ingested_at" if watermark else None, watermark) for df in (cl, po))
     left = cl.filter(F.col("policy_no").isNotNull()).select(
         "claim_no", "policy_no", F.col("change_seq").alias("claim_change_seq"), "claim_date", "total", F.col("ingested_at").alias("claim_ingested_at")
     )
@@ -130,6 +128,9 @@ def stream_join_claims_policies(spark: SparkSession, claims_source: str, policie
         F.col("ingested_at").alias("policy_ingested_at"),
     )
     cond = left["policy_no"] == right["p_policy_no"]
+    if watermark:
+        bound = F.expr(f"INTERVAL {watermark}")
+        cond &= F.col("claim_ingested_at").between(F.col("policy_ingested_at") - bound, F.col("policy_ingested_at") + bound)
     joined = left.join(right, cond, "inner").select(
         "claim_no", "policy_no", "claim_change_seq", "policy_change_seq", "claim_date", "pol_issue_date", "total", "premium"
     )
@@ -168,14 +169,10 @@ def claims_streaming_refresh(spark: SparkSession, source_dir: str, root: str) ->
     # The record stream's bronze and dead-letter flows and the three change
     # flows are independent: they run side by side.
     started = TM.start_bronze(spark, source_path(source_dir, "telematics_records"), root)
-    flows = {flow: start_keyed_flow(spark, flow, source_path(source_dir, table), root) for flow, (table, _, _) in FLOWS.items()}
-    finish(*started, *[q for _, q in flows.values()])
-    silver = {}
-    for flow, (keyed, _) in flows.items():
-        TM.log_metrics(spark, lake, flow, keyed.new_metrics())
-        silver[flow] = keyed.current()
-    silver_tm, tm_metrics = TM.stream_silver(spark, root)
-    TM.log_metrics(spark, lake, "telematics", tm_metrics)
+    flows = [start_keyed_flow(spark, flow, source_path(source_dir, table), root) for flow, (table, _, _) in FLOWS.items()]
+    finish(*started, *flows)
+    silver = {flow: silver_table(spark, flow, root).current() for flow in FLOWS}
+    silver_tm, _ = TM.stream_silver(spark, root)
     summary = lake.write(TM.telematics_summary(silver_tm), "gold", "telematics_summary")
     ccp = lake.write(C.customer_claim_policy(silver["claims"], silver["policies"], silver["policyholders"]), "gold", "customer_claim_policy")
     return lake.write(TM.claims_with_telematics(ccp, summary, read_source(spark, source_dir, "gazetteer")), "gold", "claims_with_telematics")

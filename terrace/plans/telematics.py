@@ -12,12 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from terrace.operators.quality import expect_or_drop, streaming_expectations
+from terrace.operators.quality import expect_or_drop, expectation_measures
 from terrace.operators.relational import bounded_broadcast
 from terrace.operators.spatial import hex_cell_counts
 from terrace.session import run_folder
 from terrace.sources.tables import Lakehouse, read_source, source_path
-from terrace.streaming.keyed import file_stream, finish, observed_metrics, run_available, start_available
+from terrace.streaming.keyed import append_once, batch_handler, file_stream, finish, run_available, start_available
 from terrace.streaming.records import (
     cleanse_telematics,
     contract_violations,
@@ -58,13 +58,14 @@ def stream_bronze(spark: SparkSession, records_path: str, root: str) -> dict:
     }
 
 
-def stream_silver(spark: SparkSession, root: str) -> tuple[DataFrame, list]:
-    """Cleanse bronze as a stream; valid_coordinates violations are counted per micro-batch."""
-    bronze_path = f"{root}/bronze/telematics"
-    src = file_stream(spark, bronze_path, spark.read.parquet(bronze_path).schema)
-    observed = streaming_expectations(cleanse_telematics(src), telematics_rules(), "silver_telematics")
-    q = run_available(observed, f"{root}/_checkpoints/silver", sink_path=f"{root}/silver/telematics")
-    return spark.read.parquet(f"{root}/silver/telematics"), observed_metrics(q, "silver_telematics")
+def stream_silver(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """Cleanse bronze as a stream; returns silver and, per micro-batch, the rows and
+    the violations of valid_coordinates."""
+    bronze, silver, counts = (f"{root}/{name}" for name in ("bronze/telematics", "silver/telematics", "quality/telematics"))
+    rows = cleanse_telematics(file_stream(spark, bronze, spark.read.parquet(bronze).schema))
+    handler = batch_handler(lambda batch, batch_id: append_once(batch, silver, batch_id), counts, expectation_measures(telematics_rules()))
+    run_available(rows, f"{root}/_checkpoints/silver", handler=handler)
+    return spark.read.schema(rows.schema).parquet(silver), spark.read.parquet(counts)
 
 
 def telematics_bronze_stream_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -82,9 +83,7 @@ def telematics_dead_letters_job(spark: SparkSession, source_dir: str) -> DataFra
 def silver_telematics_job(spark: SparkSession, source_dir: str) -> DataFrame:
     root = run_folder(spark, "telematics")
     stream_bronze(spark, source_path(source_dir, "telematics_records"), root)
-    silver, metrics = stream_silver(spark, root)
-    log_metrics(spark, Lakehouse(spark, root), "telematics", metrics)
-    return silver
+    return stream_silver(spark, root)[0]
 
 
 # --------------------------------------------------------------------- batch
@@ -196,14 +195,6 @@ def claims_with_telematics(claim_policy: DataFrame, summary: DataFrame, gazettee
     )
 
 
-def log_metrics(spark: SparkSession, lake: Lakehouse, flow: str, metrics: list) -> None:
-    """Append per-batch expectation counts of a flow to the quality table."""
-    if metrics:
-        rows = [(flow, int(m.get("batch_id", -1)), k, int(v)) for m in metrics for k, v in m.items() if k not in ("batch_id",)]
-        lake.append(spark.createDataFrame(rows, "flow string, batch_id bigint, metric string, value bigint"), "quality", "expectations")
-
-
-
 def geocode_with(df: DataFrame, geocoder_factory, address: str = "address", name: str = "lat_long") -> DataFrame:
     """Geocode through a caller-supplied service instead of a gazetteer:
     each distinct address is looked up once, in Arrow batches, with one

@@ -1,134 +1,90 @@
-"""Keyed tables maintained from change streams, one micro-batch at a time.
-
-Without a table format a keyed table is a set of key-hash buckets plus a
-commit log: micro-batch ``b`` merges its rows into the current rows of the
-buckets its keys fall in, writes those buckets to a fresh folder, and only
-then records ``b`` - with the folder of every bucket - in the commit log. A batch id already in the log is skipped, so a
-replay after a failure changes nothing; a crash between writing and
-committing leaves an orphan folder that no reader sees, and the replay
-writes a new one. Nothing is ever deleted.
-
-The merge is "greatest change per key wins", which is associative,
-commutative and idempotent, so the final table does not depend on arrival
-order or on where batch boundaries fall.
+"""Tables fed by streams: appended batches, and keyed tables on top of them.
+
+Every micro-batch becomes one partition of a Parquet folder, written once under
+its batch id. A replay after a failure finds the partition and changes nothing.
+
+A keyed table keeps its change batches and takes the greatest change per key on
+reading. That rule is associative, commutative and idempotent, so the result
+depends neither on arrival order nor on where batch boundaries fall.
 """
 
 from __future__ import annotations
 
-import json
-import uuid
-from typing import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from terrace.operators.relational import latest_per_key
 from terrace.sources import fs
 
 
-class KeyedTable:
-    """A keyed table under ``root`` with a micro-batch commit log.
+def append_once(rows: DataFrame, table: str, batch_id: int) -> None:
+    """Append ``rows`` to the Parquet folder ``table`` as partition ``batch_id``.
 
-    Rows live in ``buckets`` key-hash buckets. A micro-batch rewrites only
-    the buckets its keys hash to; its commit record maps every bucket to the
-    folder holding its current rows, so untouched buckets are never read or
-    written again.
+    A batch that is already there is left as it is. Spark stages a partition and
+    moves it into place when the whole write is done, so a partition that exists is
+    complete, and a write that stopped halfway can simply be repeated.
     """
+    if not fs.exists(rows.sparkSession, f"{table}/batch_id={batch_id}"):
+        writer = rows.withColumn("batch_id", F.lit(batch_id)).write.partitionBy("batch_id")
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(table)
 
-    def __init__(self, spark: SparkSession, root: str, keys=(), buckets: int | None = None):
-        """``buckets`` is fixed when the table is first written and recorded
-        in every commit; opening an existing table takes the recorded count."""
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.keys = list(keys)
-        last = self.last_commit()
-        recorded = last.get("n_buckets") if last else None
-        self.buckets = int(recorded or buckets or 16)
-        self._opened_after = last["batch_id"] if last else -1
-
-    @property
-    def commit_dir(self) -> str:
-        return f"{self.root}/_commits"
-
-    def bucket_of(self) -> Column:
-        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
-
-    def committed_batches(self) -> list[int]:
-        return sorted(int(n) for n in fs.list_names(self.spark, self.commit_dir) if n.isdigit())
-
-    def last_commit(self) -> dict | None:
-        batches = self.committed_batches()
-        if not batches:
-            return None
-        path = f"{self.commit_dir}/{batches[-1]:020d}"
-        return json.loads(fs.read_text(self.spark, path))
-
-    def _read(self, folders) -> DataFrame | None:
-        folders = list(folders)
-        return self.spark.read.parquet(*folders) if folders else None
-
-    def current(self) -> DataFrame | None:
-        commit = self.last_commit()
-        return None if commit is None else self._read(commit["buckets"].values())
-
-    def current_buckets(self, buckets) -> DataFrame | None:
-        """Current rows of the given buckets only."""
-        commit = self.last_commit()
-        if commit is None:
-            return None
-        return self._read(commit["buckets"][str(b)] for b in buckets if str(b) in commit["buckets"])
-
-    def new_metrics(self) -> list[dict]:
-        """The metrics of each micro-batch committed since this table was opened."""
-        new = [b for b in self.committed_batches() if b > self._opened_after]
-        records = (json.loads(fs.read_text(self.spark, f"{self.commit_dir}/{b:020d}")) for b in new)
-        return [{"batch_id": r["batch_id"], **r["metrics"]} for r in records]
-
-    def commit(self, batch_id: int, df: DataFrame | None, metrics: dict | None = None) -> None:
-        """Write ``df`` (the new rows of the buckets it covers, None for none) and record them."""
-        data = f"{self.root}/data/batch-{batch_id:020d}-{uuid.uuid4().hex[:8]}"
-        if df is not None:
-            df.withColumn("_bucket", self.bucket_of()).write.partitionBy("_bucket").parquet(data)
-        previous = self.last_commit()
-        mapping = dict(previous["buckets"]) if previous else {}
-        for name in fs.list_names(self.spark, data):
-            if name.startswith("_bucket="):
-                mapping[name.split("=", 1)[1]] = f"{data}/{name}"
-        record = {"batch_id": batch_id, "data": data, "buckets": mapping, "n_buckets": self.buckets, "metrics": metrics or {}}
-        fs.write_text(self.spark, f"{self.commit_dir}/{batch_id:020d}", json.dumps(record))
-
-
-def keyed_merge_handler(table: KeyedTable, merge: Callable[[DataFrame | None, DataFrame], DataFrame], prepare: Callable[[DataFrame], DataFrame] | None = None, measures: list[Column] | None = None):
-    """A ``foreachBatch`` function merging each micro-batch into ``table``.
-
-    ``prepare`` cleans the raw batch; ``merge(current, batch)`` returns the
-    new rows of the buckets the batch touches, given those buckets' current
-    rows. Batch ids already committed are skipped. ``measures`` are aggregates
-    taken once per batch, NULL keys included, and committed with it, so a replay
-    never counts a batch again. Only they and the bucket numbers
-    of a batch (at most ``table.buckets`` small integers) reach the driver.
-    """
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        if batch_id in set(table.committed_batches()):
-            return
-        rows = prepare(batch) if prepare else batch
-        metrics = rows.agg(*measures).first().asDict() if measures else {}
-        rows = rows.dropna(subset=table.keys)
-        touched = [r[0] for r in rows.select(table.bucket_of().alias("b")).distinct().collect()]
-        table.commit(batch_id, merge(table.current_buckets(touched), rows) if touched else None, metrics)
+def batch_ids(spark: SparkSession, table: str) -> list[int]:
+    """The batches appended to ``table``, in order."""
+    return sorted(int(name.split("=")[1]) for name in fs.list_names(spark, table) if name.startswith("batch_id="))
 
-    return handle
 
+class KeyedTable:
+    """Change batches under ``path``, of which the greatest row per key by ``order`` counts.
 
-def latest_wins(keys, order) -> Callable[[DataFrame | None, DataFrame], DataFrame]:
-    """Merge keeping, per key, the greatest row by ``order``."""
-    from terrace.operators.relational import latest_per_key
+    ``order`` may name ``batch_id``, the batch a row came with. A batch writes its
+    own rows only; ``current`` reduces them on reading, and ``compact`` stores that
+    result now and then, so that later reads start from it.
+    """
 
-    def merge(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-        rows = batch.dropna(subset=list(keys))
-        union = rows if current is None else current.unionByName(rows.select(*current.columns))
-        return latest_per_key(union, keys, order)
+    def __init__(self, spark: SparkSession, path: str, keys, order):
+        self.spark, self.path, self.keys, self.order = spark, path.rstrip("/"), list(keys), list(order)
+        self.changes, self.compacted = f"{self.path}/changes", f"{self.path}/compacted"
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Add a batch, reduced to one row per key. A batch id seen before changes nothing."""
+        order = [c for c in self.order if c != "batch_id"]
+        append_once(latest_per_key(rows, self.keys, order), self.changes, batch_id)
+
+    def current(self, schema: StructType | None = None) -> DataFrame | None:
+        """One row per key. Without any row so far: an empty table of ``schema``, or None."""
+        if not batch_ids(self.spark, self.changes):
+            return self.spark.createDataFrame([], schema) if schema else None
+        rows, done = self.spark.read.parquet(self.changes), batch_ids(self.spark, self.compacted)
+        if done:
+            stored = self.spark.read.parquet(self.compacted).where(F.col("batch_id") == done[-1])
+            rows = rows.where(F.col("batch_id") > done[-1]).unionByName(stored)
+        return latest_per_key(rows, self.keys, self.order).drop("batch_id")
+
+    def compact(self) -> None:
+        """Store the current rows; batches up to now are not read again. Run it while
+        no batch is being appended."""
+        batches = batch_ids(self.spark, self.changes)
+        if batches:
+            append_once(self.current(), self.compacted, batches[-1])
+
+
+def batch_handler(append: Callable[[DataFrame, int], None], counts: str | None = None, measures: Sequence[Column] = ()):
+    """A ``foreachBatch`` function that hands each micro-batch to ``append``.
+
+    ``measures`` are aggregates taken once per batch and appended to the folder
+    ``counts`` under its id, so neither a restart nor a replay counts a row twice.
+    """
 
-    return merge
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        if measures:
+            append_once(batch.agg(*measures), counts, batch_id)
+        append(batch, batch_id)
+
+    return handle
 
 
 def start_available(stream: DataFrame, checkpoint: str, handler=None, sink_path: str | None = None, query_name: str | None = None):
@@ -158,24 +114,10 @@ def finish(*queries):
 
 def run_available(stream: DataFrame, checkpoint: str, handler=None, sink_path: str | None = None, query_name: str | None = None):
     """Run one stream over everything available now and wait for it.
-    Returns the finished query, whose ``recentProgress`` holds observed metrics."""
+    Returns the finished query."""
     return finish(start_available(stream, checkpoint, handler, sink_path, query_name))[0]
 
 
-def observed_metrics(query, name: str) -> list[dict]:
-    """Per micro-batch metrics observed under ``name`` during ``query``."""
-    out = []
-    for progress in query.recentProgress:
-        metrics = progress.observedMetrics.get(name) if hasattr(progress, "observedMetrics") else None
-        if metrics is None and isinstance(progress, dict):
-            metrics = progress.get("observedMetrics", {}).get(name)
-        if metrics is not None:
-            row = metrics.asDict() if hasattr(metrics, "asDict") else dict(metrics)
-            row["batch_id"] = progress.batchId if hasattr(progress, "batchId") else progress.get("batchId")
-            out.append(row)
-    return out
-
-
 def file_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
     """Parquet files under ``path`` as a stream, from the earliest file.
 
