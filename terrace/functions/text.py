@@ -75,13 +75,12 @@ def format_thousands(col) -> Column:
 
 
 def path_class_label(col) -> Column:
-    """Class label of an image path: the folder holding the file, else the
-    file-name prefix before the first '-' ('/minor/12.png' and '/12-minor (1).png' give 'minor')."""
-    path = _c(col)
-    folder = F.regexp_extract(path, r"([^/]+)/[^/]+$", 1)
-    prefix = F.regexp_extract(path, r"([^/]+)$", 1)
-    from_name = F.regexp_extract(prefix, r"^[^-]*-([A-Za-z_]+)", 1)
-    return F.when(folder != "", F.lower(folder)).when(from_name != "", F.lower(from_name))
+    """Class label of a training image's path, lower-cased: what follows the number in
+    the file name ('/00/12-minor (1).png'), else the folder ('/minor/front-left.png').
+    NULL if neither names one."""
+    in_name = F.regexp_extract(_c(col), r"/[0-9]+-([^/]+?)( \([0-9]+\))?\.[^./]+$", 1)
+    folder = F.regexp_extract(_c(col), r"/([^/0-9][^/]*)/[^/]+\.png$", 1)
+    return F.lower(F.coalesce(F.nullif(in_name, F.lit("")), F.nullif(folder, F.lit(""))))
 
 
 def path_file_name(col) -> Column:

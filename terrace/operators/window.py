@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from terrace.session import ensure_checkpoint_dir
 
@@ -34,231 +33,59 @@ def global_rank(df: DataFrame, value: str, name: str = "rank", num_partitions: i
     1, 2, 2, 4); NULL values share the rank after all others.
 
     A plain ``rank().over(Window.orderBy(...))`` moves every row into one
-    task. Here the rows are range-partitioned and sorted by value (equal
-    values land in the same partition), each partition is ranked on Arrow
-    batches in order - no further shuffle - and the count of rows in earlier
-    partitions, one number per partition and the only data that reaches the
-    driver, is added as an offset.
+    task. Here rows are range-partitioned by value, so equal values stay together,
+    and ranked within their range; the rows in earlier ranges are added.
     """
-    import numpy as np
-    import pandas as pd
-
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     desc = F.col(value).desc_nulls_last()
-    ordered = df.repartitionByRange(n, desc).sortWithinPartitions(desc).withColumn("_part", F.spark_partition_id())
-    # As text, values stay exact in pandas also beside a NULL.
-    kind = df.schema[value].dataType
-    ordered = ordered.withColumn(value, F.col(value).cast("string")).checkpoint(eager=True)
-    counts = sorted((r["_part"], r["n"]) for r in ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("n")).collect())
-    offsets, running = {}, 0
-    for part, cnt in counts:
-        offsets[part] = running
-        running += cnt
-    offsets_b = spark.sparkContext.broadcast(offsets)
-    cols = [f.name for f in ordered.schema.fields if f.name != "_part"]
-    schema = T.StructType([*[f for f in ordered.schema.fields if f.name != "_part"], T.StructField(name, T.IntegerType())])
+    # The checkpoint fixes which range a row is in.
+    ranges = df.repartitionByRange(n, desc).withColumn("_range", F.spark_partition_id()).checkpoint()
+    before = F.sum("_n").over(Window.orderBy("_range")) - F.col("_n")  # over one row per range
+    offsets = ranges.groupBy("_range").agg(F.count("*").alias("_n")).select("_range", before.alias("_before"))
+    local = F.rank().over(Window.partitionBy("_range").orderBy(desc))
+    ranked = ranges.withColumn("_local", local).join(F.broadcast(offsets), "_range")
+    return ranked.select(*df.columns, (F.col("_local") + F.col("_before")).cast("int").alias(name))
 
-    def rank(batches):
-        seen, last_key, last_rank, base = 0, None, None, None
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            if base is None:
-                base = offsets_b.value.get(int(pdf["_part"].iloc[0]), 0)
-            vals = pdf[value]
-            keys = vals.astype(object).where(vals.notna(), None).tolist()
-            prev = [last_key] + keys[:-1]
-            fresh = np.array([(k != p) or (seen == 0 and i == 0) for i, (k, p) in enumerate(zip(keys, prev))])
-            positions = np.arange(seen + 1, seen + len(keys) + 1, dtype="float64")
-            local = pd.Series(np.where(fresh, positions, np.nan)).ffill()
-            if last_rank is not None:
-                local = local.fillna(last_rank)
-            out = pdf[cols].copy()
-            out[name] = (local + base).astype("int32").to_numpy()
-            seen += len(keys)
-            last_key, last_rank = keys[-1], float(local.iloc[-1])
-            yield out
 
-    return ordered.mapInPandas(rank, schema).withColumn(value, F.col(value).cast(kind))
+# Windows over one key's rows in time order, for keys that may hold a large share
+# of all rows: the rows are cut into hours, and what an hour needs to know of those
+# before it comes from one row per key and hour.
 
 
-def moving_average_ranged(df: DataFrame, value: str, key: str, order, preceding: int = 10, name: str = "moving_avg", num_partitions: int | None = None) -> DataFrame:
+def moving_average_ranged(df: DataFrame, value: str, key: str, order, preceding: int = 10, name: str = "moving_avg", block_rows: int = 10_000) -> DataFrame:
     """``moving_average`` that also splits a hot key across tasks.
 
-    Rows are range-partitioned by (key, order), so one key holding a third
-    of all rows spans many partitions while the global order is kept. Each
-    partition then needs only the ``preceding`` rows just before it: the
-    last ``preceding`` rows of every partition (partitions x ``preceding``
-    rows in all, the only data that reaches the driver) are collected and
-    each task prepends the rows that precede its first row. The running
-    mean is computed per partition on Arrow batches with a carried tail.
-    Rows whose key or order columns are NULL are not part of any window
-    and should be filtered first.
+    ``order`` starts with a timestamp. Each row gets its position among its key's rows;
+    blocks of ``block_rows`` positions are then averaged separately, each with a copy
+    of the ``preceding`` rows before it. Rows with a NULL key or time should be
+    filtered first.
     """
-    import pandas as pd
-
-    spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
-    order = list(order)
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sort_cols = [key, *order]
-    ordered = (
-        df.repartitionByRange(n, *sort_cols)
-        .sortWithinPartitions(*sort_cols)
-        .withColumn("_part", F.spark_partition_id())
-        .checkpoint(eager=True)
-    )
-    # Last rows of each partition, in order: bounded by partitions x preceding.
-    w = Window.partitionBy("_part").orderBy(*[F.col(c).desc() for c in sort_cols])
-    tails = (
-        ordered.withColumn("_rk", F.row_number().over(w))
-        .filter(F.col("_rk") <= preceding)
-        .select("_part", "_rk", key, value)
-        .collect()
-    )
-    by_part = {}
-    for r in tails:
-        by_part.setdefault(r["_part"], []).append((r["_rk"], r[key], r[value]))
-    halos, carry = {}, []
-    for part in range(n):
-        halos[part] = list(carry)
-        rows = [(k, v) for _, k, v in sorted(by_part.get(part, []), key=lambda t: -t[0])]
-        carry = (carry + rows)[-preceding:]
-    halo_b = spark.sparkContext.broadcast(halos)
-    out_schema = T.StructType([*[f for f in ordered.schema.fields if f.name != "_part"], T.StructField(name, T.DoubleType())])
-    cols = [f.name for f in ordered.schema.fields if f.name != "_part"]
-
-    def run(batches):
-        tail = None
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            if tail is None:
-                part = int(pdf["_part"].iloc[0])
-                halo = halo_b.value.get(part, [])
-                tail = pd.DataFrame({key: [k for k, _ in halo], value: [v for _, v in halo]})
-            body = pdf[cols]
-            frame = pd.concat([tail.assign(_halo=True), body[[key, value]].assign(_halo=False)], ignore_index=True)
-            vals = pd.to_numeric(frame[value], errors="coerce").astype("float64")
-            means = vals.groupby(frame[key].to_numpy()).transform(lambda s: s.rolling(preceding + 1, min_periods=1).mean())
-            result = body.copy()
-            result[name] = means[~frame["_halo"].to_numpy()].to_numpy()
-            tail = frame[[key, value]].iloc[-preceding:] if preceding else frame[[key, value]].iloc[0:0]
-            yield result
-
-    return ordered.mapInPandas(run, out_schema)
-
-
-def sessions_ranged(df: DataFrame, key: str, time_col: str, order, gap_seconds: int, name: str = "session_no", num_partitions: int | None = None) -> DataFrame:
+    hour = Window.partitionBy(key, "_hour")
+    rows = df.withColumn("_hour", F.date_trunc("hour", order[0])).withColumn("_at", F.row_number().over(hour.orderBy(*order)))
+    earlier = F.sum("_n").over(Window.partitionBy(key).orderBy("_hour")) - F.col("_n")
+    hours = rows.groupBy(key, "_hour").agg(F.count("*").alias("_n")).select(key, "_hour", earlier.alias("_earlier"))
+    block = lambda at: F.floor(at / block_rows)
+    placed = rows.join(hours, [key, "_hour"]).withColumn("_at", F.col("_at") + F.col("_earlier"))
+    copies = placed.withColumn("_block", F.explode(F.sequence(block(F.col("_at")), block(F.col("_at") + preceding))))
+    mean = F.avg(value).over(Window.partitionBy(key, "_block").orderBy("_at").rowsBetween(-preceding, 0))
+    return copies.withColumn(name, mean).where(F.col("_block") == block(F.col("_at"))).select(*df.columns, name)
+
+
+def sessions_ranged(df: DataFrame, key: str, time_col: str, order, gap_seconds: int, name: str = "session_no") -> DataFrame:
     """Number each key's sessions: a row starts a new session when it is the
     key's first row or comes more than ``gap_seconds`` after the previous
     row (in ``time_col`` then ``order``). Session numbers start at 1.
-
-    Like ``moving_average_ranged`` this splits a hot key across tasks: rows
-    are range-partitioned by (key, time), each partition reports one summary
-    row (first and last key and time, sessions started for its last key),
-    and the carried offset of every partition is derived from those
-    summaries alone before the rows are numbered.
     """
-    import pandas as pd
-
-    spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
-    order = list(order)
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sort_cols = [key, time_col, *order]
-    ordered = (
-        df.repartitionByRange(n, *sort_cols)
-        .sortWithinPartitions(*sort_cols)
-        .withColumn("_part", F.spark_partition_id())
-        .checkpoint(eager=True)
-    )
-
-    def local_starts(frame: pd.DataFrame, prev_key, prev_ts) -> pd.Series:
-        keys = frame[key].to_numpy()
-        ts = frame[time_col].astype("int64").to_numpy() // 10**9
-        prev_keys = pd.Series(keys).shift(1).to_numpy()
-        prev_tss = pd.Series(ts).shift(1).to_numpy()
-        if len(frame):
-            prev_keys[0], prev_tss[0] = prev_key, prev_ts
-        return pd.Series([(pk is None or pk != k or pt is None or t - pt > gap_seconds) for k, t, pk, pt in zip(keys, ts, prev_keys, prev_tss)])
-
-    def summarize(batches):
-        first = last = None
-        count = 0
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            starts = local_starts(pdf, last[0] if last else None, last[1] if last else None)
-            keys = pdf[key].to_numpy()
-            ts = pdf[time_col].astype("int64").to_numpy() // 10**9
-            part = int(pdf["_part"].iloc[0])
-            if first is None:
-                first = (keys[0], int(ts[0]))
-                starts.iloc[0] = True
-            last_key = keys[-1]
-            if last is not None and last[0] != last_key:
-                count = 0
-            same = keys == last_key
-            # Starts of the last key in this batch (its rows are contiguous at the end).
-            count += int(starts[same].sum())
-            last = (last_key, int(ts[-1]), part)
-        if first is not None:
-            yield pd.DataFrame([{"_part": last[2], "first_key": first[0], "first_ts": first[1], "last_key": last[0], "last_ts": last[1], "last_starts": count}])
-
-    summary_schema = T.StructType(
-        [
-            T.StructField("_part", T.IntegerType()),
-            T.StructField("first_key", ordered.schema[key].dataType),
-            T.StructField("first_ts", T.LongType()),
-            T.StructField("last_key", ordered.schema[key].dataType),
-            T.StructField("last_ts", T.LongType()),
-            T.StructField("last_starts", T.LongType()),
-        ]
-    )
-    summaries = sorted(ordered.mapInPandas(summarize, summary_schema).collect(), key=lambda r: r["_part"])
-    # Per partition: the running session count of the key it continues (if
-    # its first key is the previous partition's last key), and that last row.
-    offsets, prev = {}, None
-    for s in summaries:
-        continuing = prev is not None and prev["key"] == s["first_key"]
-        carried = prev["count"] if continuing else 0
-        offsets[s["_part"]] = (carried, prev["key"] if prev else None, prev["ts"] if prev else None)
-        if s["first_key"] != s["last_key"]:
-            count = s["last_starts"]
-        elif continuing:
-            # last_starts counts the partition's first row as a start.
-            count = carried + s["last_starts"] - (0 if s["first_ts"] - prev["ts"] > gap_seconds else 1)
-        else:
-            count = s["last_starts"]
-        prev = {"key": s["last_key"], "ts": s["last_ts"], "count": count}
-    carry_b = spark.sparkContext.broadcast(offsets)
-    cols = [f.name for f in ordered.schema.fields if f.name != "_part"]
-    out_schema = T.StructType([*[f for f in ordered.schema.fields if f.name != "_part"], T.StructField(name, T.IntegerType())])
-
-    def number(batches):
-        state = None
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            if state is None:
-                carried, pk, pt = carry_b.value.get(int(pdf["_part"].iloc[0]), (0, None, None))
-                state = {"key": pk, "ts": pt, "count": carried}
-            starts = local_starts(pdf, state["key"], state["ts"]).to_numpy()
-            keys = pdf[key].to_numpy()
-            out = []
-            count, cur = state["count"], state["key"]
-            for k, st in zip(keys, starts):
-                if k != cur:
-                    count, cur = 0, k
-                if st:
-                    count += 1
-                out.append(count)
-            result = pdf[cols].copy()
-            result[name] = out
-            state.update(key=cur, ts=int(pdf[time_col].astype("int64").iloc[-1] // 10**9), count=count)
-            yield result
-
-    return ordered.mapInPandas(number, out_schema)
+    seconds = F.col(time_col).cast("long")
+    hour = Window.partitionBy(key, "_hour").orderBy(time_col, *order)
+    rows = df.withColumn("_hour", F.date_trunc("hour", time_col)).withColumn("_starts", F.when(seconds - F.lag(seconds).over(hour) > gap_seconds, 1).otherwise(0))
+    rows = rows.withColumn("_starts", F.sum("_starts").over(hour.rowsBetween(Window.unboundedPreceding, 0)))
+    hours = rows.groupBy(key, "_hour").agg(F.min(seconds).alias("_first"), F.max(seconds).alias("_last"), F.max("_starts").alias("_n"))
+    across = Window.partitionBy(key).orderBy("_hour")
+    continued = F.col("_first") - F.lag("_last").over(across) <= gap_seconds
+    hours = hours.withColumn("_n", F.col("_n") + F.when(continued, 0).otherwise(1)).withColumn("_new", F.when(continued, 0).otherwise(1))
+    earlier = F.sum("_n").over(across) - F.col("_n") + F.col("_new")
+    counted = rows.join(hours.select(key, "_hour", earlier.alias("_earlier")), [key, "_hour"])
+    return counted.select(*df.columns, (F.col("_starts") + F.col("_earlier")).cast("int").alias(name))

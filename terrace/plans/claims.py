@@ -908,51 +908,6 @@ def claim_fraud_forest_search_job(spark: SparkSession, source_dir: str) -> DataF
     return lake.write(results, "gold", "claim_fraud_grid")
 
 
-# ------------------------------------------------------------ profitability
-
-
-def product_line_profit(policies: DataFrame, claims: DataFrame) -> DataFrame:
-    """Per product line (product and policy type) and issue year: premium
-    written, claims paid on those policies, and the profit between them.
-    Claims are aggregated per policy before the join."""
-    paid = claims.groupBy("policy_no").agg(F.sum("total").alias("_paid"))
-    p = policies.join(paid, "policy_no", "left")
-    return p.groupBy(
-        F.concat_ws(" / ", F.coalesce("product", F.lit("Unknown")), F.coalesce("policytype", F.lit("Unknown"))).alias("title"),
-        F.year("pol_issue_date").alias("year"),
-    ).agg(F.sum("premium").alias("revenue"), F.coalesce(F.sum("_paid"), F.lit(0)).cast("double").alias("cost"))
-
-
-def top_profit(df: DataFrame, title: str, year: str, revenue: str, cost: str, min_year: int, min_revenue: float, min_profit: float, k: int = 10) -> DataFrame:
-    """Titles after year, revenue and profit thresholds, the k most
-    profitable ranked with gaps, money formatted with thousands separators.
-
-    The top k are taken per partition and merged before ranking, so the
-    ranking window only ever sees k rows.
-    """
-    from terrace.functions import format_thousands
-    from terrace.operators.window import rank_small
-
-    profit = F.col(revenue) - F.col(cost)
-    kept = df.withColumn("profit", profit).filter((F.col(year) > min_year) & (F.col(revenue) > min_revenue) & (F.col("profit") > min_profit))
-    top = kept.orderBy(F.col("profit").desc(), F.col(title).asc(), F.col(year).asc()).limit(k)
-    ranked = rank_small(top, "profit", "rank")
-    return ranked.select(
-        "rank",
-        title,
-        year,
-        format_thousands(revenue).alias("revenue"),
-        format_thousands(cost).alias("cost"),
-        format_thousands("profit").alias("profit"),
-    ).orderBy("rank", title, year)
-
-
-def top_profit_job(spark: SparkSession, source_dir: str, min_year: int = 2018, min_revenue: float = 1000.0, min_profit: float = 0.0, k: int = 10) -> DataFrame:
-    """The most profitable product lines per issue year after thresholds."""
-    s = silver_tables(spark, source_dir)
-    return top_profit(product_line_profit(s["policies"], s["claims"]), "title", "year", "revenue", "cost", min_year, min_revenue, min_profit, k)
-
-
 # --------------------------------------------------------------- monitoring
 
 # Business date of each change table, the date a row describes.

@@ -116,9 +116,10 @@ def bronze_table(df: DataFrame, load_time) -> DataFrame:
     return df.withColumns(out)
 
 
-def retail_bronze(spark: SparkSession, source_dir: str, lake: Lakehouse, load_time) -> dict:
+def retail_bronze(sources: dict, lake: Lakehouse, load_time=None) -> dict:
     """Land the six sources as bronze tables, replacing earlier ones."""
-    return {name: lake.write(bronze_table(_read(spark, source_dir, name), load_time), "bronze", name) for name in RETAIL_SOURCES}
+    load_time = load_time or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+    return {name: lake.write(bronze_table(sources[name], load_time), "bronze", name) for name in RETAIL_SOURCES}
 
 
 # --------------------------------------------------------------------- silver
@@ -189,9 +190,10 @@ def silver_calendar(calendar: DataFrame) -> DataFrame:
     return latest_per_key(typed, ["date"], [], tiebreak=True)
 
 
-def silver_order_items(items: DataFrame, processed_time=None) -> DataFrame:
+def silver_order_items(items: DataFrame, processed_time=None, keep=()) -> DataFrame:
     """One row per (order_id, item_seq) as landed - the latest landing - with
-    numbers, dates and times parsed and channel and coupon normalised."""
+    numbers, dates and times parsed and channel and coupon normalised. Columns
+    in ``keep`` pass unchanged."""
     latest = latest_per_key(items, ["order_id", "item_seq"], ["ingest_timestamp", "file_name"], tiebreak=True)
     ptime = F.current_timestamp() if processed_time is None else F.lit(processed_time).cast("timestamp")
     return latest.select(
@@ -211,6 +213,7 @@ def silver_order_items(items: DataFrame, processed_time=None) -> DataFrame:
         "file_name",
         "ingest_timestamp",
         ptime.alias("processed_time"),
+        *keep,
     )
 
 
@@ -268,7 +271,7 @@ def dim_date(calendar: DataFrame) -> DataFrame:
     )
 
 
-def fact_order_items(items: DataFrame) -> DataFrame:
+def fact_order_items(items: DataFrame, keep=()) -> DataFrame:
     """Order-line fact: amounts, coupon flag, date key and net amount in rupees."""
     amounts = line_amounts("quantity", "unit_price", "discount_pct", "tax_amount")
     return items.select(
@@ -291,6 +294,7 @@ def fact_order_items(items: DataFrame) -> DataFrame:
         "tax_amount",
         amounts["net_amount"].alias("net_amount"),
         convert_currency(amounts["net_amount"], "unit_price_currency").cast("bigint").alias("net_amount_inr"),
+        *keep,
     )
 
 
@@ -361,13 +365,22 @@ STAR_VIEW_SQL = """
 SELECT f.*, d.year, d.month_name, d.day_name, d.is_weekend, d.quarter, d.week,
        p.sku, p.category_code, p.category_name, p.brand_code, p.brand_name, p.color, p.size, p.rating_count,
        c.country, c.state, c.region, hour(f.transaction_ts) AS hour_of_day
-FROM parquet.`{fact}` f
+FROM parquet.`{fact_order_items}` f
 JOIN parquet.`{dim_date}` d ON f.date_id = d.date_id
 JOIN parquet.`{dim_products}` p ON f.product_id = p.product_id
 JOIN parquet.`{dim_customers}` c ON f.customer_id = c.customer_id
 """
 
 
+def store_star(spark: SparkSession, lake: Lakehouse, gold: dict, view_name: str = "sales_denormalized") -> DataFrame:
+    """Write the gold tables and define the stored star view over them."""
+    for name, df in gold.items():
+        lake.write(df, "gold", name)
+    spark.sql(f"CREATE OR REPLACE VIEW `{view_name}` AS {STAR_VIEW_SQL.format(**{name: lake.path('gold', name) for name in gold})}")
+    view = spark.table(view_name)
+    return view.select(*FACT_COLUMNS, *[c for c in view.columns if c not in FACT_COLUMNS])
+
+
 def retail_refresh(spark: SparkSession, source_dir: str, root: str, load_time=None, view_name: str = "sales_denormalized") -> DataFrame:
     """Whole retail batch job: bronze, silver, gold, then the star view.
 
@@ -375,18 +388,9 @@ def retail_refresh(spark: SparkSession, source_dir: str, root: str, load_time=No
     run's), so each layer reads stored tables and reports read the view.
     """
     lake = Lakehouse(spark, root)
-    load_time = load_time or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-    bronze = retail_bronze(spark, source_dir, lake, load_time)
+    bronze = retail_bronze(raw_sources(spark, source_dir), lake, load_time)
     silver = {name: lake.write(df, "silver", name) for name, df in silver_layer(bronze).items()}
-    gold = {name: lake.write(df, "gold", name) for name, df in gold_layer(silver, read_source(spark, source_dir, "region_map")).items()}
-    sql = STAR_VIEW_SQL.format(
-        fact=lake.path("gold", "fact_order_items"),
-        dim_date=lake.path("gold", "dim_date"),
-        dim_products=lake.path("gold", "dim_products"),
-        dim_customers=lake.path("gold", "dim_customers"),
-    )
-    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW `{view_name}` AS {sql}")
-    return spark.table(view_name).select(*FACT_COLUMNS, *[c for c in spark.table(view_name).columns if c not in FACT_COLUMNS])
+    return store_star(spark, lake, gold_layer(silver, read_source(spark, source_dir, "region_map")), view_name)
 
 
 # -------------------------------------------------------------------- reports
@@ -526,8 +530,10 @@ def monthly_category_sales_unpivot_job(spark: SparkSession, source_dir: str) ->
     return monthly_category_sales_unpivot(monthly_category_sales_pivot(star_view(spark, source_dir)))
 
 
-def sales_denormalized_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return star_view(spark, source_dir)
+def sales_denormalized_job(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Write the gold tables and return the stored star view over them."""
+    gold = gold_layer(silver_layer(raw_sources(spark, source_dir)), read_source(spark, source_dir, "region_map"))
+    return store_star(spark, Lakehouse(spark, target or run_folder(spark, "retail_star")), gold)
 
 
 def retail_medallion_refresh_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -538,8 +544,7 @@ def retail_medallion_refresh_job(spark: SparkSession, source_dir: str) -> DataFr
 def retail_bronze_load_job(spark: SparkSession, source_dir: str, load_time=None) -> DataFrame:
     """Land the six sources; one row per bronze table with its row count."""
     lake = Lakehouse(spark, run_folder(spark, "retail_bronze"))
-    load_time = load_time or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-    tables = retail_bronze(spark, source_dir, lake, load_time)
+    tables = retail_bronze(raw_sources(spark, source_dir), lake, load_time)
     rows = [(name, tables[name].count()) for name in RETAIL_SOURCES]
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
 
@@ -701,12 +706,13 @@ def _fact_layout_job(spark, source_dir, kind, **kw) -> DataFrame:
     path = f"{run_folder(spark, 'fact_layout')}/{kind}"
     if kind == "partitioned":
         fact = fact.withColumns({"txn_year": F.year("transaction_date"), "txn_month": F.month("transaction_date")})
-        return layout.write_partitioned(fact, path, ["txn_year", "txn_month"], spread_by=["transaction_id", "seq_no"], files_per_partition=kw.get("files_per_partition", 4))
+        return layout.write_partitioned(fact, path, ["txn_year", "txn_month"])
     if kind == "clustered":
         return layout.write_clustered(fact, path, ["customer_id"], split_by=["transaction_id", "seq_no"])
     if kind == "hashed":
         return layout.write_hashed(fact, path, ["customer_id"], kw["num_files"])
-    return layout.write_compacted(fact, path, kw["max_files"])
+    stored = Lakehouse(spark, path).write(fact, "gold", "fact_order_items")
+    return layout.write_compacted(stored, f"{path}/compacted", kw["max_files"])
 
 
 def partitioned_fact_write_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terrace.operators.quality import expect_or_drop, expectation_measures
-from terrace.operators.relational import bounded_broadcast
+from terrace.operators.relational import bounded_broadcast, latest_per_key
 from terrace.operators.spatial import hex_cell_counts
 from terrace.session import run_folder
 from terrace.sources.tables import Lakehouse, read_source, source_path
-from terrace.streaming.keyed import append_once, batch_handler, file_stream, finish, run_available, start_available
+from terrace.streaming.keyed import append_once, batch_handler, file_stream, finish, read_batches, run_available, start_available
 from terrace.streaming.records import (
     cleanse_telematics,
     contract_violations,
@@ -115,8 +115,7 @@ def speed_moving_average(silver: DataFrame, preceding: int = 10) -> DataFrame:
     readings (by event time, then sequence number); every reading kept.
 
     A vehicle that sends a large share of all readings is split across
-    tasks: rows are range-partitioned by (vehicle, time) and each task
-    borrows the few readings just before its first row.
+    tasks, each with a copy of the few readings just before its first one.
     """
     from terrace.operators.window import moving_average_ranged
 
@@ -245,3 +244,45 @@ def publish_stream(spark: SparkSession, records_path: str, root: str) -> DataFra
     records = publish_records(cleanse_telematics(decode_records(file_stream(spark, records_path, schema))))
     run_available(records, f"{root}/_checkpoints/publish", sink_path=f"{root}/out/telematics_records")
     return spark.read.parquet(f"{root}/out/telematics_records")
+
+
+# ------------------------------------------------------------- fleet monitor
+
+MONITOR_SECONDS = 15 * 60
+
+
+def fleet_windows(readings: DataFrame) -> DataFrame:
+    """Vehicles, readings and speeds per ``window_start``; a sequence number counts once."""
+    return readings.dropDuplicates(["sequence_number"]).groupBy("window_start").agg(
+        F.count_distinct("chassis_no").alias("n_vehicles"), F.count("*").alias("n_readings"), F.avg("speed").alias("mean_speed"), F.max("speed").alias("max_speed")
+    )
+
+
+def stream_fleet_monitor(spark: SparkSession, records_path: str, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Maintain the fleet monitor from the record stream, however late records come.
+
+    Each micro-batch appends its readings and then renews only the quarters of an
+    hour they fall in, from all readings stored for these. Both steps happen once per
+    batch id, so a restart neither loses nor repeats a record.
+    """
+    readings, monitor = f"{root}/silver/fleet_readings", f"{root}/gold/fleet_monitor"
+    start = F.timestamp_seconds(F.floor(F.unix_timestamp("event_timestamp") / MONITOR_SECONDS) * MONITOR_SECONDS)
+    records = file_stream(spark, records_path, spark.read.parquet(records_path).schema, max_files_per_trigger)
+    rows = cleanse_telematics(decode_records(records)).where("event_timestamp is not null").select(
+        start.alias("window_start"), "chassis_no", "speed", F.col("stream_metadata.sequenceNumber").alias("sequence_number")
+    )
+
+    def renew(batch: DataFrame, batch_id: int) -> None:
+        append_once(batch, readings, batch_id)
+        stored = read_batches(spark, readings, rows.schema)
+        touched = stored.where(F.col("batch_id") == batch_id).select("window_start").distinct()
+        append_once(fleet_windows(stored.join(touched, "window_start", "left_semi")), monitor, batch_id)
+
+    run_available(rows, f"{root}/_checkpoints/fleet_monitor", handler=renew)
+    empty = fleet_windows(spark.createDataFrame([], rows.schema)).schema
+    return latest_per_key(read_batches(spark, monitor, empty), ["window_start"], ["batch_id"]).drop("batch_id")
+
+
+def telematics_fleet_monitor_job(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Vehicles, readings and speeds per quarter of an hour, from the record stream."""
+    return stream_fleet_monitor(spark, source_path(source_dir, "telematics_records"), target or run_folder(spark, "fleet_monitor"))

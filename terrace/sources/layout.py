@@ -11,21 +11,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def write_partitioned(df: DataFrame, path: str, cols, spread_by=(), files_per_partition: int = 1) -> DataFrame:
+def write_partitioned(df: DataFrame, path: str, cols, max_rows: int = 20_000_000) -> DataFrame:
     """One folder per value combination of ``cols`` (NULL gets its own
     folder), so filters on those columns open only matching folders.
 
-    Rows are hash-distributed on the partition columns before writing, so
-    a task writes few folders instead of every task writing a file into
-    every folder. ``spread_by`` with ``files_per_partition`` > 1 adds a
-    deterministic hash of those columns to the distribution, so one large
-    folder (a busy month) is written by that many tasks, not one; the hash
-    makes a retried task rebuild exactly the same rows.
+    Rows are brought together by those columns before writing, so a task writes
+    few folders. Adaptive execution splits a large folder over as many tasks
+    as its size asks for, and no file gets more than ``max_rows`` rows.
     """
-    keys = [F.col(c) for c in cols]
-    if spread_by and files_per_partition > 1:
-        keys.append(F.pmod(F.xxhash64(*spread_by), F.lit(files_per_partition)))
-    df.repartition(*keys).write.mode("errorifexists").partitionBy(*cols).parquet(path)
+    writer = df.hint("rebalance", *cols).write.mode("errorifexists").partitionBy(*cols)
+    writer.option("maxRecordsPerFile", max_rows).parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
@@ -59,7 +54,8 @@ def write_hashed(df: DataFrame, path: str, cols, num_files: int) -> DataFrame:
 
 
 def write_compacted(df: DataFrame, path: str, max_files: int) -> DataFrame:
-    """At most ``max_files`` files, merging partitions without a shuffle."""
+    """At most ``max_files`` files, merging partitions without a shuffle. ``df`` should
+    read stored files: whatever computes it would run in ``max_files`` tasks, too."""
     df.coalesce(max_files).write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
 

@@ -28,6 +28,14 @@ def read_source(spark: SparkSession, source_dir: str, name: str, schema=None) ->
     return reader.parquet(source_path(source_dir, name))
 
 
+#: Options, for writing and reading alike, with which every text survives a CSV file:
+#: NULL is ``\\N``, quotes are doubled, and blanks and line breaks stay.
+CSV_FORMAT = {
+    "header": True, "quote": '"', "escape": '"', "quoteAll": True, "nullValue": r"\N", "emptyValue": "", "multiLine": True, "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
+
+
 def read_csv_typed(spark: SparkSession, path: str, schema, sep: str = ",", header: bool = True, date_format: str | None = None) -> DataFrame:
     """CSV with a declared schema; unparseable fields become NULL."""
     reader = spark.read.schema(schema).option("header", header).option("sep", sep).option("mode", "PERMISSIVE")

@@ -37,6 +37,13 @@ def batch_ids(spark: SparkSession, table: str) -> list[int]:
     return sorted(int(name.split("=")[1]) for name in fs.list_names(spark, table) if name.startswith("batch_id="))
 
 
+def read_batches(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
+    """All appended rows with their ``batch_id``; an empty table if there are none."""
+    if batch_ids(spark, table):
+        return spark.read.parquet(table)
+    return spark.createDataFrame([], schema).withColumn("batch_id", F.lit(0))
+
+
 class KeyedTable:
     """Change batches under ``path``, of which the greatest row per key by ``order`` counts.
 

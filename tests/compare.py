@@ -10,7 +10,7 @@ import duckdb
 TABLES = [
     "retail_order_items", "retail_products", "retail_customers", "retail_brands", "retail_categories", "retail_calendar",
     "region_map", "policy_changes", "claim_changes", "policyholder_changes", "telematics_records", "gazetteer",
-    "documents", "embeddings",
+    "documents", "embeddings", "platform_audit_log", "accident_images", "movies",
 ]
 
 

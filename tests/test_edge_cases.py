@@ -19,7 +19,8 @@ def test_json_must_be_one_whole_object(spark):
 
 
 def test_folder_names_the_image_class(spark):
-    paths = {"/minor/front-left.png": "minor", "/12-minor (1).png": "minor", "/major/3.png": "major"}
+    paths = {"/minor/front-left.png": "minor", "/12-minor (1).png": "minor", "/major/3.png": "major",
+             "/training/00/7-Total-Loss (2).png": "total-loss", "/claims/00/claim 0000218_4.jpg": None}
     df = spark.createDataFrame([(p,) for p in paths], "p string").select("p", path_class_label("p").alias("c"))
     assert {r.p: r.c for r in df.collect()} == paths
 
@@ -40,11 +41,7 @@ def test_policies_that_expire_before_they_start_are_never_in_force(spark):
 def test_stream_expectations_count_each_row_once(spark, tiny_dir, scratch):
     changes = spark.read.parquet(f"{tiny_dir}/claim_changes.parquet")
     changes.repartition(5).write.parquet(f"{scratch}/landing")
-    for extra in range(2):  # the second run finds nothing new
+    for _ in range(2):  # the second run finds nothing new
         _, metrics = claims_streaming.stream_keyed_flow(spark, "claims", f"{scratch}/landing", f"{scratch}/out", max_files_per_trigger=2)
-        rows = sum(m["n_rows"] for m in metrics)
-        assert rows == (0 if extra else changes.count())
-        if not extra:
-            assert len(metrics) == 3
-            bad = changes.filter(~F.coalesce(F.col("hour").between(0, 23), F.lit(False))).count()
-            assert sum(m["valid_incident_hour"] for m in metrics) == bad
+        bad = changes.filter(~F.coalesce(F.col("hour").between(0, 23), F.lit(False))).count()
+        assert metrics.agg(F.count("*"), F.sum("n_rows"), F.sum("valid_incident_hour")).first() == (3, changes.count(), bad)

@@ -9,6 +9,7 @@ from terrace.operators.governance import DimensionNotAllowed
 from terrace.operators.incremental import ControlTable, incremental_load
 from terrace.plans import claims as C
 from terrace.plans import retail as R
+from terrace.plans.retail_reports import load_order_lines
 from terrace.sources import layout
 from terrace.sources.tables import Lakehouse
 from tests.test_history import _rows
@@ -21,15 +22,16 @@ def test_incremental_load_marks_restart_and_empty_delta(spark, tiny_dir, scratch
     assert first.load_type == "FULL" and first.row_count > 0
     second = incremental_load(src, lake, control, "policy", ["policy_no"], "pol_issue_date", ["pol_issue_date", "change_seq"])
     assert second.load_type == "INCREMENTAL"
-    table = _rows(lake.read("silver", "policy"))
+    table = _rows(second.target)
     again = incremental_load(src, lake, control, "policy", ["policy_no"], "pol_issue_date", ["pol_issue_date", "change_seq"])
-    assert again.row_count == 0 and _rows(lake.read("silver", "policy")) == table
+    assert again.row_count == 0 and _rows(again.target) == table
     rows = control.rows().orderBy("last_updated").collect()
     assert [r.load_type for r in rows] == ["FULL", "INCREMENTAL"]
-    # A run stopped after writing data but before saving its mark: the rerun gives the same table.
-    lake.write(spark.createDataFrame([], lake.read("silver", "policy").schema), "silver", "policy")
-    rerun = incremental_load(src, lake, control, "policy", ["policy_no"], "pol_issue_date", ["pol_issue_date", "change_seq"])
-    assert rerun.row_count == 0
+    # A run stopped after writing its rows but before saving its mark: the rerun gives the same table.
+    stopped = ControlTable(lake, "stopped")
+    stopped.record("policy", "pol_issue_date", rows[0].watermark_value, rows[0].row_count, "FULL", rows[0].target_path)
+    rerun = incremental_load(src, lake, stopped, "policy", ["policy_no"], "pol_issue_date", ["pol_issue_date", "change_seq"])
+    assert rerun.row_count == second.row_count and _rows(rerun.target) == table
 
 
 def test_bronze_loads_keep_every_row(spark, tiny_dir):
@@ -88,34 +90,21 @@ def test_confidential_filter_for_members(spark, tiny_dir):
     assert C.confidential_policy_filter(policies, "x", [("lead_a", "claims_admin")]).filter(F.col("sum_insured") >= 50000).count() == 0
 
 
-def test_bucketed_incremental_load_rewrites_only_touched_buckets(spark, tiny_dir, scratch):
-    from terrace.operators.incremental import read_target
-    from terrace.sources import fs
-    from terrace.streaming.keyed import KeyedTable
+def test_star_view_is_stored_and_follows_the_target(spark, tiny_dir, odd_dir, scratch):
+    first = R.sales_denormalized_job(spark, tiny_dir, scratch).count()
+    assert spark.table("sales_denormalized").count() == first
+    second = R.sales_denormalized_job(spark, odd_dir, scratch).count()
+    assert spark.table("sales_denormalized").count() == second != first
 
-    src = C.policy_changes(spark, tiny_dir)
-    args = (["policy_no"], "pol_issue_date", ["pol_issue_date", "change_seq"])
-    plain_lake, lake = Lakehouse(spark, f"{scratch}/plain"), Lakehouse(spark, f"{scratch}/bucketed")
-    plain_ctl, ctl = ControlTable(plain_lake), ControlTable(lake)
-    early = src.filter(F.col("ingested_at") <= "2025-06-01")
-    incremental_load(early, plain_lake, plain_ctl, "policy", *args)
-    incremental_load(early, lake, ctl, "policy", *args, buckets=32)
-    second = incremental_load(src, lake, ctl, "policy", *args, buckets=32)
-    incremental_load(src, plain_lake, plain_ctl, "policy", *args)
-    assert _rows(read_target(spark, ctl, "policy", ["policy_no"], 32)) == _rows(plain_lake.read("silver", "policy"))
-    table = KeyedTable(spark, ctl.last("policy")["target_path"], ["policy_no"], 32)
-    last = table.last_commit()
-    written = [n for n in fs.list_names(spark, last["data"]) if n.startswith("_bucket=")]
-    touched = src.filter(F.col("pol_issue_date") > F.lit(ctl.rows().orderBy("last_updated").first().watermark_value).cast("date")).dropna(subset=["policy_no"])
-    expected = {r[0] for r in touched.select(table.bucket_of()).distinct().collect()}
-    assert second.row_count > 0 and {int(n.split("=")[1]) for n in written} == expected and len(expected) < 32
-    # Replaying the same delta (a rerun after a stop before the mark was saved) changes nothing.
-    before = _rows(table.current())
-    from terrace.operators.incremental import replace_by_key
-    from terrace.streaming.keyed import keyed_merge_handler
-
-    keyed_merge_handler(table, replace_by_key(["policy_no"], ["pol_issue_date", "change_seq"]))(touched, last["batch_id"] + 1)
-    assert _rows(table.current()) == before
+
+def test_daily_load_follows_lines_that_change_their_day(spark, tiny_dir, scratch):
+    items = R._read(spark, tiny_dir, "retail_order_items").limit(1).drop("dt", "order_id", "item_seq", "ingest_timestamp")
+    land = lambda *lines: items.crossJoin(spark.createDataFrame(lines, "order_id string, item_seq string, dt string")).withColumn("ingest_timestamp", F.lit(None).cast("timestamp_ntz"))
+    run = lambda n, *lines: {str(r.transaction_date): r.n_lines for r in load_order_lines(land(*lines), scratch, n).collect()}
+    assert run(1, ("a", "1", "2025-01-01"), ("b", "1", "2025-01-02")) == {"2025-01-01": 1, "2025-01-02": 1}
+    assert run(2, ("a", "1", "2025-01-02")) == {"2025-01-02": 2}
+    assert run(3, ("c", "1", "2025-01-01"), ("b", "1", None)) == {"2025-01-01": 1, "2025-01-02": 1, "None": 1}
+    assert run(3, ("c", "1", "2025-01-01"), ("b", "1", None)) == {"2025-01-01": 1, "2025-01-02": 1, "None": 1}
 
 
 def test_row_ids_are_unique_and_table_is_external(spark, tiny_dir, scratch):

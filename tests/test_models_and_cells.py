@@ -6,7 +6,8 @@ from terrace.operators.ml import grid_search_forest
 from terrace.operators.spatial import hex_cell_counts
 from terrace.plans import claims as C
 from terrace.plans import telematics as TM
-from terrace.sources.tables import read_source
+from terrace.plans.claims_reports import claim_fraud_scores
+from terrace.sources.tables import Lakehouse, read_source
 
 
 def test_small_forest_grid(spark, tiny_dir):
@@ -19,6 +20,17 @@ def test_small_forest_grid(spark, tiny_dir):
     assert scored.count() == 5
 
 
+def test_fraud_scores_add_up_and_come_from_the_saved_model(spark, tiny_dir, scratch):
+    claims = C.silver_claims(C.claim_changes(spark, tiny_dir))
+    scores = claim_fraud_scores(claims, Lakehouse(spark, scratch), "2023-01-01", num_trees=(10,), max_depth=(6,), folds=2).collect()
+    assert len(scores) == claims.where("claim_date >= '2023-01-01'").count() > 0
+    for r in scores:
+        sizes = [abs(d.contribution) for d in r.drivers]
+        assert len(sizes) == len(C.FRAUD_NUMERIC + C.FRAUD_CATEGORICAL) and sizes == sorted(sizes, reverse=True)
+        assert abs(r.base_score + sum(d.contribution for d in r.drivers) - r.score) < 1e-6
+    assert len({r.base_score for r in scores}) == 1 and len({r.score for r in scores}) > 1
+
+
 def _features(claims):
     from terrace.operators.ml import prepare_features
 

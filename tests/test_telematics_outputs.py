@@ -83,17 +83,15 @@ def test_ranged_windows_split_a_hot_key(spark):
     df = spark.createDataFrame(rows, "chassis_no string, event_timestamp timestamp, sequence_number string, speed double")
     w = Window.partitionBy("chassis_no").orderBy("event_timestamp", "sequence_number")
     expected_avg = df.withColumn("m", F.avg("speed").over(w.rowsBetween(-10, 0)))
-    got_avg = moving_average_ranged(df, "speed", "chassis_no", ["event_timestamp", "sequence_number"], 10, "m", num_partitions=16)
+    got_avg = moving_average_ranged(df, "speed", "chassis_no", ["event_timestamp", "sequence_number"], 10, "m", block_rows=100)
     assert _rows(got_avg.select(*expected_avg.columns)) == _rows(expected_avg)
     gap = F.col("event_timestamp").cast("long") - F.lag(F.col("event_timestamp").cast("long")).over(w)
     expected_s = df.withColumn("_n", F.when(gap.isNull() | (gap > 1800), 1).otherwise(0)).withColumn(
         "s", F.sum("_n").over(w.rowsBetween(Window.unboundedPreceding, 0)).cast("int")
     ).drop("_n")
-    got_s = sessions_ranged(df, "chassis_no", "event_timestamp", ["sequence_number"], 1800, "s", num_partitions=16)
+    got_s = sessions_ranged(df, "chassis_no", "event_timestamp", ["sequence_number"], 1800, "s")
     assert _rows(got_s) == _rows(expected_s)
-    # The hot vehicle really is spread: its rows land in several partitions.
-    parts = got_s.filter(F.col("chassis_no") == "HOT").select(F.spark_partition_id().alias("p")).distinct().count()
-    assert parts > 4
+    assert not any("Python" in df._jdf.queryExecution().executedPlan().toString() for df in (got_avg, got_s))
 
 
 def test_publish_stream_equals_batch_publish(spark, tiny_dir, scratch):
