@@ -44,12 +44,6 @@ def observe_expectations(df: DataFrame, rules: dict, name: str):
     return df.observe(obs, *expectation_measures(rules)), obs
 
 
-def streaming_expectations(df: DataFrame, rules: dict, name: str) -> DataFrame:
-    """Named violation counters on a streaming DataFrame; they appear per
-    micro-batch in the query's progress (``observedMetrics[name]``)."""
-    return df.observe(name, *expectation_measures(rules))
-
-
 def expect_or_drop(df: DataFrame, rules: dict, name: str = "expect_or_drop"):
     """Keep rows passing every rule; returns ``(df, observation)`` where the
     observation counts the dropped rows (``n_dropped``) once an action runs."""

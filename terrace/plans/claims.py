@@ -470,9 +470,9 @@ def policy_history_scd2(changes: DataFrame) -> DataFrame:
     return scd2_history(log, ["policy_no"], ["pol_issue_date", "change_seq"], POLICY_COLUMNS, "pol_issue_date")
 
 
-def policy_history_scd2_job(spark: SparkSession, source_dir: str) -> DataFrame:
+def policy_history_scd2_job(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Full type 2 policy history with validity intervals; deletes close the last version."""
-    lake = Lakehouse(spark, run_folder(spark, "policy_history"))
+    lake = Lakehouse(spark, target or run_folder(spark, "policy_history"))
     return lake.write(policy_history_scd2(policy_changes(spark, source_dir)), "silver", "policy_history")
 
 
@@ -535,9 +535,9 @@ def policy_scd_type4(changes: DataFrame, lake: Lakehouse) -> DataFrame:
     return history.join(flags, "change_seq", "left").select(*POLICY_COLUMNS, *META_COLUMNS, F.coalesce("is_current", F.lit(False)).alias("is_current"))
 
 
-def policy_scd_type4_history_job(spark: SparkSession, source_dir: str) -> DataFrame:
+def policy_scd_type4_history_job(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Current policy table plus the appended history of every distinct change."""
-    return policy_scd_type4(policy_changes(spark, source_dir), Lakehouse(spark, run_folder(spark, "policy_scd4")))
+    return policy_scd_type4(policy_changes(spark, source_dir), Lakehouse(spark, target or run_folder(spark, "policy_scd4")))
 
 
 def row_change_hash(policies: DataFrame) -> DataFrame:
@@ -558,22 +558,22 @@ def partial_column_upsert(changes: DataFrame, split_seq) -> DataFrame:
     return upsert_columns(target, source, ["policy_no"], ["premium", "sum_insured"])
 
 
-def partial_column_upsert_job(spark: SparkSession, source_dir: str) -> DataFrame:
+def partial_column_upsert_job(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     changes = policy_changes(spark, source_dir)
     split = exact_percentile(changes, "change_seq", 0.5)
-    lake = Lakehouse(spark, run_folder(spark, "partial_upsert"))
+    lake = Lakehouse(spark, target or run_folder(spark, "partial_upsert"))
     return lake.write(partial_column_upsert(changes, split), "silver", "policies")
 
 
 PREMIUM_RULE_PRODUCT, PREMIUM_RULE_TYPE = "Motor Elite", "Comprehensive"
 
 
-def premium_update_where_job(spark: SparkSession, source_dir: str) -> DataFrame:
+def premium_update_where_job(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Raise the premium of one product and policy type by 10%, as a new table version."""
     policies = silver_policies(policy_changes(spark, source_dir))
     cond = (F.col("product") == PREMIUM_RULE_PRODUCT) & (F.col("policytype") == PREMIUM_RULE_TYPE)
     updated = update_where(policies, cond, {"premium": F.round(F.col("premium") * 1.1, 2)})
-    lake = Lakehouse(spark, run_folder(spark, "premium_update"))
+    lake = Lakehouse(spark, target or run_folder(spark, "premium_update"))
     return lake.write(updated, "silver", "policies_v2")
 
 
@@ -595,39 +595,39 @@ def _holder_dimension_inputs(spark, source_dir, cutoff):
     return dim, staging
 
 
-def policyholder_scd2_merge_job(spark: SparkSession, source_dir: str, cutoff: str = "2025-01-01") -> DataFrame:
+def policyholder_scd2_merge_job(spark: SparkSession, source_dir: str, cutoff: str = "2025-01-01", target: str | None = None) -> DataFrame:
     """Type 2 merge of policyholder changes after a cutoff into the dimension built before it."""
     dim, staging = _holder_dimension_inputs(spark, source_dir, cutoff)
     merged = scd2_merge(dim, staging, ["customer_id"], HOLDER_TRACKED, _dt.datetime.fromisoformat(cutoff))
-    return Lakehouse(spark, run_folder(spark, "holder_scd2")).write(merged, "gold", "dim_policyholder")
+    return Lakehouse(spark, target or run_folder(spark, "holder_scd2")).write(merged, "gold", "dim_policyholder")
 
 
-def policyholder_scd6_merge_job(spark: SparkSession, source_dir: str, cutoff: str = "2025-01-01") -> DataFrame:
+def policyholder_scd6_merge_job(spark: SparkSession, source_dir: str, cutoff: str = "2025-01-01", target: str | None = None) -> DataFrame:
     """Hybrid merge: names and birth dates overwrite every version, address columns keep history."""
     dim, staging = _holder_dimension_inputs(spark, source_dir, cutoff)
     merged = scd6_merge(
         dim, staging, ["customer_id"], ["name", "date_of_birth"], ["borough", "neighborhood", "zip_code", "address"], _dt.datetime.fromisoformat(cutoff)
     )
-    return Lakehouse(spark, run_folder(spark, "holder_scd6")).write(merged, "gold", "dim_policyholder")
+    return Lakehouse(spark, target or run_folder(spark, "holder_scd6")).write(merged, "gold", "dim_policyholder")
 
 
 # ------------------------------------------------------------------ mart jobs
 
 
-def claims_by_month_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    lake = Lakehouse(spark, run_folder(spark, "claims_marts"))
+def claims_by_month_job(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    lake = Lakehouse(spark, target or run_folder(spark, "claims_marts"))
     return lake.write(claims_by_month(silver_claims(claim_changes(spark, source_dir))), "gold", "claims_by_month")
 
 
-def policy_summary_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    lake = Lakehouse(spark, run_folder(spark, "claims_marts"))
+def policy_summary_job(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    lake = Lakehouse(spark, target or run_folder(spark, "claims_marts"))
     lake.write(policy_summary(silver_policies(policy_changes(spark, source_dir))), "gold", "policy_summary")
     return lake.read("gold", "policy_summary").orderBy(F.col("total_premium").desc_nulls_last())
 
 
-def customer_risk_profile_job(spark: SparkSession, source_dir: str) -> DataFrame:
+def customer_risk_profile_job(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     s = silver_tables(spark, source_dir)
-    lake = Lakehouse(spark, run_folder(spark, "claims_marts"))
+    lake = Lakehouse(spark, target or run_folder(spark, "claims_marts"))
     return lake.write(customer_risk_profile(s["holders"], s["policies"], s["claims"]), "gold", "customer_risk_profile")
 
 
@@ -653,9 +653,9 @@ def policy_claim_full_join_job(spark: SparkSession, source_dir: str) -> DataFram
     return policy_claim_full_join(s["policies"], s["claims"])
 
 
-def customer_claim_policy_job(spark: SparkSession, source_dir: str) -> DataFrame:
+def customer_claim_policy_job(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     s = silver_tables(spark, source_dir)
-    lake = Lakehouse(spark, run_folder(spark, "claims_gold"))
+    lake = Lakehouse(spark, target or run_folder(spark, "claims_gold"))
     return lake.write(customer_claim_policy(s["claims"], s["policies"], s["holders"]), "gold", "customer_claim_policy")
 
 
@@ -681,10 +681,10 @@ def confidential_policy_filter_job(spark: SparkSession, source_dir: str, princip
     return confidential_policy_filter(silver_policies(policy_changes(spark, source_dir)), principal, memberships)
 
 
-def policyholder_feature_table_job(spark: SparkSession, source_dir: str) -> DataFrame:
+def policyholder_feature_table_job(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Checked, keyed feature table of policyholder claim behaviour."""
     s = silver_tables(spark, source_dir)
-    lake = Lakehouse(spark, run_folder(spark, "features"))
+    lake = Lakehouse(spark, target or run_folder(spark, "features"))
     return publish_feature_table(policyholder_features(s["holders"], s["policies"], s["claims"]), lake)
 
 
@@ -704,9 +704,9 @@ def policy_blocking_rules() -> dict:
     }
 
 
-def policies_expect_or_fail_job(spark: SparkSession, source_dir: str) -> DataFrame:
+def policies_expect_or_fail_job(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Publish silver policies only when every row passes the blocking rules."""
-    lake = Lakehouse(spark, run_folder(spark, "policies_checked"))
+    lake = Lakehouse(spark, target or run_folder(spark, "policies_checked"))
     policies = lake.write(silver_policies(policy_changes(spark, source_dir)), "staging", "policies")
     checked = expect_or_fail(policies, policy_blocking_rules())
     return lake.write(checked, "silver", "policies")
@@ -784,9 +784,9 @@ def claims_bronze(spark: SparkSession, source_dir: str, lake: Lakehouse) -> dict
     }
 
 
-def claims_bronze_load_job(spark: SparkSession, source_dir: str) -> DataFrame:
+def claims_bronze_load_job(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Land the policy, claim and customer sources as bronze tables; one row per table."""
-    lake = Lakehouse(spark, run_folder(spark, "claims_bronze"))
+    lake = Lakehouse(spark, target or run_folder(spark, "claims_bronze"))
     tables = claims_bronze(spark, source_dir, lake)
     rows = [(name, df.count(), sorted(df.columns)) for name, df in tables.items()]
     return spark.createDataFrame(rows, "table_name string, row_count bigint, column_names array<string>")
@@ -817,13 +817,13 @@ def read_silver(spark: SparkSession, control, name: str) -> DataFrame:
     return read_target(spark, control, name, LOAD_SPECS[name][0])
 
 
-def claims_incremental_load_job(spark: SparkSession, source_dir: str, cutoff: str = "2024-01-01 00:00:00") -> DataFrame:
+def claims_incremental_load_job(spark: SparkSession, source_dir: str, cutoff: str = "2024-01-01 00:00:00", target: str | None = None) -> DataFrame:
     """Two runs: the first sees rows ingested up to ``cutoff`` (a full load),
     the second sees every row but loads only those above the first run's
     mark. Returns the silver policy table after the second run."""
     from terrace.operators.incremental import ControlTable
 
-    lake = Lakehouse(spark, run_folder(spark, "claims_incremental"))
+    lake = Lakehouse(spark, target or run_folder(spark, "claims_incremental"))
     control = ControlTable(lake)
     t = F.lit(cutoff).cast("timestamp_ntz")
     sources = {"policy": policy_changes(spark, source_dir), "claim": claim_changes(spark, source_dir)}
@@ -875,11 +875,11 @@ def refresh_claims_by_month(mart: DataFrame, silver: DataFrame, delta: DataFrame
     return carried.unionByName(recomputed), new_silver
 
 
-def claims_by_month_refresh_job(spark: SparkSession, source_dir: str, cutoff: str = "2024-06-01") -> DataFrame:
+def claims_by_month_refresh_job(spark: SparkSession, source_dir: str, cutoff: str = "2024-06-01", target: str | None = None) -> DataFrame:
     """Build the monthly claims mart before a cutoff, then refresh only the months later changes touch."""
     changes = claim_changes(spark, source_dir)
     t = F.lit(cutoff).cast("timestamp_ntz")
-    lake = Lakehouse(spark, run_folder(spark, "claims_by_month_refresh"))
+    lake = Lakehouse(spark, target or run_folder(spark, "claims_by_month_refresh"))
     silver = lake.write(silver_claims(changes.filter(F.col("ingested_at") < t)), "silver", "claims")
     mart = lake.write(claims_by_month(silver), "gold", "claims_by_month")
     new_mart, new_silver = refresh_claims_by_month(mart, silver, changes.filter(F.col("ingested_at") >= t))
@@ -896,14 +896,14 @@ FRAUD_NUMERIC = [
 FRAUD_CATEGORICAL = ["incident_type", "incident_severity", "collision_type"]
 
 
-def claim_fraud_forest_search_job(spark: SparkSession, source_dir: str) -> DataFrame:
+def claim_fraud_forest_search_job(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Grid search of random forests predicting the investigator's flag;
     the best model, refitted on all rows, is saved beside the results."""
     from terrace.operators.ml import grid_search_forest
 
     claims = silver_claims(claim_changes(spark, source_dir))
     results, model = grid_search_forest(claims, FRAUD_NUMERIC, FRAUD_CATEGORICAL, "suspicious_activity")
-    lake = Lakehouse(spark, run_folder(spark, "fraud_model"))
+    lake = Lakehouse(spark, target or run_folder(spark, "fraud_model"))
     model.write().save(lake.base("models", "claim_fraud_forest"))
     return lake.write(results, "gold", "claim_fraud_grid")
 

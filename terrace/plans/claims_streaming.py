@@ -82,19 +82,19 @@ def run_flow(spark: SparkSession, source_dir: str, flow: str, target: str | None
     return stream_keyed_flow(spark, flow, source_path(source_dir, FLOWS[flow][0]), root)[0]
 
 
-def silver_policies_job(spark: SparkSession, source_dir: str) -> DataFrame:
+def silver_policies_job(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Policy changes streamed into the keyed silver policy table."""
-    return run_flow(spark, source_dir, "policies")
+    return run_flow(spark, source_dir, "policies", target)
 
 
-def silver_claims_job(spark: SparkSession, source_dir: str) -> DataFrame:
+def silver_claims_job(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Claim changes streamed into the keyed silver claim table."""
-    return run_flow(spark, source_dir, "claims")
+    return run_flow(spark, source_dir, "claims", target)
 
 
-def silver_policyholders_job(spark: SparkSession, source_dir: str) -> DataFrame:
+def silver_policyholders_job(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Policyholder changes streamed into the keyed silver customer table."""
-    return run_flow(spark, source_dir, "policyholders")
+    return run_flow(spark, source_dir, "policyholders", target)
 
 
 def policy_cdc_stream(spark: SparkSession, change_files: str, root: str, max_files_per_trigger: int = 1) -> DataFrame:
@@ -153,12 +153,12 @@ def geocode_policyholders_job(spark: SparkSession, source_dir: str) -> DataFrame
     return TM.geocode_policyholders(holders, read_source(spark, source_dir, "gazetteer"))
 
 
-def claims_with_telematics_job(spark: SparkSession, source_dir: str) -> DataFrame:
+def claims_with_telematics_job(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Claims with a known borough, geocoded and joined to their vehicle's telematics summary."""
     s = C.silver_tables(spark, source_dir)
     ccp = C.customer_claim_policy(s["claims"], s["policies"], s["holders"])
     summary = TM.telematics_summary(TM.silver_telematics(read_source(spark, source_dir, "telematics_records")))
-    lake = Lakehouse(spark, run_folder(spark, "claims_gold"))
+    lake = Lakehouse(spark, target or run_folder(spark, "claims_gold"))
     return lake.write(TM.claims_with_telematics(ccp, summary, read_source(spark, source_dir, "gazetteer")), "gold", "claims_with_telematics")
 
 

@@ -541,44 +541,44 @@ def retail_medallion_refresh_job(spark: SparkSession, source_dir: str) -> DataFr
     return retail_refresh(spark, source_dir, run_folder(spark, "retail_refresh"))
 
 
-def retail_bronze_load_job(spark: SparkSession, source_dir: str, load_time=None) -> DataFrame:
+def retail_bronze_load_job(spark: SparkSession, source_dir: str, load_time=None, target: str | None = None) -> DataFrame:
     """Land the six sources; one row per bronze table with its row count."""
-    lake = Lakehouse(spark, run_folder(spark, "retail_bronze"))
+    lake = Lakehouse(spark, target or run_folder(spark, "retail_bronze"))
     tables = retail_bronze(raw_sources(spark, source_dir), lake, load_time)
     rows = [(name, tables[name].count()) for name in RETAIL_SOURCES]
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
 
 
-def _silver_job(spark, source_dir, source, builder, name):
-    lake = Lakehouse(spark, run_folder(spark, f"retail_{name}"))
+def _silver_job(spark, source_dir, source, builder, name, target=None):
+    lake = Lakehouse(spark, target or run_folder(spark, f"retail_{name}"))
     return lake.write(builder(_read(spark, source_dir, source)), "silver", name)
 
 
-def silver_brands_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _silver_job(spark, source_dir, "retail_brands", silver_brands, "brands")
+def silver_brands_job(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    return _silver_job(spark, source_dir, "retail_brands", silver_brands, "brands", target)
 
 
-def silver_categories_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _silver_job(spark, source_dir, "retail_categories", silver_categories, "categories")
+def silver_categories_job(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    return _silver_job(spark, source_dir, "retail_categories", silver_categories, "categories", target)
 
 
-def silver_products_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _silver_job(spark, source_dir, "retail_products", silver_products, "products")
+def silver_products_job(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    return _silver_job(spark, source_dir, "retail_products", silver_products, "products", target)
 
 
-def silver_customers_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _silver_job(spark, source_dir, "retail_customers", silver_customers, "customers")
+def silver_customers_job(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    return _silver_job(spark, source_dir, "retail_customers", silver_customers, "customers", target)
 
 
-def silver_calendar_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _silver_job(spark, source_dir, "retail_calendar", silver_calendar, "calendar")
+def silver_calendar_job(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    return _silver_job(spark, source_dir, "retail_calendar", silver_calendar, "calendar", target)
 
 
-def silver_order_items_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _silver_job(spark, source_dir, "retail_order_items", silver_order_items, "order_items")
+def silver_order_items_job(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    return _silver_job(spark, source_dir, "retail_order_items", silver_order_items, "order_items", target)
 
 
-def _gold_job(spark, source_dir, name):
+def _gold_job(spark, source_dir, name, target=None):
     raw = raw_sources(spark, source_dir)
     silver = silver_layer(raw)
     builders = {
@@ -587,24 +587,24 @@ def _gold_job(spark, source_dir, name):
         "dim_date": lambda: dim_date(silver["calendar"]),
         "fact_order_items": lambda: fact_order_items(silver["order_items"]),
     }
-    lake = Lakehouse(spark, run_folder(spark, f"retail_{name}"))
+    lake = Lakehouse(spark, target or run_folder(spark, f"retail_{name}"))
     return lake.write(builders[name](), "gold", name)
 
 
-def dim_products_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _gold_job(spark, source_dir, "dim_products")
+def dim_products_job(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    return _gold_job(spark, source_dir, "dim_products", target)
 
 
-def dim_customers_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _gold_job(spark, source_dir, "dim_customers")
+def dim_customers_job(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    return _gold_job(spark, source_dir, "dim_customers", target)
 
 
-def dim_date_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _gold_job(spark, source_dir, "dim_date")
+def dim_date_job(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    return _gold_job(spark, source_dir, "dim_date", target)
 
 
-def fact_order_items_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _gold_job(spark, source_dir, "fact_order_items")
+def fact_order_items_job(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    return _gold_job(spark, source_dir, "fact_order_items", target)
 
 
 def products_by_brand_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -656,9 +656,9 @@ def order_items_quarantine(items: DataFrame) -> DataFrame:
     return quarantine(items, order_line_rules())
 
 
-def order_items_quarantine_job(spark: SparkSession, source_dir: str) -> DataFrame:
+def order_items_quarantine_job(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Tag every cleansed line; good lines go to silver, the rest to quarantine."""
-    lake = Lakehouse(spark, run_folder(spark, "order_items_quarantine"))
+    lake = Lakehouse(spark, target or run_folder(spark, "order_items_quarantine"))
     tagged = lake.write(order_items_quarantine(silver_order_items(_read(spark, source_dir, "retail_order_items"))), "staging", "order_items_tagged")
     lake.write(tagged.filter(~F.col("is_quarantined")).drop("failed_rules", "is_quarantined"), "silver", "order_items")
     lake.write(tagged.filter(F.col("is_quarantined")), "quarantine", "order_items")

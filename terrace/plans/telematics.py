@@ -105,8 +105,8 @@ def telematics_summary(silver: DataFrame) -> DataFrame:
     )
 
 
-def telematics_summary_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    lake = Lakehouse(spark, run_folder(spark, "telematics_gold"))
+def telematics_summary_job(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    lake = Lakehouse(spark, target or run_folder(spark, "telematics_gold"))
     return lake.write(telematics_summary(_silver(spark, source_dir)), "gold", "telematics_summary")
 
 
@@ -130,9 +130,9 @@ def telematics_speed_moving_average_job(spark: SparkSession, source_dir: str) ->
     return speed_moving_average(_silver(spark, source_dir))
 
 
-def telematics_expect_or_drop_job(spark: SparkSession, source_dir: str) -> DataFrame:
+def telematics_expect_or_drop_job(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Valid-coordinate rows only; the dropped count is recorded beside the table."""
-    lake = Lakehouse(spark, run_folder(spark, "telematics_checked"))
+    lake = Lakehouse(spark, target or run_folder(spark, "telematics_checked"))
     kept, obs = expect_or_drop(_silver(spark, source_dir), telematics_rules(), "telematics_expect_or_drop")
     out = lake.write(kept, "silver", "telematics_valid")
     dropped = obs.get.get("n_dropped", 0)
@@ -145,11 +145,11 @@ def telematics_contract_check_job(spark: SparkSession, source_dir: str) -> DataF
     return contract_violations(read_source(spark, source_dir, "telematics_records"))
 
 
-def telematics_publish_job(spark: SparkSession, source_dir: str, num_partitions: int | None = None) -> DataFrame:
+def telematics_publish_job(spark: SparkSession, source_dir: str, num_partitions: int | None = None, target: str | None = None) -> DataFrame:
     """Keyed JSON records, written so each key's records share one partition."""
     records = publish_records(_silver(spark, source_dir))
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    lake = Lakehouse(spark, run_folder(spark, "telematics_publish"))
+    lake = Lakehouse(spark, target or run_folder(spark, "telematics_publish"))
     return lake.write(records.repartition(n, "key"), "out", "telematics_records")
 
 

@@ -22,12 +22,6 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return fs.exists(p) and fs.getFileStatus(p).isFile()
 
 
-def size_bytes(spark: SparkSession, path: str) -> int:
-    """Total bytes of the files below ``path``."""
-    fs, p = _fs(spark, path)
-    return int(fs.getContentSummary(p).getLength()) if fs.exists(p) else 0
-
-
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly under ``path`` (empty if absent)."""
     fs, p = _fs(spark, path)

@@ -97,6 +97,14 @@ def test_star_view_is_stored_and_follows_the_target(spark, tiny_dir, odd_dir, sc
     assert spark.table("sales_denormalized").count() == second != first
 
 
+def test_jobs_refresh_their_tables_at_a_given_place(spark, tiny_dir, odd_dir, scratch):
+    for folder in (tiny_dir, odd_dir):  # changed input, same tables
+        mart = C.claims_by_month_job(spark, folder, target=scratch)
+        assert _rows(Lakehouse(spark, scratch).read("gold", "claims_by_month")) == _rows(mart) == _rows(C.claims_by_month(C.silver_claims(C.claim_changes(spark, folder))))
+    log = [C.policy_scd_type4_history_job(spark, folder, target=scratch).count() for folder in (tiny_dir, tiny_dir)]
+    assert log[0] == log[1]
+
+
 def test_daily_load_follows_lines_that_change_their_day(spark, tiny_dir, scratch):
     items = R._read(spark, tiny_dir, "retail_order_items").limit(1).drop("dt", "order_id", "item_seq", "ingest_timestamp")
     land = lambda *lines: items.crossJoin(spark.createDataFrame(lines, "order_id string, item_seq string, dt string")).withColumn("ingest_timestamp", F.lit(None).cast("timestamp_ntz"))
