@@ -20,14 +20,18 @@ from terrace.session import run_folder
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without any letter; every other one has a language."""
     predict = language.identify(language.learn_profiles(docs.where(~held_out())))
-    return docs.withColumn("_lang", predict(F.col("text"))["lang_pred"]).where(F.col("_lang") != language.UNKNOWN).drop("_lang")
+    return docs.where(predict(F.col("text"))["lang_pred"] != language.UNKNOWN)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
-    groups = simhash.near_duplicates(docs)
-    first = groups.where("doc_id = component").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").select(docs.columns)
+    """Keep one document of each group of near-duplicates: the one with the smallest
+    id, null ids last. Rows may share an id; each still belongs to its text's group,
+    and of rows equal in id and text one stays."""
+    key = F.struct(F.col("doc_id").isNull(), "doc_id", F.xxhash64("text"))
+    rows = docs.select(key.alias("key"), F.struct("*").alias("row"))
+    groups = simhash.near_duplicates(rows.select("key", "row.text"), id="key")
+    first = groups.where("key = component").select("key")
+    return rows.join(first, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -83,3 +83,24 @@ def test_pipeline_on_odd_documents(spark, scratch):
     spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{scratch}/documents.parquet")
     kept = corpus_pipeline.run(spark, scratch).collect()
     assert {r.doc_id for r in kept} <= {1, 5} and all(r.n_tokens == len(r.tokens) > 0 for r in kept)
+
+
+def test_one_row_of_each_near_duplicate_group_stays(spark):
+    text = "the quick brown fox jumps over the lazy dog near the old river bank"
+    other = "completely different words about ships and harbours in a northern winter storm"
+    rows = [(5, text, 1), (5, text, 1), (5, other, 2), (4, other, 3), (None, text, 4), (None, "a third one without any id stays", 5), (7, None, 6), (6, "", 7)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, key int")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted(r.key for r in kept.collect()) == [1, 3, 5, 7]
+
+
+def test_stages_keep_columns_of_any_name_and_accept_empty_tables(spark):
+    schema = "doc_id long, text string, lang string, source string, n_chars long, row string, key int, _lang int, print int, size string"
+    rows = [(1, "some words to keep here", "en", "a", 23, "r", 1, 2, 3, "s"), (2, "wenige andere Worte", "de", None, None, None, None, None, None, None)]
+    for given in (rows, []):
+        docs = spark.createDataFrame(given, schema)
+        for _, stage in corpus_pipeline.STAGES[:-1]:
+            out = stage(spark, docs, "")
+            assert out.columns == docs.columns and (given or not out.count())
+        assert corpus_pipeline.tokenize(spark, docs, "").count() == len(given)
