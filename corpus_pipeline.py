@@ -55,7 +55,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
         ids = vocabulary.encode(text or "")
         if vocabulary.decode(ids) != (text or "").encode():
             raise ValueError("tokens do not decode to their text")
-        return len(ids), ids.astype("i4").tolist()
+        return len(ids), ids.view("i4")
 
     tokens = per_text("n_tokens long, tokens array<int>", encode)
     return docs.select("doc_id", "source", tokens(F.col("text")).alias("t")).select("doc_id", "source", "t.*")

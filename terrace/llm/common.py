@@ -13,6 +13,7 @@ from pyspark.sql.types import DataType, StructType
 from terrace.session import ensure_checkpoint_dir
 
 BLANKS = " \t\n\v\f\r"  # what separates words: space and U+0009 to U+000D
+TEXTS_AT_ONCE = 256  # results that a worker holds as Python objects
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -28,13 +29,18 @@ def saved(df: DataFrame) -> DataFrame:
 
 def per_text(schema: str, function: Callable[[str | None], tuple]) -> Callable[[Column], Column]:
     """A column function from a text column to a struct column, computed by
-    ``function`` on Arrow batches; ``function`` returns one tuple per text."""
+    ``function`` on Arrow batches; ``function`` returns one tuple per text. Only a
+    few hundred texts and results at a time exist as Python objects."""
     kind: DataType = StructType.fromDDL(schema)
     arrow = to_arrow_type(kind)
     names = [field.name for field in kind]
 
     def run(texts: pa.Array) -> pa.Array:
-        return pa.array([dict(zip(names, function(text))) for text in texts.to_pylist()], type=arrow)
+        done = [pa.array([], type=arrow)]
+        for start in range(0, len(texts), TEXTS_AT_ONCE):
+            part = texts.slice(start, TEXTS_AT_ONCE).to_pylist()
+            done.append(pa.array([dict(zip(names, function(text))) for text in part], type=arrow))
+        return pa.concat_arrays(done)
 
     # Annotations are set here because they must be real types, not strings.
     run.__annotations__ = {"texts": pa.Array, "return": pa.Array}
