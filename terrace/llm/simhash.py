@@ -111,13 +111,14 @@ def _spread(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def near_links(prints: np.ndarray, distance: int) -> Iterator[tuple[int, int]]:
     """Links that connect what is connected within ``prints``: from each member
-    reached, to those not reached before. A tight group costs one pass."""
+    reached, to those not reached before. A tight group costs one pass. Bits are counted
+    on unsigned numbers: of a negative one, numpy counts those of its absolute value."""
     rest = np.unique(prints)
     while len(rest) > 1:
         todo, rest = [rest[0]], rest[1:]
         while todo and len(rest):
             one = todo.pop()
-            close = np.bitwise_count(rest ^ one) <= distance
+            close = np.bitwise_count((rest ^ one).view(np.uint64)) <= distance
             if close.any():
                 found = rest[close]
                 yield from ((int(one), int(other)) for other in found)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from terrace.llm.mixing import curriculum, mix, source_targets
 from terrace.llm.search import top_k, whole_components
-from terrace.llm.simhash import fingerprint, golay_keys, near_duplicates
+from terrace.llm.simhash import fingerprint, golay_keys, near_duplicates, near_links
 
 
 def test_fingerprints_within_three_bits_share_a_key():
@@ -23,6 +23,13 @@ def test_fingerprints_within_three_bits_share_a_key():
     assert all(keys[i] & keys[i + 3000] for i in range(3000))
 
 
+def test_links_count_the_top_bit_like_any_other():
+    for bits in ([63], [63, 0], [63, 0, 40]):
+        pair = np.array([0x1234, 0x1234 ^ sum(1 << b for b in bits)], np.uint64).view(np.int64)
+        assert len(list(near_links(pair, 3))) == 1
+    assert not list(near_links(np.array([0, 1 << 63 | 0b111], np.uint64).view(np.int64), 3))
+
+
 def test_near_duplicates_equal_all_pairs(spark):
     rnd = random.Random(6)
     base = [[rnd.choice("abcdefghij") * 3 for _ in range(rnd.randint(0, 150))] for _ in range(15)]
