@@ -24,20 +24,28 @@ class Rule(NamedTuple):
     """A kind of secret. Matches are leftmost, longest and do not overlap within
     a rule; one whose ``group`` is shorter than ``least`` characters is dropped.
     Prefer ``least`` to counts like ``{36,}``: counting states of several rules
-    multiply in the combined automaton."""
+    multiply in the combined automaton. ``rest`` is what a match goes on with where
+    it can; it is not part of the combined automaton, so it may count."""
 
     kind: str
     pattern: str
     ignore_case: bool = False
     group: int = 0
     least: int = 0
+    rest: str = ""
 
 
+# A private key goes on to its END line, whatever headers, quotes or line marks are in
+# between. One cut short goes on as far as there are long runs of key characters.
+KEY_END = r"([^\-]|-{1,4}[^\-])*-{5,}END [A-Z ]*PRIVATE KEY-----"
+KEY_GAP = r"([\x09-\x0D\x20\"'>+,]|\\[nrt])"
+KEY_CUT = rf"({KEY_GAP}*[A-Za-z0-9+/=]{{24,}})+({KEY_GAP}+[A-Za-z0-9+/=]+)?"
+
 RULES = (
     Rule("assign", r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=\-]+)""", True, 2, 6),
     Rule("access", r"AKIA[A-Z0-9]+", least=20),
     Rule("hex", r"[0-9a-f]{24,}"),
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----", rest=f"{KEY_END}|{KEY_CUT}"),
     Rule("code_host", r"gh[opsru]_[A-Za-z0-9]+", least=40),
     Rule("chat", r"xox[abprs]-[A-Za-z0-9\-]+", least=20),
 )
@@ -57,10 +65,13 @@ class Scanner:
             first, last = nfa.add(rule.pattern, rule.ignore_case)
             firsts.add(first)
             lasts[last] = i
-            own = Nfa()
+            pattern = f"{rule.pattern}({rule.rest})?" if rule.rest else rule.pattern
+            own, whole = Nfa(), Nfa()
             first, last = own.add(rule.pattern, rule.ignore_case)
-            check = re.compile(rule.pattern.encode(), re.IGNORECASE if rule.ignore_case else 0)
-            self._exact.append((Table(own.reversed(), {last}, {first: i}, True), Table(own, {first}, {last: i}, False), check))
+            backward = Table(own.reversed(), {last}, {first: i}, True)
+            first, last = whole.add(pattern, rule.ignore_case)
+            check = re.compile(pattern.encode(), re.IGNORECASE if rule.ignore_case else 0)
+            self._exact.append((backward, Table(whole, {first}, {last: i}, False), check))
         self.table = Table(nfa, firsts, lasts, True)
 
     def _matching(self, data: bytes) -> set[int]:
@@ -94,8 +105,8 @@ class Scanner:
                     end = at + 1
                 elif state == dead:
                     break
-            found = check.fullmatch(data, start, end)
-            if len(found[self.rules[rule].group]) >= self.rules[rule].least:
+            group, least = self.rules[rule].group, self.rules[rule].least
+            if not least or len(check.fullmatch(data, start, end)[group]) >= least:
                 yield start, end
 
     def spans(self, text: str | None) -> list[Span]:

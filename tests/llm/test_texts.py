@@ -39,6 +39,20 @@ def test_secrets_column_and_redaction(spark):
     assert redacted("abcdef", [("x", 1, 4), ("y", 2, 5)]) == "a[x]f"
 
 
+def test_private_keys_are_redacted_whole():
+    # Made up for this test: random characters in the form of a key, not a real one.
+    rnd = random.Random(5)
+    line = lambda n: "".join(rnd.choice("ABCDwxyz0189+/") for _ in range(n))
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    body = "\n".join([*(line(64) for _ in range(12)), line(20) + "=="])
+    clean = lambda text: redacted(text, scanner().spans(text))
+    for between in (f"\n{body}\n", f"\nProc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,0A1B\n\n{body}\n", "\\n" + body.replace("\n", "\\n") + "\\n", "\n> " + body.replace("\n", "\n> ") + "\n> "):
+        assert clean(f"é before {begin}{between}{end} after {begin}{between}{end}.") == "é before [private_key] after [private_key]."
+    assert clean(f"cut: {begin}\n{body}") == "cut: [private_key]"
+    assert clean(f"cut: {begin}\n{body[:300]}\n\n-- \nnext") == "cut: [private_key]\n\n-- \nnext"
+    assert clean(f"the line {begin} opens a key") == "the line [private_key] opens a key"
+
+
 @pytest.fixture(scope="module")
 def vocabulary():
     return bpe.vocabulary(bpe.default_vocabulary())
