@@ -18,9 +18,12 @@ from terrace.session import run_folder
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without any letter; every other one has a language."""
-    predict = language.identify(language.learn_profiles(docs.where(~held_out())))
-    return docs.where(predict(F.col("text"))["lang_pred"] != language.UNKNOWN)
+    """Drop documents without any letter; every other one has a language, even if no
+    labelled document teaches which."""
+    profiles = language.learn_profiles(docs.where(~held_out()))
+    if not profiles:
+        return docs.where(language.has_letter()(F.col("text")))
+    return docs.where(language.identify(profiles)(F.col("text"))["lang_pred"] != language.UNKNOWN)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

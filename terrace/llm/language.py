@@ -61,6 +61,12 @@ def text_vector(text: str | None) -> np.ndarray | None:
     return total if seen else None
 
 
+def has_letter() -> Callable[[Column], Column]:
+    """Column function: whether a text has any letter; false for null."""
+    found = per_text("found boolean", lambda text: (any(map(str.isalpha, text or "")),))
+    return lambda text: found(text)["found"]
+
+
 def learn_profiles(texts: DataFrame, text: str = "text", language: str = "lang", per_language: int = 2000) -> dict[str, np.ndarray]:
     """Profiles by language from labelled texts.
 

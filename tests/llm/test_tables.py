@@ -92,6 +92,12 @@ def test_pipeline_on_odd_documents(spark, scratch):
     assert {r.doc_id for r in kept} <= {1, 5} and all(r.n_tokens == len(r.tokens) > 0 for r in kept)
 
 
+def test_unlabelled_documents_stay_if_they_have_letters(spark):
+    rows = [(1, "some words", None), (2, "12 !? 34", None), (3, None, None), (4, "", None), (5, "слово", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()} == {1, 5}
+
+
 def test_one_row_of_each_near_duplicate_group_stays(spark):
     text = "the quick brown fox jumps over the lazy dog near the old river bank"
     other = "completely different words about ships and harbours in a northern winter storm"
