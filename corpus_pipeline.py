@@ -8,7 +8,8 @@ executor never costs more than the current stage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terrace.llm import bpe, language, mixing, secrets, simhash
@@ -48,9 +49,21 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mixing.curriculum(mixing.mix(docs))
 
 
+def file_order(docs: DataFrame) -> Column:
+    """A row's place in the order in which ``docs`` was written: the task and file
+    that wrote it and the row's number there. Spark reads files in another order. Rows
+    that come from no file are numbered as they are."""
+    try:
+        file = docs.metadataColumn("_metadata")
+    except AnalysisException:
+        return F.struct(F.lit(0).alias("part"), F.lit(0).alias("file"), F.monotonically_increasing_id().alias("row"))
+    number = lambda pattern: F.regexp_extract(file["file_name"], pattern, 1).try_cast("int")
+    return F.struct(number(r"^part-(\d+)").alias("part"), number(r"-c(\d+)\.").alias("file"), file["row_index"].alias("row"))
+
+
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents' token ids, in training order, after a check that they decode
-    to the same text."""
+    """The documents' token ids, after a check that they decode to the same text.
+    Sorting by ``position`` gives the training order."""
     path = bpe.default_vocabulary()
 
     def encode(text):
@@ -61,7 +74,8 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
         return len(ids), ids.view("i4")
 
     tokens = per_text("n_tokens long, tokens array<int>", encode)
-    return docs.select("doc_id", "source", tokens(F.col("text")).alias("t")).select("doc_id", "source", "t.*")
+    placed = docs.select("doc_id", "source", file_order(docs).alias("position"), tokens(F.col("text")).alias("t"))
+    return placed.select("doc_id", "source", "position", "t.*")
 
 
 STAGES = [

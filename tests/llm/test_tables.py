@@ -108,6 +108,15 @@ def test_one_row_of_each_near_duplicate_group_stays(spark):
     assert sorted(r.key for r in kept.collect()) == [1, 3, 5, 7]
 
 
+def test_tokens_keep_the_order_of_the_written_files(spark, scratch):
+    rows = [(i, "word " * (1 + 400 * (i // 100 % 3)), "a") for i in range(900)]  # files of very different size
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartitionByRange(9, "doc_id").sortWithinPartitions("doc_id")
+    docs.write.option("maxRecordsPerFile", 40).parquet(f"{scratch}/mix")
+    tokens = corpus_pipeline.tokenize(spark, spark.read.parquet(f"{scratch}/mix"), "")
+    tokens.write.parquet(f"{scratch}/tokens")
+    assert [r.doc_id for r in spark.read.parquet(f"{scratch}/tokens").orderBy("position").collect()] == list(range(900))
+
+
 def test_stages_keep_columns_of_any_name_and_accept_empty_tables(spark):
     schema = "doc_id long, text string, lang string, source string, n_chars long, row string, key int, _lang int, print int, size string"
     rows = [(1, "some words to keep here", "en", "a", 23, "r", 1, 2, 3, "s"), (2, "wenige andere Worte", "de", None, None, None, None, None, None, None)]
