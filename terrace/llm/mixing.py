@@ -88,8 +88,13 @@ def mix(documents: DataFrame, id: str = "doc_id", source: str = "source", size:
     )
 
 
-def curriculum(mixed: DataFrame, ramps: Sequence[tuple[float, float]] = ((1, 1), (1.5, 0.5), (0.5, 1.5))) -> DataFrame:
-    """The rows that ``mix`` takes, repeats included, sorted by training position.
+RAMPS = ((1, 1), (1.5, 0.5), (0.5, 1.5))  # weights at the start and at the end of training
+ORDER = ("position", "rank", "offset", "copy")  # of training
+
+
+def schedule(mixed: DataFrame, ramps: Sequence[tuple[float, float]] = RAMPS) -> DataFrame:
+    """A row for each time that ``mix`` takes one, with ``copy`` (from 0) and
+    ``position``, its time in training.
 
     ``ramps``: each source's weight at the start and at the end of training, in
     turn by rank; in between it changes linearly. With weights a and b, demand
@@ -100,4 +105,22 @@ def curriculum(mixed: DataFrame, ramps: Sequence[tuple[float, float]] = ((1, 1),
     middle = F.col("copy") * F.col("source_size") + F.col("offset") + F.col("size") / 2
     demand = F.coalesce(F.try_divide(middle, F.col("target")), F.lit(0.0)) * (a + b) / 2
     time = 2 * demand / (a + F.sqrt(F.greatest(F.lit(0.0), a * a + 2 * (b - a) * demand)))
-    return copies.withColumn("position", F.coalesce(time, F.lit(0.0))).orderBy("position", "rank", "offset", "copy").select("row.*")
+    return copies.withColumn("position", F.coalesce(time, F.lit(0.0)))
+
+
+def curriculum(mixed: DataFrame, ramps: Sequence[tuple[float, float]] = RAMPS) -> DataFrame:
+    """The rows that ``mix`` takes, repeats included, sorted by training position."""
+    return schedule(mixed, ramps).orderBy(*ORDER).select("row.*")
+
+
+def training_places(mixed: DataFrame, id: str = "doc_id", ramps: Sequence[tuple[float, float]] = RAMPS) -> DataFrame:
+    """``id`` and ``places`` of each row that ``mix`` takes: where it stands in the
+    sorted curriculum, counted from 0, once for each copy. Ids must be unique."""
+    light = schedule(mixed, ramps).select(F.col(f"row.{id}").alias("id"), *ORDER)
+    # The id of a sorted row has its partition's number in the upper bits; saving fixes it.
+    ordered = saved(light.orderBy(*ORDER).select("id", F.monotonically_increasing_id().alias("at")))
+    ordered = ordered.select("id", F.shiftright("at", 33).alias("part"), F.col("at").bitwiseAND((1 << 33) - 1).alias("at"))
+    earlier = F.sum("n").over(Window.orderBy("part")) - F.col("n")  # over one row per partition
+    parts = ordered.groupBy("part").agg(F.count("*").alias("n")).select("part", earlier.alias("earlier"))
+    places = F.sort_array(F.collect_list(F.col("earlier") + F.col("at")))
+    return ordered.join(F.broadcast(parts), "part").groupBy(F.col("id").alias(id)).agg(places.alias("places"))

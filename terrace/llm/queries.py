@@ -45,10 +45,13 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document the mix of sources takes, beside its size,
-    its source's size and its source's target."""
+    its source's size and its source's target, and the document's places in the
+    training order, one for each time it is taken."""
     sized = read_table(spark, folder, "documents").select("doc_id", "source", mixing.word_count(F.col("text")).alias("n"))
-    mixed = mixing.mix(saved(sized), size=F.col("n"))
-    return mixed.select("row.doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).cast("long").alias("taken"))
+    mixed = saved(mixing.mix(saved(sized), size=F.col("n")))
+    taken = mixed.select("row.doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).cast("long").alias("taken"))
+    places = F.coalesce("places", F.array().cast("array<long>")).alias("training_places")
+    return taken.join(mixing.training_places(mixed), "doc_id", "left").select(*taken.columns, places)
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:

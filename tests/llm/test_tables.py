@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from terrace.llm.mixing import curriculum, mix, source_targets
+from terrace.llm.queries import source_mix
 from terrace.llm.search import top_k, whole_components
 from terrace.llm.simhash import fingerprint, golay_keys, near_duplicates, near_links
 
@@ -69,6 +70,16 @@ def test_mix_comes_near_its_targets(spark):
     assert trained.columns == df.columns and trained.count() == mixed.agg(F.sum("copies")).first()[0]
 
 
+def test_source_mix_places_documents_as_the_curriculum_does(spark, scratch):
+    rnd = random.Random(9)
+    rows = [(i, rnd.choice(["x", "y", "y", "y", "z", None]), "w " * rnd.randint(1, 40)) for i in range(2000)]  # empty texts could tie
+    spark.createDataFrame(rows, "doc_id long, source string, text string").write.parquet(f"{scratch}/documents.parquet")
+    order = [r.doc_id for r in curriculum(mix(spark.read.parquet(f"{scratch}/documents.parquet"))).collect()]
+    got = source_mix(spark, scratch).collect()
+    assert len(got) == 2000 and all(r.taken == r.size * len(r.training_places) for r in got)
+    assert sorted((place, r.doc_id) for r in got for place in r.training_places) == list(enumerate(order))
+
+
 def test_top_k_equals_brute_force(spark):
     rng = np.random.default_rng(9)
     rows = [(i, rng.normal(size=8).round(1).tolist()) for i in range(5000)]
