@@ -128,6 +128,7 @@ class EditableEncoding:
     def __init__(self, vocabulary: Vocabulary, text: str = ""):
         self.vocabulary, self.text = vocabulary, text
         self.pieces = self._cut(text, 0, len(text))
+        self._tail: tuple[int, list[int]] = (-1, [])  # start and prefix tokens of the last piece
 
     def _cut(self, text: str, start: int, end: int) -> list[tuple[int, list[int]]]:
         found = self.vocabulary._split.finditer(text, start)
@@ -138,6 +139,14 @@ class EditableEncoding:
             out.append((match.start(), self.vocabulary.encode_piece(match[0].encode())))
         return out
 
+    def _grown(self, at: int, piece: str, goes_on: bool) -> list[int]:
+        """Ids of a piece at the end, from the tokens of its earlier form if it goes on."""
+        last = self._tail[1] if goes_on and self._tail[0] == at else []
+        data = piece.encode()
+        self.vocabulary.extend(data, last)
+        self._tail = at, last
+        return [self.vocabulary.ranks[data]] if data in self.vocabulary.ranks else self.vocabulary.read_back(last)
+
     def append(self, text: str) -> None:
         self.replace(len(self.text), len(self.text), text)
 
@@ -149,12 +158,22 @@ class EditableEncoding:
         keep = max(0, sum(at < start for at, _ in self.pieces) - 2)
         begin = self.pieces[keep][0] if keep < len(self.pieces) else 0
         later = {at + shift: i for i, (at, _) in enumerate(self.pieces) if at > end}
-        made, rest = [], []
+        ends = [at for at, _ in self.pieces[keep + 1 :]] + [len(self.text)]
+        same = {(at, to): ids for (at, ids), to in zip(self.pieces[keep:], ends) if to <= start}
+        size, made, rest = len(self.text), [], []
+        if start < size:
+            self._tail = -1, []
         for match in self.vocabulary._split.finditer(new, begin):
             if match.start() in later and match.start() > start + len(text):
                 rest = [(at + shift, ids) for at, ids in self.pieces[later[match.start()] :]]
                 break
-            made.append((match.start(), self.vocabulary.encode_piece(match[0].encode())))
+            if match.span() in same and match.end() < len(new):
+                ids = same[match.span()]
+            elif start == size and match.end() > size >= match.start() or match.end() == len(new):
+                ids = self._grown(match.start(), match[0], start == size and match.end() >= size)
+            else:
+                ids = self.vocabulary.encode_piece(match[0].encode())
+            made.append((match.start(), ids))
         self.text, self.pieces = new, [*self.pieces[:keep], *made, *rest]
 
     @property

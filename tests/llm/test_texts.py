@@ -75,6 +75,23 @@ def test_tokens_equal_the_library_and_survive_edits(vocabulary):
             assert encoding.ids == other.encode_ordinary(text)
 
 
+def test_appending_to_a_long_piece_continues_it(vocabulary, monkeypatch):
+    other = tiktoken.Encoding("own", pat_str=bpe.SPLIT, mergeable_ranks=vocabulary.ranks, special_tokens={})
+    work, extend = [], vocabulary.extend
+    monkeypatch.setattr(vocabulary, "extend", lambda data, last, *a: (work.append(len(data) - len(last)), extend(data, last, *a)))
+    rnd, text, encoding = random.Random(3), "", bpe.EditableEncoding(vocabulary)
+    for _ in range(300):
+        new = "".join(rnd.choice("abcdeinghté") for _ in range(10))
+        encoding.append(new)
+        text += new
+        assert encoding.ids == other.encode_ordinary(text)
+    assert sum(work) == len(text.encode())
+    for new in rnd.choices(["a", "ing", " ", "  ", "\n", "!", "'", "s", "0", "é x", ""], k=500):
+        encoding.append(new)
+        text += new
+        assert encoding.ids == other.encode_ordinary(text)
+
+
 def test_languages_of_held_out_texts(spark):
     rnd = random.Random(4)
     syllables = {"en": ["the", "ing", "and", "er", "ou"], "de": ["sch", "ung", "ei", "ü", "cht"], "ru": ["про", "ст", "ова", "ние"]}
