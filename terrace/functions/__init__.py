@@ -1,10 +1,10 @@
 """Scalar Column -> Column helpers; none of them needs a Python UDF."""
 
-from terrace.functions.dates import date_key, days_between, month_name, month_start, weekend_flag
+from terrace.functions.dates import date_key, month_name, month_start, weekend_flag
 from terrace.functions.hashing import change_hash
 from terrace.functions.money import INR_RATES, convert_currency, line_amounts, rate_lookup
-from terrace.functions.parse import parse_date, parse_decimal_comma, parse_number, parse_quantity, parse_timestamp
-from terrace.functions.records import is_json_object, is_utf8, json_fields, pack_struct, payload_text
+from terrace.functions.parse import parse_date, parse_number, parse_quantity, parse_timestamp
+from terrace.functions.records import is_json_object, is_utf8, json_fields, pack_struct
 from terrace.functions.text import (
     clean_code,
     concat_fields,
@@ -25,7 +25,6 @@ __all__ = [
     "concat_fields",
     "convert_currency",
     "date_key",
-    "days_between",
     "format_thousands",
     "is_json_object",
     "is_utf8",
@@ -37,13 +36,11 @@ __all__ = [
     "normalize_text",
     "pack_struct",
     "parse_date",
-    "parse_decimal_comma",
     "parse_number",
     "parse_quantity",
     "parse_timestamp",
     "path_class_label",
     "path_file_name",
-    "payload_text",
     "period_label",
     "person_name",
     "rate_lookup",

@@ -29,8 +29,3 @@ def weekend_flag(day_name_col, weekend=("Saturday", "Sunday")) -> Column:
 def month_start(col) -> Column:
     """First instant of the month, as a timestamp."""
     return F.date_trunc("month", _c(col))
-
-
-def days_between(later, earlier) -> Column:
-    """Whole days from ``earlier`` to ``later``."""
-    return F.datediff(_c(later), _c(earlier))

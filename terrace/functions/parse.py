@@ -28,11 +28,6 @@ def parse_number(col, strip: str | None = None, keep_only_numeric: bool = False,
     return c.try_cast(dtype)
 
 
-def parse_decimal_comma(col, dtype: str = "float") -> Column:
-    """'12,5' -> 12.5."""
-    return F.translate(_c(col), ",", ".").try_cast(dtype)
-
-
 def parse_quantity(col, words: dict | None = None) -> Column:
     """A number word (exact text, such as 'Two') or digits -> int."""
     c = _c(col)

@@ -11,11 +11,6 @@ def _c(col) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
-def payload_text(col) -> Column:
-    """Binary payload as text."""
-    return _c(col).cast("string")
-
-
 def is_utf8(col) -> Column:
     """True when the binary payload is valid UTF-8."""
     return F.is_valid_utf8(_c(col).cast("string"))

@@ -6,7 +6,7 @@ Sources are change rows exported from an operational database:
 order), ``ingested_at`` and ``source_file``.
 
 The silver builders here are plain DataFrame transforms; the same functions
-run per micro-batch in ``terrace.streaming.cdc`` and in one batch pass, so the
+run per micro-batch in ``terrace.plans.claims_streaming`` and in one batch pass, so the
 streaming tables equal the batch answer. Functions ending in ``_job`` take
 ``(spark, source_dir)``.
 """

@@ -65,7 +65,7 @@ def stream_silver(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]
     rows = cleanse_telematics(file_stream(spark, bronze, spark.read.parquet(bronze).schema))
     handler = batch_handler(lambda batch, batch_id: append_once(batch, silver, batch_id), counts, expectation_measures(telematics_rules()))
     run_available(rows, f"{root}/_checkpoints/silver", handler=handler)
-    return spark.read.schema(rows.schema).parquet(silver), spark.read.parquet(counts)
+    return spark.read.schema(rows.schema).parquet(silver).drop("batch_id"), spark.read.parquet(counts)
 
 
 def telematics_bronze_stream_job(spark: SparkSession, source_dir: str) -> DataFrame:

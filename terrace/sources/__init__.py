@@ -2,11 +2,10 @@
 
 from terrace.sources.tables import (
     Lakehouse,
-    add_audit_columns,
     read_csv_inferred,
     read_csv_typed,
     read_source,
     source_path,
 )
 
-__all__ = ["Lakehouse", "add_audit_columns", "read_csv_inferred", "read_csv_typed", "read_source", "source_path"]
+__all__ = ["Lakehouse", "read_csv_inferred", "read_csv_typed", "read_source", "source_path"]

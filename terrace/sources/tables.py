@@ -49,19 +49,6 @@ def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.option("header", True).option("inferSchema", True).csv(path)
 
 
-def add_audit_columns(df: DataFrame, load_time, source=None, time_col: str = "ingested_at", source_col: str = "source_file") -> DataFrame:
-    """Add load time and source; existing values of those columns are kept.
-
-    ``source`` None takes the real landing file from the scan's metadata.
-    """
-    src = F.col("_metadata.file_path") if source is None else F.lit(source)
-    out = {}
-    out[source_col] = F.coalesce(F.col(source_col), src) if source_col in df.columns else src
-    t = F.lit(load_time).cast("timestamp_ntz")
-    out[time_col] = F.coalesce(F.col(time_col), t) if time_col in df.columns else t
-    return df.withColumns(out)
-
-
 class Lakehouse:
     """Layer tables below ``root``, one folder per (layer, table).
 

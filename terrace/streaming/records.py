@@ -6,6 +6,8 @@ a batch DataFrame alike.
 
 from __future__ import annotations
 
+import sys
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,11 +22,11 @@ EVENT_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 def decode_records(records: DataFrame, fields=TELEMATICS_FIELDS) -> DataFrame:
     """Payload fields as text plus the record envelope as ``stream_metadata``.
 
-    All fields are NULL when the payload is not valid UTF-8 or not a JSON
+    All fields are NULL when the payload is not valid UTF-8 or not one JSON
     object; a missing key or JSON null gives NULL for that field.
     """
     text = F.col("data").cast("string")
-    parsed = F.when(is_utf8("data"), json_fields(text, fields))
+    parsed = F.when(is_utf8("data") & is_json_object(text), json_fields(text, fields))
     return records.select(
         parsed.alias("_p"), pack_struct({c: F.col(c) for c in ENVELOPE_COLUMNS}).alias("stream_metadata")
     ).select(*[F.col(f"_p.{f}").alias(f) for f in fields], "stream_metadata")
@@ -74,7 +76,7 @@ def contract_violations(records: DataFrame) -> DataFrame:
         "event_timestamp": F.try_to_timestamp(f["event_timestamp"], F.lit(EVENT_TIME_FORMAT)).isNotNull(),
         "latitude": num("latitude").between(-90, 90),
         "longitude": num("longitude").between(-180, 180),
-        "speed": num("speed") >= 0,
+        "speed": num("speed").between(0, sys.float_info.max),  # neither NaN nor infinite
     }
     failed = F.array_compact(F.array(*[F.when(~F.coalesce(c, F.lit(False)), F.lit(n)) for n, c in sorted(checks.items())]))
     violations = F.when(ok_payload, failed).otherwise(F.array(F.lit("payload")))

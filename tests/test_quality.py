@@ -54,6 +54,17 @@ def test_dead_letters_and_decode(spark):
     assert dec["3"].chassis_no is None and dec["5"].chassis_no is None and dec["6"].latitude is None
 
 
+def test_payloads_that_are_not_one_object_decode_to_nothing(spark):
+    # Made-up payloads: text after the object, two objects, single quotes, and speeds that are no numbers.
+    bad = [b'{"chassis_no":"B","speed":3} trailing', b'{"chassis_no":"B"}{"chassis_no":"C"}', b"{'chassis_no':'B'}"]
+    df = _records(spark, bad)
+    assert dead_letters(df).count() == 3
+    assert all(r.chassis_no is None and r.speed is None for r in decode_records(df).collect())
+    whole = {"chassis_no": "V", "latitude": 1, "longitude": 1, "event_timestamp": "2025-06-01 00:00:00"}
+    odd = _records(spark, [json.dumps(whole | {"speed": speed}).encode() for speed in ("NaN", "Infinity", "1e3")])
+    assert [r.violations for r in contract_violations(odd).orderBy("sequenceNumber").collect()] == [["speed"], ["speed"], []]
+
+
 def test_quarantine_partitions_rows(spark, tiny_dir):
     items = R.silver_order_items(R._read(spark, tiny_dir, "retail_order_items"))
     tagged = quarantine(items, R.order_line_rules())
