@@ -11,7 +11,7 @@ import hashlib
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from terrace.llm import bpe, language, mixing, passages, quality, repeats, search, secrets, simhash
+from terrace.llm import bpe, filter_audit, language, mixing, passages, quality, repeats, search, secrets, simhash
 from terrace.llm.common import per_text, read_table, saved
 
 BASE_KINDS = ("assign", "access", "hex")
@@ -101,3 +101,8 @@ def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
 def near_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Passages of 50 words or more that nearly repeat one of an earlier document."""
     return passages.near_passages(read_table(spark, folder, "documents"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five filters removes from each source, at each place of every order."""
+    return filter_audit.audit(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
