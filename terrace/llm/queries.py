@@ -11,7 +11,7 @@ import hashlib
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from terrace.llm import bpe, filter_audit, language, mixing, passages, quality, repeats, search, secrets, simhash
+from terrace.llm import bpe, filter_audit, language, mixing, passages, pieces, quality, repeats, search, secrets, simhash
 from terrace.llm.common import per_text, read_table, saved
 
 BASE_KINDS = ("assign", "access", "hex")
@@ -106,3 +106,10 @@ def near_passages(spark: SparkSession, folder: str) -> DataFrame:
 def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
     """What each of five filters removes from each source, at each place of every order."""
     return filter_audit.audit(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
+def token_counts(spark: SparkSession, folder: str, model: str | None = None, limit: int = 4096) -> DataFrame:
+    """Bytes and tokens of each document, and whether it has more tokens than ``limit``."""
+    text = F.coalesce("text", F.lit(""))
+    counted = read_table(spark, folder, "documents").select("doc_id", F.octet_length(text).cast("long").alias("n_bytes"), pieces.token_count(model)(text).alias("n_tokens"))
+    return counted.withColumn("over_limit", F.col("n_tokens") > limit)
