@@ -11,8 +11,9 @@ import hashlib
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from terrace.llm import bpe, filter_audit, language, mixing, passages, pieces, quality, repeats, search, secrets, simhash
+from terrace.llm import bpe, filter_audit, language, mixing, passages, pieces, quality, ranking, repeats, search, secrets, simhash
 from terrace.llm.common import per_text, read_table, saved
+from terrace.session import run_folder
 
 BASE_KINDS = ("assign", "access", "hex")
 
@@ -113,3 +114,9 @@ def token_counts(spark: SparkSession, folder: str, model: str | None = None, lim
     text = F.coalesce("text", F.lit(""))
     counted = read_table(spark, folder, "documents").select("doc_id", F.octet_length(text).cast("long").alias("n_bytes"), pieces.token_count(model)(text).alias("n_tokens"))
     return counted.withColumn("over_limit", F.col("n_tokens") > limit)
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that best match each benchmark item, by their common terms."""
+    index = ranking.build_index(read_table(spark, folder, "documents"), f"{run_folder(spark, 'lexical-index')}/documents")
+    return ranking.rank(index, read_table(spark, folder, "benchmark"))
