@@ -17,6 +17,7 @@ from terrace.plans import claims as C
 from terrace.plans import telematics as TM
 from terrace.session import run_folder
 from terrace.sources.tables import Lakehouse, read_source, source_path
+from terrace.streaming.history import HistoryTable
 from terrace.streaming.keyed import (
     KeyedTable,
     batch_handler,
@@ -104,6 +105,15 @@ def policy_cdc_stream(spark: SparkSession, change_files: str, root: str, max_fil
     return table
 
 
+def policy_history_stream(spark: SparkSession, changes: str, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Maintain the type 2 policy history below ``root`` from a file or folder of policy
+    changes. Running it again takes up the changes that arrived since."""
+    table = HistoryTable(spark, f"{root}/silver/policy_history", "policy_no", C.policy_history_scd2)
+    stream = C.lowercase_columns(file_stream(spark, changes, spark.read.parquet(changes).schema, max_files_per_trigger))
+    run_available(stream, f"{root}/_checkpoints/policy_history", handler=table.append)
+    return table.history()
+
+
 # ------------------------------------------------------------------ joins
 
 

@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terrace.operators.quality import expect_or_drop, expectation_measures
-from terrace.operators.relational import bounded_broadcast, latest_per_key
+from terrace.operators.relational import bounded_broadcast
 from terrace.operators.spatial import hex_cell_counts
 from terrace.session import run_folder
 from terrace.sources.tables import Lakehouse, read_source, source_path
-from terrace.streaming.keyed import append_once, batch_handler, file_stream, finish, read_batches, run_available, start_available
+from terrace.streaming.keyed import KeyedTable, append_once, batch_handler, file_stream, finish, run_available, start_available
 from terrace.streaming.records import (
     cleanse_telematics,
     contract_violations,
@@ -261,11 +261,11 @@ def fleet_windows(readings: DataFrame) -> DataFrame:
 def stream_fleet_monitor(spark: SparkSession, records_path: str, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Maintain the fleet monitor from the record stream, however late records come.
 
-    Each micro-batch appends its readings and then renews only the quarters of an
-    hour they fall in, from all readings stored for these. Both steps happen once per
+    Each micro-batch appends its readings by day and then renews only the quarters of an
+    hour they fall in, reading back only the days of these. Both steps happen once per
     batch id, so a restart neither loses nor repeats a record.
     """
-    readings, monitor = f"{root}/silver/fleet_readings", f"{root}/gold/fleet_monitor"
+    readings, monitor = f"{root}/silver/fleet_readings", KeyedTable(spark, f"{root}/gold/fleet_monitor", ["window_start"], ["batch_id"])
     start = F.timestamp_seconds(F.floor(F.unix_timestamp("event_timestamp") / MONITOR_SECONDS) * MONITOR_SECONDS)
     records = file_stream(spark, records_path, spark.read.parquet(records_path).schema, max_files_per_trigger)
     rows = cleanse_telematics(decode_records(records)).where("event_timestamp is not null").select(
@@ -273,14 +273,15 @@ def stream_fleet_monitor(spark: SparkSession, records_path: str, root: str, max_
     )
 
     def renew(batch: DataFrame, batch_id: int) -> None:
-        append_once(batch, readings, batch_id)
-        stored = read_batches(spark, readings, rows.schema)
-        touched = stored.where(F.col("batch_id") == batch_id).select("window_start").distinct()
-        append_once(fleet_windows(stored.join(touched, "window_start", "left_semi")), monitor, batch_id)
+        append_once(batch.withColumn("day", F.to_date("window_start")), readings, batch_id, by=["day"])
+        touched = batch.select("window_start").distinct()
+        days = [row.day for row in touched.select(F.to_date("window_start").alias("day")).distinct().collect()]
+        if days:
+            stored = spark.read.parquet(readings).where(F.col("day").isin(days))
+            monitor.append(fleet_windows(stored.join(touched, "window_start", "left_semi")), batch_id)
 
     run_available(rows, f"{root}/_checkpoints/fleet_monitor", handler=renew)
-    empty = fleet_windows(spark.createDataFrame([], rows.schema)).schema
-    return latest_per_key(read_batches(spark, monitor, empty), ["window_start"], ["batch_id"]).drop("batch_id")
+    return monitor.current(fleet_windows(spark.createDataFrame([], rows.schema)).schema)
 
 
 def telematics_fleet_monitor_job(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
