@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from terrace.operators.quality import expectation_measures
 from terrace.plans import claims as C
 from terrace.plans import telematics as TM
-from terrace.session import run_folder
+from terrace.session import run_folder, session_with
 from terrace.sources.tables import Lakehouse, read_source, source_path
+from terrace.streaming.cover import checked_claims
 from terrace.streaming.history import HistoryTable
 from terrace.streaming.keyed import (
     KeyedTable,
@@ -28,6 +29,9 @@ from terrace.streaming.keyed import (
     start_available,
 )
 
+# Keyed state of any size needs a store on disk.
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+COVER_COLUMNS = ["claim_no", "policy_no", "incident_date", "cover", "term_start", "term_end", "sum_insured", "deductable"]
 # Per flow: source table, key and ordering. Rows without the first key column stay out of the target.
 FLOWS = {
     "policies": ("policy_changes", ("policy_no",), ("pol_issue_date", "change_seq")),
@@ -114,6 +118,24 @@ def policy_history_stream(spark: SparkSession, changes: str, root: str, max_file
     return table.history()
 
 
+def claim_cover_check(spark: SparkSession, claims: str, policies: str, root: str, lateness: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Maintain the table of checked claims below ``root`` from files or folders of claim
+    and policy changes. Running it again takes up the changes that arrived since, and a
+    late policy change corrects claims checked before."""
+    session = session_with(spark, spark__sql__streaming__stateStore__providerClass=ROCKSDB)
+    stream = lambda path: file_stream(session, path, spark.read.parquet(path).schema, max_files_per_trigger)
+    checked = checked_claims(C.normalize_claims(stream(claims)), C.lowercase_columns(stream(policies)), lateness)
+    table = KeyedTable(spark, f"{root}/silver/checked_claims", ["claim_no", "policy_no"], ["claim_date", "change_seq", "batch_id"])
+    run_available(checked, f"{root}/_checkpoints/claim_cover", handler=table.append, output_mode="update")
+    return table.current(checked.schema).drop("claim_date", "change_seq").select(*COVER_COLUMNS)
+
+
+def claim_cover_check_job(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Each claim with the policy term that was in force on the day of its incident."""
+    root = target or run_folder(spark, "claim_cover")
+    return claim_cover_check(spark, source_path(source_dir, "claim_changes"), source_path(source_dir, "policy_changes"), root)
+
+
 # ------------------------------------------------------------------ joins
 
 

@@ -58,6 +58,18 @@ def build_session(
     return spark
 
 
+def session_with(spark: SparkSession, **settings: str) -> SparkSession:
+    """A second session on the same cluster with the settings of ``spark`` and some of
+    its own (dots written as ``__``), so that a job's settings touch no other job."""
+    other = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(key):
+            other.conf.set(key, value)
+    for key, value in settings.items():
+        other.conf.set(key.replace("__", "."), value)
+    return other
+
+
 def shared_root(spark: SparkSession) -> str:
     """The shared folder jobs write to: ``spark.checkpoint.dir`` if set."""
     root = spark.conf.get("spark.checkpoint.dir", None)

@@ -128,7 +128,7 @@ def batch_handler(append: Callable[[DataFrame, int], None], counts: str | None =
     return handle
 
 
-def start_available(stream: DataFrame, checkpoint: str, handler=None, sink_path: str | None = None, query_name: str | None = None):
+def start_available(stream: DataFrame, checkpoint: str, handler=None, sink_path: str | None = None, query_name: str | None = None, output_mode: str = "append"):
     """Start a stream over everything available now; it stops by itself.
 
     Either ``handler`` (a foreachBatch function) or ``sink_path`` (a Parquet
@@ -139,7 +139,7 @@ def start_available(stream: DataFrame, checkpoint: str, handler=None, sink_path:
     if query_name:
         writer = writer.queryName(query_name)
     if handler is not None:
-        return writer.foreachBatch(handler).start()
+        return writer.foreachBatch(handler).outputMode(output_mode).start()
     return writer.format("parquet").option("path", sink_path).outputMode("append").start()
 
 
@@ -153,10 +153,10 @@ def finish(*queries):
     return queries
 
 
-def run_available(stream: DataFrame, checkpoint: str, handler=None, sink_path: str | None = None, query_name: str | None = None):
+def run_available(stream: DataFrame, checkpoint: str, handler=None, sink_path: str | None = None, query_name: str | None = None, output_mode: str = "append"):
     """Run one stream over everything available now and wait for it.
     Returns the finished query."""
-    return finish(start_available(stream, checkpoint, handler, sink_path, query_name))[0]
+    return finish(start_available(stream, checkpoint, handler, sink_path, query_name, output_mode))[0]
 
 
 def file_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
