@@ -185,6 +185,12 @@ def geocode_policyholders_job(spark: SparkSession, source_dir: str) -> DataFrame
     return TM.geocode_policyholders(holders, read_source(spark, source_dir, "gazetteer"))
 
 
+def geocode_misspelt_addresses_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each policyholder's address with the gazetteer address within two spelling errors."""
+    holders = C.silver_policyholders(C.holder_changes(spark, source_dir))
+    return TM.geocode_misspelt(holders, read_source(spark, source_dir, "gazetteer"))
+
+
 def claims_with_telematics_job(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Claims with a known borough, geocoded and joined to their vehicle's telematics summary."""
     s = C.silver_tables(spark, source_dir)

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from terrace.operators.fuzzy import closest
 from terrace.operators.quality import expect_or_drop, expectation_measures
 from terrace.operators.relational import bounded_broadcast
 from terrace.operators.spatial import hex_cell_counts
@@ -185,6 +186,16 @@ def geocode_policyholders(holders: DataFrame, gazetteer: DataFrame) -> DataFrame
     return geocode(holders.select("customer_id", "address"), gazetteer)
 
 
+def geocode_misspelt(holders: DataFrame, gazetteer: DataFrame) -> DataFrame:
+    """Coordinates for addresses as people write them, with up to two spelling errors:
+    the address found, its number of edits and its ``lat_long``, NULL without a match."""
+    found = closest(holders, "address", gazetteer, "address")
+    place = F.struct(F.col("match.latitude").alias("latitude"), F.col("match.longitude").alias("longitude"))
+    return holders.select("customer_id", "address").join(found, "address", "left").select(
+        "customer_id", "address", F.col("match.address").alias("matched_address"), "n_edits", place.alias("lat_long")
+    )
+
+
 def claims_with_telematics(claim_policy: DataFrame, summary: DataFrame, gazetteer: DataFrame) -> DataFrame:
     """Claims with a known borough, geocoded, joined to their vehicle's telematics summary."""
     known = claim_policy.filter(F.col("borough").isNotNull())

@@ -6,10 +6,12 @@ of what it wrote.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from terrace.functions.curves import hilbert_key
+
 
 def write_partitioned(df: DataFrame, path: str, cols, max_rows: int = 20_000_000) -> DataFrame:
     """One folder per value combination of ``cols`` (NULL gets its own
@@ -39,18 +41,39 @@ def write_clustered(df: DataFrame, path: str, cols, num_files: int | None = None
     return df.sparkSession.read.parquet(path)
 
 
+def range_cells(df: DataFrame, col: str, cells: int) -> Column:
+    """A column that numbers ``cells`` ranges of ``col`` with about as many distinct values
+    each, NULL in the first. Only the ranges' lower bounds come to the driver."""
+    values = df.select(col).where(F.col(col).isNotNull()).distinct().repartitionByRange(cells, col)
+    bounds = [r[0] for r in values.groupBy(F.spark_partition_id()).agg(F.min(col)).select(f"min({col})").collect()]
+    return sum((F.when(F.col(col) >= F.lit(bound), 1).otherwise(0) for bound in sorted(bounds)[1:]), F.lit(0))
+
+
+def write_multi_clustered(df: DataFrame, path: str, cols, num_files: int, split_by=(), bits: int = 4) -> DataFrame:
+    """Cluster by several columns at once: rows follow a Hilbert curve through the grid of
+    their columns' ranges, and each file takes a stretch of it. A file then spans a part of
+    every column, so a filter on any one of them skips most files.
+
+    The curve has 2**(bits * columns) places. ``split_by`` columns divide the rows of one
+    place, such as those of a very frequent value, over several files.
+    """
+    key = hilbert_key([range_cells(df, c, 2**bits) for c in cols], bits)
+    rows = df.withColumn("_place", key).repartitionByRange(num_files, "_place", *split_by)
+    rows.sortWithinPartitions("_place", *cols).drop("_place").write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def file_number() -> Column:
+    """The number of the task that wrote the file which holds a row."""
+    return F.regexp_extract(F.col("_metadata.file_name"), r"^part-(\d+)", 1).cast("int")
+
+
 def write_hashed(df: DataFrame, path: str, cols, num_files: int) -> DataFrame:
     """Exactly ``num_files`` hash partitions by ``cols``: every row of a key
-    (NULL keys included) in the same file. Adaptive execution is told not
-    to coalesce this shuffle, since the file count is the point."""
-    spark = df.sparkSession
-    previous = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
-        df.repartition(num_files, *cols).write.mode("errorifexists").parquet(path)
-    finally:
-        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", previous)
-    return spark.read.parquet(path)
+    (NULL keys included) in the same file. Adaptive execution never coalesces a
+    repartition to a given number."""
+    df.repartition(num_files, *cols).write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def write_compacted(df: DataFrame, path: str, max_files: int) -> DataFrame:
