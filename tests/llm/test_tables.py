@@ -109,6 +109,16 @@ def test_unlabelled_documents_stay_if_they_have_letters(spark):
     assert {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()} == {1, 5}
 
 
+def test_documents_go_by_their_predicted_language(spark):
+    texts = {"en": "the old man looked at the river and then he went home with his friend", "de": "der alte Mann ging mit seinem Freund über die Brücke und dann nach Hause"}
+    rows = [(i, texts[lang] + f" {i}", lang if i < 30 else None) for i, lang in enumerate(["en", "de"] * 20)] + [(99, "?!", "en")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = {r.doc_id: r.lang for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()}
+    assert found == {i: ("en", "de")[i % 2] for i in range(40)}
+    german = corpus_pipeline.keep_known_languages(spark, docs, "", languages=["de"]).collect()
+    assert {r.doc_id for r in german} == set(range(1, 40, 2))
+
+
 def test_one_row_of_each_near_duplicate_group_stays(spark):
     text = "the quick brown fox jumps over the lazy dog near the old river bank"
     other = "completely different words about ships and harbours in a northern winter storm"
