@@ -8,6 +8,8 @@ executor never costs more than the current stage.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,13 +20,17 @@ from terrace.llm.queries import held_out
 from terrace.session import run_folder
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without any letter; every other one has a language, even if no
-    labelled document teaches which."""
+def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str, languages: Sequence[str] | None = None) -> DataFrame:
+    """Predict each document's language and store it as its ``lang``. Documents without
+    a letter go, and with ``languages`` also those in any other language. If no labelled
+    document teaches a language, every document keeps the one it has."""
     profiles = language.learn_profiles(docs.where(~held_out()))
-    if not profiles:
-        return docs.where(language.has_letter()(F.col("text")))
-    return docs.where(language.identify(profiles)(F.col("text"))["lang_pred"] != language.UNKNOWN)
+    if profiles:
+        predict = language.identify(profiles).asNondeterministic()  # else the filter predicts once more
+        docs = docs.withColumn("lang", predict(F.col("text"))["lang_pred"]).where(F.col("lang") != language.UNKNOWN)
+    else:
+        docs = docs.where(language.has_letter()(F.col("text")))
+    return docs if languages is None else docs.where(F.col("lang").isin(*languages))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
