@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Sequence
 from itertools import combinations
 
@@ -15,24 +16,30 @@ Rule = tuple[frozenset, str | None]
 SAMPLE_ROWS = 10_000
 
 
-def distinct_counts(rows: DataFrame, sets: Iterable[frozenset]) -> dict[frozenset, int]:
-    """The number of distinct values of each set of columns, NULL being one, in one pass.
-    Values are compared by 128 bits of hash."""
+def hashed_rows(table: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The distinct rows, stored as two hashes of each value; NULL is a value of its own."""
+    ensure_checkpoint_dir(table.sparkSession)
+    hashes = lambda seed: F.array(*(F.xxhash64(F.lit(seed), F.col(c), F.isnull(c)) for c in columns))
+    return table.select(hashes(0).alias("a"), hashes(1).alias("b")).distinct().checkpoint()
+
+
+def distinct_counts(rows: DataFrame, columns: Sequence[str], sets: Iterable[frozenset]) -> dict[frozenset, int]:
+    """The number of distinct values of each set of columns, in one pass over hashed rows."""
     sets = list(sets)
-    parts = lambda s: [part for c in sorted(s) for part in (F.col(c), F.isnull(c))]
-    keys = [F.struct(F.lit(i).alias("set"), F.xxhash64(F.lit(0), *parts(s)).alias("a"), F.xxhash64(F.lit(1), *parts(s)).alias("b")) for i, s in enumerate(sets)]
-    counts = rows.select(F.explode(F.array(*keys)).alias("k")).select("k.*").distinct().groupBy("set").count()
+    places = F.from_json(F.lit(json.dumps([[i for i, c in enumerate(columns) if c in s] for s in sets])), "array<array<int>>")
+    both = rows.select("a", "b", F.posexplode(places).alias("set", "places"))
+    keys = (F.xxhash64(F.transform("places", lambda i: F.col(side)[i])).alias(side) for side in ("a", "b"))
+    counts = both.select("set", *keys).distinct().groupBy("set").count()
     return {sets[r["set"]]: r["count"] for r in counts.collect()}
 
 
-def holding(rows: DataFrame, rules: list[Rule]) -> list[Rule]:
-    """Those of the rules that hold in ``rows``, which must be distinct: adding the
-    determined columns to the set gives no more distinct values."""
+def holding(rows: DataFrame, columns: Sequence[str], rules: list[Rule]) -> list[Rule]:
+    """Those of the rules that hold in the hashed rows: adding the determined columns to
+    the set gives no more distinct values."""
     if not rules:
         return []
-    whole = frozenset(rows.columns)
-    more = lambda rule: whole if rule[1] is None else rule[0] | {rule[1]}
-    counts = distinct_counts(rows, {s for rule in rules for s in (rule[0], more(rule)) if s}) | {frozenset(): 1}
+    more = lambda rule: frozenset(columns) if rule[1] is None else rule[0] | {rule[1]}
+    counts = distinct_counts(rows, columns, {s for rule in rules for s in (rule[0], more(rule)) if s}) | {frozenset(): 1}
     return [rule for rule in rules if counts.get(rule[0]) == counts.get(more(rule))]
 
 
@@ -44,8 +51,7 @@ def discover_rules(table: DataFrame, columns: Sequence[str], most: int = 2) -> l
     candidates; the others are checked on all rows, one pass a level. Repeated rows count
     once. Fewer than two distinct rows give no rules.
     """
-    ensure_checkpoint_dir(table.sparkSession)
-    rows = table.select(*columns).distinct().checkpoint()
+    rows = hashed_rows(table, columns)
     few = rows.limit(SAMPLE_ROWS).checkpoint()
     if few.count() < 2:
         return []
@@ -59,7 +65,7 @@ def discover_rules(table: DataFrame, columns: Sequence[str], most: int = 2) -> l
         sets = [s for s in map(frozenset, combinations(columns, size)) if open_set(s)]
         decided = lambda s, column: any(known <= s and column == other for known, other in found)
         rules = [(s, None) for s in sets if s] + [(s, c) for s in sets for c in columns if c not in s and not decided(s, c)]
-        rules = holding(rows, holding(few, rules))
+        rules = holding(rows, columns, holding(few, columns, rules))
         keys = {s for s, column in rules if column is None}
         found += [rule for rule in rules if rule[1] is None or rule[0] not in keys]
     return found
