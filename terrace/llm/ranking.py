@@ -27,6 +27,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 BLOCK = 64  # postings
 SHARD_BYTES = 8 << 20  # of text; a longer text is a shard of its own
 SHARD_TEXTS = 16_384
+FILE_SHARDS = 2  # Parquet is written and read by thousands of rows at once, but never across files
 QUERIES_AT_ONCE = 2_000
 
 # ASCII letters and digits and all bytes above them make up terms; A-Z count as a-z.
@@ -120,7 +121,7 @@ def build_index(texts: DataFrame, path: str, id: str = "doc_id", text: str = "te
 
     rows = texts.where(F.col(id).isNotNull()).select(F.col(id).cast("long"), text)
     schema = from_arrow_schema(SHARD)
-    rows.mapInArrow(shards, schema).write.parquet(path)
+    rows.mapInArrow(shards, schema).write.option("maxRecordsPerFile", FILE_SHARDS).parquet(path)
     return texts.sparkSession.read.schema(schema).parquet(path)
 
 

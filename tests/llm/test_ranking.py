@@ -52,6 +52,14 @@ def test_ranks_equal_brute_force(spark, tmp_path, monkeypatch):
     assert sorted(map(tuple, got.collect())) == plain_rank(documents, queries, 7)
 
 
+def test_index_files_hold_few_shards(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(ranking, "SHARD_TEXTS", 10)
+    table = spark.range(300).selectExpr("id as doc_id", "'some text' as text").coalesce(1)
+    index = ranking.build_index(table, f"{tmp_path}/index")
+    per_file = index.groupBy("_metadata.file_path").count().collect()
+    assert sum(r["count"] for r in per_file) == 30 and max(r["count"] for r in per_file) <= ranking.FILE_SHARDS
+
+
 def test_empty_tables(spark, tmp_path):
     none = spark.createDataFrame([], "doc_id long, text string")
     some = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
