@@ -1,8 +1,12 @@
 """Model search and spatial binning."""
 
+import numpy as np
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from terrace.operators.ml import grid_search_forest
+from terrace.operators.ml import _node_tables, grid_scores, grid_search_forest
 from terrace.operators.spatial import hex_cell_counts
 from terrace.plans import claims as C
 from terrace.plans import telematics as TM
@@ -20,6 +24,19 @@ def test_small_forest_grid(spark, tiny_dir):
     assert scored.count() == 5
 
 
+def test_a_cut_forest_scores_as_one_grown_to_that_depth(spark, scratch):
+    rows = spark.range(600).selectExpr("cast(id % 2 = 1 and id * 7919 % 13 > 4 as double) as label", "id * 31 % 101 + 0D as a", "id * 17 % 43 + 0D as b", "id % 5 + 0D as c")
+    rows = VectorAssembler(inputCols=["a", "b", "c"], outputCol="features").transform(rows).coalesce(1).cache()
+    # With all features at each split, the depth makes no difference to the splits above it.
+    forest = lambda depth: RandomForestClassifier(labelCol="label", numTrees=4, maxDepth=depth, featureSubsetStrategy="all", seed=3).fit(rows)
+    forest(9).write().save(f"{scratch}/deep")
+    scores = grid_scores(_node_tables(spark, f"{scratch}/deep"), [(4, 2), (4, 4), (4, 9)])
+    got = np.array([r[0] for r in rows.select(scores(vector_to_array("features"))).collect()])
+    for i, depth in enumerate((2, 4, 9)):
+        grown = [r[0] for r in forest(depth).transform(rows).select(vector_to_array("probability")[1]).collect()]
+        assert np.allclose(got[:, i], grown) and len(set(grown)) > 1
+
+
 def test_fraud_scores_add_up_and_come_from_the_saved_model(spark, tiny_dir, scratch):
     claims = C.silver_claims(C.claim_changes(spark, tiny_dir))
     scores = claim_fraud_scores(claims, Lakehouse(spark, scratch), "2023-01-01", num_trees=(10,), max_depth=(6,), folds=2).collect()
