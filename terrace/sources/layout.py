@@ -6,6 +6,8 @@ of what it wrote.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -69,11 +71,20 @@ def file_number() -> Column:
 
 
 def write_hashed(df: DataFrame, path: str, cols, num_files: int) -> DataFrame:
-    """Exactly ``num_files`` hash partitions by ``cols``: every row of a key
-    (NULL keys included) in the same file. Adaptive execution never coalesces a
-    repartition to a given number."""
-    df.repartition(num_files, *cols).write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    """One file for each of ``num_files`` hash values of ``cols`` that occurs: every row
+    of a key (NULL keys included) in the same file.
+
+    The rows are first stored by hash value below ``path``_parts, in many compressed
+    files. The task that must write a very frequent key then reads far less than if its
+    rows were shuffled.
+    """
+    spark, parts = df.sparkSession, f"{path}_parts"
+    hashed = df.withColumn("_file", F.pmod(F.hash(*cols), F.lit(num_files)))
+    hashed.write.mode("errorifexists").option("compression", "zstd").partitionBy("_file").parquet(parts)
+    stored = spark.read.schema(hashed.schema).parquet(parts)
+    files = [stored.where(F.col("_file") == i).drop("_file").coalesce(1) for i in range(num_files)]
+    reduce(DataFrame.unionAll, files).write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def write_compacted(df: DataFrame, path: str, max_files: int) -> DataFrame:
