@@ -16,10 +16,12 @@ def moving_average(df: DataFrame, value: str, partition, order, preceding: int =
 
 
 def version_numbers(df: DataFrame, keys, order, version: str = "version", latest: str = "is_latest") -> DataFrame:
-    """Number the rows of each key 1, 2, ... in ``order`` and mark the last."""
+    """Number the rows of each key 1, 2, ... in ``order`` and mark the last. Rows that are
+    equal in ``order`` are copies, of which one is kept. All of it needs one sort."""
     w = Window.partitionBy(*keys).orderBy(*order)
-    n = F.count(F.lit(1)).over(Window.partitionBy(*keys))
-    return df.withColumn(version, F.row_number().over(w).cast("int")).withColumn(latest, F.col(version) == n)
+    numbered = df.withColumn(version, F.dense_rank().over(w).cast("int"))
+    once = numbered.withColumn("_before", F.lag(version).over(w)).where(~F.col("_before").eqNullSafe(F.col(version))).drop("_before")
+    return once.withColumn(latest, F.lead(version).over(w).isNull())
 
 
 def rank_small(df: DataFrame, order_col: str, name: str = "rank") -> DataFrame:
