@@ -55,6 +55,7 @@ def test_layouts_round_trip(spark, tiny_dir, scratch):
     assert len(files) <= 16 and _rows(hashed) == expected
     per_file = hashed.select("customer_id", F.input_file_name().alias("f")).distinct().groupBy("customer_id").count()
     assert per_file.filter("count > 1").count() == 0
+    assert glob.glob(f"{scratch}/h_parts/_file=*/*.parquet")  # the rows come from stored columns, not from a shuffle
     compacted = layout.write_compacted(fact, f"{scratch}/c", 4)
     assert len(glob.glob(f"{scratch}/c/*.parquet")) <= 4 and _rows(compacted) == expected
     clustered = layout.write_clustered(fact, f"{scratch}/r", ["customer_id"], 4)
@@ -125,3 +126,14 @@ def test_row_ids_are_unique_and_table_is_external(spark, tiny_dir, scratch):
     assert table.filter(F.col("source_file") != F.col("file_name")).count() == 0
     spark.sql("DROP TABLE raw_items_external")
     assert spark.read.parquet(folder).count() == items.count()
+
+
+def test_landed_versions_need_one_sort_and_no_hash_table(spark):
+    names = ["order_id", "item_seq", "ingest_timestamp", "file_name", "quantity"]
+    rows = [("a", "1", 2, "f", None), ("a", "1", 2, "f", None), ("a", "1", 1, "g", "3"), (None, "1", 1, "f", "3"), (None, "1", 1, "f", "4")]
+    out = R.order_item_versions(spark.createDataFrame(rows, "order_id string, item_seq string, ingest_timestamp int, file_name string, quantity string"))
+    assert sorted((r.order_id or "", r.version, r.is_latest, r.quantity) for r in out.select(*names, "version", "is_latest").collect()) == [
+        ("", 1, False, "3"), ("", 2, True, "4"), ("a", 1, False, "3"), ("a", 2, True, None)
+    ]
+    plan = out._jdf.queryExecution().sparkPlan().toString()
+    assert "Aggregate" not in plan
