@@ -6,7 +6,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from terrace.operators.ml import _node_tables, grid_scores, grid_search_forest
+from terrace.operators.ml import ROWS_PER_TASK, _node_tables, grid_scores, grid_search_forest, in_full_tasks
 from terrace.operators.spatial import hex_cell_counts
 from terrace.plans import claims as C
 from terrace.plans import telematics as TM
@@ -24,6 +24,11 @@ def test_small_forest_grid(spark, tiny_dir):
     assert scored.count() == 5
 
 
+def test_few_rows_train_in_few_tasks(spark):
+    tasks = lambda n: in_full_tasks(spark.range(0, n, 1, 64)).rdd.getNumPartitions()
+    assert [tasks(0), tasks(1000), tasks(3 * ROWS_PER_TASK)] == [1, 1, 3]
+
+
 def test_a_cut_forest_scores_as_one_grown_to_that_depth(spark, scratch):
     rows = spark.range(600).selectExpr("cast(id % 2 = 1 and id * 7919 % 13 > 4 as double) as label", "id * 31 % 101 + 0D as a", "id * 17 % 43 + 0D as b", "id % 5 + 0D as c")
     rows = VectorAssembler(inputCols=["a", "b", "c"], outputCol="features").transform(rows).coalesce(1).cache()
