@@ -1,7 +1,8 @@
 """Quality rules: boosted trees over document statistics.
 
 ``text_statistics`` measures each text. ``BoostedTrees`` learns good from bad
-documents on a bounded sample of labelled statistics; its trees are kept as flat
+documents on the statistics of all labelled ones: each level of a tree needs only sums
+over the rows, which are counted where the rows lie. Trees are kept as flat
 arrays of nodes, through which whole batches descend together. Features with a
 constraint can only move the score one way: more repetition, more symbols or
 more repeated lines never make a document look better.
@@ -10,7 +11,7 @@ more repeated lines never make a document look better.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -18,10 +19,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from terrace.llm.common import BLANKS, per_text
+from terrace.llm.common import BLANKS, per_text, saved
 
 SYMBOLS = "#*$%&|<>"
 WINDOW = 5  # words in a window that counts as repeated
+ROWS_PER_TASK, MOST_TASKS = 20_000, 500  # in a pass over the labelled rows
 
 #: Feature -> direction: -1 if a greater value can only lower the score.
 FEATURES = {
@@ -72,6 +74,23 @@ def text_statistics(text: Column) -> Column:
     )(text)
 
 
+#: Applies a function of (binned features, labels) to all rows, in parts, and adds up the results.
+Gather = Callable[[Callable[[np.ndarray, np.ndarray], np.ndarray]], np.ndarray]
+
+
+def in_bins(cuts: list[np.ndarray], x: np.ndarray) -> np.ndarray:
+    """For each value, how many of its feature's cuts lie below it."""
+    return np.stack([np.searchsorted(c, column) for c, column in zip(cuts, x.T)], axis=1).astype(np.uint8)
+
+
+def descend(x: np.ndarray, feature: np.ndarray, limit: np.ndarray, depth: int) -> np.ndarray:
+    """The node that each row reaches at a depth of a tree."""
+    node, rows = np.zeros(len(x), np.int64), np.arange(len(x))
+    for _ in range(depth):
+        node = 2 * node + 1 + (x[rows, feature[node]] > limit[node])
+    return node
+
+
 class BoostedTrees:
     """Gradient-boosted trees for a yes/no label, as flat node arrays."""
 
@@ -79,51 +98,70 @@ class BoostedTrees:
         self.directions, self.trees, self.depth, self.rate, self.bins, self.least = directions, trees, depth, rate, bins, least
         self.feature: list = []
         self.limit: list = []
+        self.cut: list = []  # the limits as numbers of bins
         self.value: list = []
         self.start = 0.0
 
     def fit(self, x: np.ndarray, y: np.ndarray) -> BoostedTrees:
-        self.start = float(np.log((y.sum() + 1) / (len(y) - y.sum() + 1)))
-        cuts = [np.unique(np.quantile(column, np.linspace(0, 1, self.bins + 1)[1:-1])) for column in x.T]
-        binned = np.stack([np.searchsorted(c, column) for c, column in zip(cuts, x.T)], axis=1)
-        score, nodes = np.full(len(y), self.start), 2 ** (self.depth + 1) - 1
+        """Learn from rows in memory."""
+        cuts = [np.unique(np.quantile(column, self.shares())) for column in x.T]
+        return self.grow(cuts, lambda sums: sums(in_bins(cuts, x), y))
+
+    def shares(self) -> np.ndarray:
+        """The shares of rows below each cut between bins."""
+        return np.linspace(0, 1, self.bins + 1)[1:-1]
+
+    def grow(self, cuts: list[np.ndarray], gather: Gather) -> BoostedTrees:
+        """Learn from all rows that ``gather`` reaches, a pass for each level of a tree."""
+        count, good = gather(lambda x, y: np.array([len(y), y.sum()], float))
+        self.start = float(np.log((good + 1) / (count - good + 1)))
+        nodes = 2 ** (self.depth + 1) - 1
         for _ in range(self.trees):
-            chance = 1 / (1 + np.exp(-score))
-            slope, bend = y - chance, chance * (1 - chance)
-            feature, limit, value = np.zeros(nodes, np.int64), np.full(nodes, np.inf), np.zeros(nodes)
+            feature, limit, cut, value = np.zeros(nodes, np.int64), np.full(nodes, np.inf), np.full(nodes, self.bins), np.zeros(nodes)
             bounds = {0: (-np.inf, np.inf)}
-            at = np.zeros(len(y), np.int64)
-            for node in range(nodes):
-                low, high = bounds[node]
-                rows = np.flatnonzero(at == node)
-                weight = lambda g, h: np.clip(g / (h + 1.0), low, high)
-                value[node] = weight(slope[rows].sum(), bend[rows].sum())
-                if 2 * node + 2 >= nodes:
-                    continue
-                bounds[2 * node + 1] = bounds[2 * node + 2] = bounds[node]
-                best = self._split(binned[rows], slope[rows], bend[rows], weight) if len(rows) >= 2 * self.least else None
-                if best:
-                    f, cut, left, right = best
-                    feature[node], limit[node] = f, cuts[f][cut]
-                    at[rows] = 2 * node + 1 + (binned[rows, f] > cut)
-                    middle = (left + right) / 2
-                    if self.directions[f]:  # neither side may cross the middle later
-                        below, above = (2 * node + 1, 2 * node + 2)[:: self.directions[f]]
-                        bounds[below], bounds[above] = (low, middle), (middle, high)
-                else:  # everything goes left, to a node of equal value
-                    at[rows] = 2 * node + 1
+            for level in range(self.depth):
+                first = 2**level - 1
+                for node, sums in enumerate(gather(self._histograms(feature, cut, level)), first):
+                    low, high = bounds[node]
+                    weight = lambda g, h: np.clip(g / (h + 1.0), low, high)
+                    if not level:
+                        value[node] = weight(*sums[:2, 0].sum(axis=1))
+                    # Without a split everything goes left, to a node of equal value.
+                    one, other = 2 * node + 1, 2 * node + 2
+                    bounds[one] = bounds[other] = bounds[node]
+                    value[one] = value[node]
+                    if best := self._split(sums, weight):
+                        f, cut[node], value[one], value[other] = best
+                        feature[node], limit[node] = f, cuts[f][cut[node]]
+                        middle = (value[one] + value[other]) / 2
+                        if self.directions[f]:  # neither side may cross the middle later
+                            below, above = (one, other)[:: self.directions[f]]
+                            bounds[below], bounds[above] = (low, middle), (middle, high)
             self.feature.append(feature)
             self.limit.append(limit)
+            self.cut.append(cut)
             self.value.append(value * self.rate)
-            score += value[at] * self.rate
         return self
 
-    def _split(self, binned, slope, bend, weight):
+    def _histograms(self, feature: np.ndarray, cut: np.ndarray, level: int):
+        """Function of rows: slope, bend and number by node of the level, feature and bin."""
+
+        def sums(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+            chance = self.score(x, self.cut)
+            # Whole multiples add up to the same sum in any order.
+            weights = [np.rint(w * 2.0**20) / 2.0**20 for w in (y - chance, chance * (1 - chance))] + [np.ones(len(y))]
+            place = (descend(x, feature, cut, level) - 2**level + 1) * self.bins
+            out = [[np.bincount(place + column, w, 2**level * self.bins) for column in x.T] for w in weights]
+            return np.array(out).reshape(3, x.shape[1], 2**level, self.bins).transpose(2, 0, 1, 3)
+
+        return sums
+
+    def _split(self, sums: np.ndarray, weight):
         """The best (feature, cut, left value, right value), or None."""
         best, gain = None, 1e-6
         for f, direction in enumerate(self.directions):
-            sums = [np.bincount(binned[:, f], w, self.bins).cumsum() for w in (slope, bend, None)]
-            (g, h, n), (all_g, all_h, all_n) = (s[:-1] for s in sums), (s[-1] for s in sums)
+            g, h, n = sums[:, f].cumsum(axis=1)
+            (g, all_g), (h, all_h), (n, all_n) = ((s[:-1], s[-1]) for s in (g, h, n))
             left, right = weight(g, h), weight(all_g - g, all_h - h)
             loss = lambda w, g, h: w * g - w * w * (h + 1.0) / 2
             gains = loss(left, g, h) + loss(right, all_g - g, all_h - h) - loss(weight(all_g, all_h), all_g, all_h)
@@ -134,33 +172,89 @@ class BoostedTrees:
                 best, gain = (f, cut, float(left[cut]), float(right[cut])), gains[cut]
         return best
 
-    def score(self, x: np.ndarray) -> np.ndarray:
-        """Probability of the label for each row: all rows descend together."""
-        total, rows = np.full(len(x), self.start), np.arange(len(x))
-        for feature, limit, value in zip(self.feature, self.limit, self.value):
-            node = np.zeros(len(x), np.int64)
-            for _ in range(self.depth):
-                node = 2 * node + 1 + (x[rows, feature[node]] > limit[node])
-            total += value[node]
+    def score(self, x: np.ndarray, limits: list[np.ndarray] | None = None) -> np.ndarray:
+        """Probability of the label for each row: all rows descend together. Binned
+        features need ``cut`` as limits."""
+        total = np.full(len(x), self.start)
+        for feature, limit, value in zip(self.feature, self.limit if limits is None else limits, self.value):
+            total += value[descend(x, feature, limit, self.depth)]
         return 1 / (1 + np.exp(-total))
 
 
-def learn_quality(measured: DataFrame, id: str = "doc_id", features: str = "features", label: str = "label", sample: int = 20_000, lost: float = 0.002) -> tuple[BoostedTrees, float]:
-    """The model and its limit, from rows with features and a label 0 or 1.
+def feature_cuts(rows: DataFrame, shares: np.ndarray) -> list[np.ndarray]:
+    """Per feature, the values below which these shares of all rows lie, to within a
+    half of a hundredth. Only the number of rows by rounded value comes to the driver."""
+
+    def counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x = batch["x"].flatten().to_numpy(zero_copy_only=False).reshape(-1, len(FEATURES)).astype(np.float32)
+            for f, column in enumerate((x.view(np.int32) & ~0x7FFF).view(np.float32).T):
+                value, n = np.unique(column, return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(n), f)), pa.array(value.astype(float)), pa.array(n)], ["feature", "value", "n"])
+
+    found = rows.select("x").mapInArrow(counted, "feature long, value double, n long").groupBy("feature", "value").agg(F.sum("n").alias("n"))
+    feature, value, n = (column.to_numpy() for column in found.orderBy("feature", "value").toArrow().columns)
+    below = lambda at: np.cumsum(n[at]) / max(1, n[at].sum())
+    return [np.unique(value[at][np.searchsorted(below(at), shares)]) for at in (feature == f for f in range(len(FEATURES)))]
+
+
+def gather_rows(rows: DataFrame, cuts: list[np.ndarray]) -> Gather:
+    """Passes over labelled rows, which are stored once as blocks of binned features."""
+
+    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x = in_bins(cuts, batch["x"].flatten().to_numpy(zero_copy_only=False).reshape(-1, len(cuts)))
+            yield pa.RecordBatch.from_pydict({"x": [x.tobytes()], "y": [batch["y"].to_numpy(zero_copy_only=False).astype(np.uint8).tobytes()]})
+
+    blocks = saved(rows.mapInArrow(pack, "x binary, y binary")).rdd  # planned once for all passes
+
+    def gather(sums):
+        empty = sums(np.zeros((0, len(cuts)), np.uint8), np.zeros(0))
+
+        def run(part: Iterable) -> Iterator[np.ndarray]:
+            total = empty
+            for x, y in part:
+                total = total + sums(np.frombuffer(x, np.uint8).reshape(len(y), -1), np.frombuffer(y, np.uint8).astype(float))
+            yield total
+
+        return sum(blocks.mapPartitions(run).collect(), empty)
+
+    return gather
+
+
+def lowest_passing(model: BoostedTrees, gather: Gather, lost: float) -> float:
+    """The score below which a share of ``lost`` of all good rows falls, narrowed down in steps."""
+    low, width, steps, left = 0.0, 1.0, 4096, None
+    for _ in range(3):
+
+        def counts(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+            place = np.floor((model.score(x, model.cut)[y == 1] - low) / width * steps)
+            return np.bincount(place[(place >= 0) & (place < steps)].astype(np.int64), minlength=steps).astype(float)
+
+        below = gather(counts).cumsum()
+        left = np.floor(lost * (below[-1] - 1)) if left is None else left
+        at = int(np.searchsorted(below, left, side="right"))
+        left -= below[at - 1] if at else 0
+        width /= steps
+        low += at * width
+    return low
+
+
+def learn_quality(measured: DataFrame, features: str = "features", label: str = "label", lost: float = 0.002) -> tuple[BoostedTrees, float]:
+    """The model and its limit, from all rows with features and a label 0 or 1.
 
-    At most about ``sample`` rows, picked by a hash of their ids, reach the
-    driver, however many there are. The limit is set so that ``lost`` of the good ones fall below it.
-    Without both labels, every document passes.
+    The limit is set so that ``lost`` of the good ones fall below it. Without both
+    labels, every document passes.
     """
-    known = measured.select(F.col(id).alias("id"), F.col(features).alias("x"), F.col(label).cast("int").alias("y")).where("x is not null and y in (0, 1)")
-    share = min(1.0, sample / max(1, known.count()))
-    rows = known.where(F.xxhash64("id").cast("double") <= (2 * share - 1) * 2.0**63).select("x", "y").orderBy("x", "y").toArrow()
-    y = np.array(rows["y"].to_pylist(), float)
+    known = saved(measured.select(F.col(features).alias("x"), F.col(label).cast("int").alias("y")).where("x is not null and y in (0, 1)"))
     model = BoostedTrees(list(FEATURES.values()))
-    if len(set(y)) < 2:
+    count, labels = known.agg(F.count("*"), F.count_distinct("y")).first()
+    if labels < 2:
         return model, 0.0
-    x = np.array(rows["x"].to_pylist())
-    return model.fit(x, y), float(np.quantile(model.score(x)[y == 1], lost))
+    rows = known.coalesce(min(MOST_TASKS, 1 + count // ROWS_PER_TASK))
+    cuts = feature_cuts(rows, model.shares())
+    gather = gather_rows(rows, cuts)
+    return model.grow(cuts, gather), lowest_passing(model, gather, lost)
 
 
 def quality_score(model: BoostedTrees) -> Callable[[Column], Column]:

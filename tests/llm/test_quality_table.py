@@ -3,6 +3,9 @@
 import random
 import re
 
+import numpy as np
+
+from terrace.llm.quality import FEATURES, learn_quality
 from terrace.llm.queries import document_quality
 
 WORD = re.compile("[^\x20\x09-\x0D]+")
@@ -43,6 +46,18 @@ def test_counts_and_rules(spark, scratch):
         assert labels or all(r.kept != r.base_failed for r in got)
 
 
+def test_every_labelled_row_counts(spark):
+    # The bad rows stand out by their share of symbols; 30 of 40,000 good ones do, too.
+    part = lambda n, label, share: spark.range(n).selectExpr(f"array({share}{', id % 7 / 7D' * (len(FEATURES) - 1)}) as features", f"{label} as label")
+    rows = part(39_970, 1, "0.1D").union(part(30, 1, "0.9D")).union(part(10_000, 0, "0.9D"))
+    model, limit = learn_quality(rows)
+    assert np.isclose(model.start, np.log(40_001 / 10_001))
+    scores = model.score(np.array([[share] + [0.5] * (len(FEATURES) - 1) for share in (0.1, 0.9)]))
+    assert scores[0] > 0.95 and scores[1] < 0.05
+    # 30 of 40,000 good rows have the lower score: less than one in 500.
+    assert scores[1] < limit < scores[0] + 0.01
+
+
 def test_empty_tables(spark, scratch):
     spark.createDataFrame([], "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
     spark.createDataFrame([], "doc_id long, quality int").write.parquet(f"{scratch}/labels.parquet")
