@@ -1,6 +1,8 @@
 """Incremental loads, bronze loads, file layouts and governed reads."""
 
 import glob
+import os
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -43,6 +45,13 @@ def test_bronze_loads_keep_every_row(spark, tiny_dir):
     assert "driver_age" in claims["claim"][1] and claims["customer"][1] == sorted(claims["customer"][1])
 
 
+def test_compaction_reads_much_less_than_it_writes(spark, tiny_dir):
+    written = [urlparse(f).path for f in R.compacted_fact_write_job(spark, tiny_dir).inputFiles()]
+    read = glob.glob(f"{os.path.dirname(written[0])}_lines/*.parquet")
+    size = lambda files: sum(map(os.path.getsize, files))
+    assert len(written) <= 4 and 0 < size(read) < 0.75 * size(written)
+
+
 def test_layouts_round_trip(spark, tiny_dir, scratch):
     fact = R.fact_view(spark, tiny_dir)
     expected = _rows(fact)
