@@ -223,8 +223,16 @@ def gather_rows(rows: DataFrame, cuts: list[np.ndarray]) -> Gather:
 
 
 def lowest_passing(model: BoostedTrees, gather: Gather, lost: float) -> float:
-    """The score below which a share of ``lost`` of all good rows falls, narrowed down in steps."""
-    low, width, steps, left = 0.0, 1.0, 4096, None
+    """The score below which a share of ``lost`` of all good rows falls, interpolated
+    between the two rows next to it."""
+    place = lost * (gather(lambda x, y: np.array([y.sum()]))[0] - 1)
+    low, high = (score_at(model, gather, rank) for rank in (np.floor(place), np.ceil(place)))
+    return low + (place - np.floor(place)) * (high - low)
+
+
+def score_at(model: BoostedTrees, gather: Gather, rank: float, steps: int = 4096) -> float:
+    """The score of the good row with ``rank`` lower ones, narrowed down in three passes."""
+    low, width = 0.0, 1.0
     for _ in range(3):
 
         def counts(x: np.ndarray, y: np.ndarray) -> np.ndarray:
@@ -232,9 +240,8 @@ def lowest_passing(model: BoostedTrees, gather: Gather, lost: float) -> float:
             return np.bincount(place[(place >= 0) & (place < steps)].astype(np.int64), minlength=steps).astype(float)
 
         below = gather(counts).cumsum()
-        left = np.floor(lost * (below[-1] - 1)) if left is None else left
-        at = int(np.searchsorted(below, left, side="right"))
-        left -= below[at - 1] if at else 0
+        at = min(steps - 1, int(np.searchsorted(below, rank, side="right")))
+        rank -= below[at - 1] if at else 0
         width /= steps
         low += at * width
     return low
