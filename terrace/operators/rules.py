@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from itertools import combinations
 
 from pyspark.sql import DataFrame
@@ -13,34 +13,48 @@ from terrace.session import ensure_checkpoint_dir
 
 #: A set of columns and the column it determines; None for all of them, which makes it a key.
 Rule = tuple[frozenset, str | None]
-SAMPLE_ROWS = 10_000
+SAMPLE_ROWS = 2_000  # for the first look; the second takes a hundred times as many
 
 
 def hashed_rows(table: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The distinct rows, stored as two hashes of each value; NULL is a value of its own."""
-    ensure_checkpoint_dir(table.sparkSession)
+    """The rows as two hashes of each value; NULL is a value of its own."""
     hashes = lambda seed: F.array(*(F.xxhash64(F.lit(seed), F.col(c), F.isnull(c)) for c in columns))
-    return table.select(hashes(0).alias("a"), hashes(1).alias("b")).distinct().checkpoint()
+    return table.select(hashes(0).alias("a"), hashes(1).alias("b"))
 
 
-def distinct_counts(rows: DataFrame, columns: Sequence[str], sets: Iterable[frozenset]) -> dict[frozenset, int]:
-    """The number of distinct values of each set of columns, in one pass over hashed rows."""
-    sets = list(sets)
-    places = F.from_json(F.lit(json.dumps([[i for i, c in enumerate(columns) if c in s] for s in sets])), "array<array<int>>")
-    both = rows.select("a", "b", F.posexplode(places).alias("set", "places"))
-    keys = (F.xxhash64(F.transform("places", lambda i: F.col(side)[i])).alias(side) for side in ("a", "b"))
-    counts = both.select("set", *keys).distinct().groupBy("set").count()
-    return {sets[r["set"]]: r["count"] for r in counts.collect()}
+def alike_rows(rows: DataFrame, columns: Sequence[str], size: int) -> DataFrame:
+    """A stored part of the hashed rows, ``size`` at most. It takes all rows of a few values of each
+    column, as rows that agree in a column are the ones that break rules."""
+    ensure_checkpoint_dir(rows.sparkSession)
+    share = max(1, rows.count() * len(columns) // size)
+    return rows.where(F.exists("a", lambda h: F.pmod(h, F.lit(share)) == 0)).limit(size).repartition(32).checkpoint()
+
+
+def unbroken(rows: DataFrame, columns: Sequence[str], claims: list[tuple[frozenset, frozenset]]) -> list[bool]:
+    """For each pair of column sets, whether rows that agree in the first agree in the second, in one pass."""
+    places = lambda s: [i for i, c in enumerate(columns) if c in s]
+    listed = F.from_json(F.lit(json.dumps([{"of": places(s), "to": places(to)} for s, to in claims])), "array<struct<of: array<int>, to: array<int>>>")
+    joint = lambda side, part: F.xxhash64(F.transform(f"claim.{part}", lambda i: F.col(side)[i]))
+    each = rows.select("a", "b", F.posexplode(listed).alias("i", "claim")).select("i", joint("a", "of").alias("key_a"), joint("b", "of").alias("key_b"), joint("a", "to").alias("to"))
+    broken = each.groupBy("i", "key_a", "key_b").agg(F.min("to").alias("least"), F.max("to").alias("most")).where("least < most")
+    found = {r["i"] for r in broken.select("i").distinct().collect()}
+    return [i not in found for i in range(len(claims))]
 
 
 def holding(rows: DataFrame, columns: Sequence[str], rules: list[Rule]) -> list[Rule]:
-    """Those of the rules that hold in the hashed rows: adding the determined columns to
-    the set gives no more distinct values."""
-    if not rules:
-        return []
-    more = lambda rule: frozenset(columns) if rule[1] is None else rule[0] | {rule[1]}
-    counts = distinct_counts(rows, columns, {s for rule in rules for s in (rule[0], more(rule)) if s}) | {frozenset(): 1}
-    return [rule for rule in rules if counts.get(rule[0]) == counts.get(more(rule))]
+    """Those of the rules that hold in the hashed rows."""
+    decided = lambda rule: frozenset(columns if rule[1] is None else [rule[1]])
+    return [rule for rule, holds in zip(rules, unbroken(rows, columns, [(rule[0], decided(rule)) for rule in rules])) if holds] if rules else []
+
+
+def holding_together(rows: DataFrame, columns: Sequence[str], rules: list[Rule]) -> list[Rule]:
+    """The same for rules that most likely hold: those of one set are checked as one, and
+    one by one only if that fails, so that each row is shuffled once for a set."""
+    sets = list(dict.fromkeys(s for s, _ in rules))
+    together = [frozenset(columns if (s, None) in rules else [c for t, c in rules if t == s]) for s in sets]
+    whole = {s for s, holds in zip(sets, unbroken(rows, columns, list(zip(sets, together)))) if holds} if rules else set()
+    single = set(holding(rows, columns, [rule for rule in rules if rule[0] not in whole]))
+    return [rule for rule in rules if rule[0] in whole or rule in single]
 
 
 def discover_rules(table: DataFrame, columns: Sequence[str], most: int = 2) -> list[Rule]:
@@ -52,9 +66,9 @@ def discover_rules(table: DataFrame, columns: Sequence[str], most: int = 2) -> l
     once. Fewer than two distinct rows give no rules.
     """
     rows = hashed_rows(table, columns)
-    few = rows.limit(SAMPLE_ROWS).checkpoint()
-    if few.count() < 2:
+    if holding(rows, columns, [(frozenset(), None)]):
         return []
+    few, more = (alike_rows(rows, columns, size) for size in (SAMPLE_ROWS, 100 * SAMPLE_ROWS))
     found: list[Rule] = []
 
     def open_set(s: frozenset) -> bool:
@@ -65,7 +79,7 @@ def discover_rules(table: DataFrame, columns: Sequence[str], most: int = 2) -> l
         sets = [s for s in map(frozenset, combinations(columns, size)) if open_set(s)]
         decided = lambda s, column: any(known <= s and column == other for known, other in found)
         rules = [(s, None) for s in sets if s] + [(s, c) for s in sets for c in columns if c not in s and not decided(s, c)]
-        rules = holding(rows, columns, holding(few, columns, rules))
+        rules = holding_together(rows, columns, holding(more, columns, holding(few, columns, rules)))
         keys = {s for s, column in rules if column is None}
         found += [rule for rule in rules if rule[1] is None or rule[0] not in keys]
     return found

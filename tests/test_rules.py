@@ -36,6 +36,17 @@ def test_equals_brute_force(spark, monkeypatch, sample):
     assert rules.discover_rules(df.limit(1), columns) == [] == rules.discover_rules(df.limit(0), columns)
 
 
+def test_all_rows_are_checked_once_for_each_set(spark, monkeypatch):
+    checked, plain = [], rules.unbroken
+    monkeypatch.setattr(rules, "unbroken", lambda rows, columns, claims: checked.append((rows, claims)) or plain(rows, columns, claims))
+    columns = ["id", *"abcdef"]
+    table = spark.range(400).selectExpr("id div 2 as id", *(f"(id div 2) % {n} as {c}" for n, c in enumerate("abcde", 3)), "id % 2 as f")
+    assert {(frozenset({"id"}), c) for c in "abcde"} <= set(rules.discover_rules(table, columns))
+    everything = checked[0][0]
+    for rows, claims in checked:
+        assert rows is not everything or len({s for s, _ in claims}) == len(claims)
+
+
 def test_landed_tables(spark, tiny_dir):
     got = {(r.table_name, tuple(filter(None, r.column_set.split(","))), r.determines) for r in column_rule_discovery_job(spark, tiny_dir).collect()}
     expected = set()
