@@ -11,6 +11,7 @@ from terrace.operators.governance import DimensionNotAllowed
 from terrace.operators.incremental import ControlTable, incremental_load
 from terrace.plans import claims as C
 from terrace.plans import retail as R
+from terrace.plans import retail_reports
 from terrace.plans.retail_reports import load_order_lines
 from terrace.sources import layout
 from terrace.sources.tables import Lakehouse
@@ -125,6 +126,50 @@ def test_daily_load_follows_lines_that_change_their_day(spark, tiny_dir, scratch
     assert run(3, ("c", "1", "2025-01-01"), ("b", "1", None)) == {"2025-01-01": 1, "2025-01-02": 1, "None": 1}
 
 
+def test_daily_load_works_out_landed_lines_and_sales_once(spark, tiny_dir, scratch, monkeypatch):
+    plans, plain = {}, retail_reports.append_once
+    keep_plan = lambda rows, table, run: (plans.update({(os.path.basename(table), run): rows._jdf.queryExecution().optimizedPlan()}), plain(rows, table, run))
+    monkeypatch.setattr(retail_reports, "append_once", keep_plan)
+    items = R._read(spark, tiny_dir, "retail_order_items")
+    for run in (1, 2):
+        load_order_lines(items.where(F.crc32("order_id") % 2 == run - 1), scratch, run)
+        assert plans["fact_order_items", run].collectLeaves().size() == 1
+        assert plans["daily_sales", run].toString().count("AS net_sales_inr") == 1
+
+
+def test_daily_load_of_odd_lines(spark, tiny_dir, scratch):
+    """A line without an order or number, a day that loses all its lines, a return to an earlier day, a run without rows."""
+    items = R._read(spark, tiny_dir, "retail_order_items").limit(1).drop("dt", "order_id", "item_seq", "ingest_timestamp", "customer_id")
+    types = "order_id string, item_seq string, dt string, customer_id string"
+    land = lambda *lines: items.crossJoin(spark.createDataFrame(lines, types)).withColumn("ingest_timestamp", F.lit(None).cast("timestamp_ntz"))
+    run = lambda n, *lines: {str(r.transaction_date): (r.n_lines, r.n_customers) for r in load_order_lines(land(*lines), scratch, n).collect()}
+    assert run(1) == {}
+    first = {"2025-01-01": (2, 1), "2025-01-02": (1, 0)}
+    assert run(2, ("a", "1", "2025-01-01", "x"), (None, "1", "2025-01-01", "x"), (None, "1", "2025-01-01", "x"), ("b", None, "2025-01-02", None)) == first
+    assert run(3) == first
+    assert run(4, ("a", "1", "2025-01-03", "x"), (None, "1", "2025-01-01", "y")) == {"2025-01-01": (1, 1), "2025-01-02": (1, 0), "2025-01-03": (1, 1)}
+    assert run(5, ("a", "1", "2025-01-01", "x")) == {"2025-01-01": (2, 2), "2025-01-02": (1, 0)}
+    assert run(6, ("a", "1", "2025-01-04", "x")) == {"2025-01-01": (1, 1), "2025-01-02": (1, 0), "2025-01-04": (1, 1)}
+
+
+@pytest.mark.parametrize("step", ["cancelled_order_lines", "daily_sales"])
+def test_daily_load_that_stopped_halfway_is_repeated(spark, tiny_dir, scratch, monkeypatch, step):
+    items, plain = R._read(spark, tiny_dir, "retail_order_items").limit(1), retail_reports.append_once
+    run = lambda n, day: {str(r.transaction_date): r.n_lines for r in load_order_lines(items.withColumn("dt", F.lit(day)), scratch, n).collect()}
+    assert run(1, "2025-01-01") == {"2025-01-01": 1}
+
+    def stop(rows, table, batch_id):
+        if table.endswith(step):
+            raise OSError("stopped")
+        plain(rows, table, batch_id)
+
+    monkeypatch.setattr(retail_reports, "append_once", stop)
+    with pytest.raises(OSError):
+        run(2, "2025-01-02")
+    monkeypatch.setattr(retail_reports, "append_once", plain)
+    assert run(2, "2025-01-02") == {"2025-01-02": 1}
+
+
 def test_row_ids_are_unique_and_table_is_external(spark, tiny_dir, scratch):
     import datetime as dt
 
