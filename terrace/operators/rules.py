column_rule_discovery: pass over all rows fewer times

Symptom: a table was read in full eight times to find its keys and dependencies.
Evidence: on 2.27 million order lines the last full pass checked again the three rules that had just failed, a full pass only found that two rows differ, and the rows were counted once for each of two samples.
Fix: don't repeat a check that was the same as the failed one, look for two different rows among the first ten before reading all, and count the rows once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 854 -> 750 s, shuffle 3.17 -> 2.51 GB, spill 0.00 -> 0.00 GB, read 3.05 -> 2.11 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 6460 -> 5151 s, shuffle 31.95 -> 19.52 GB, spill 17.57 -> 17.57 GB, read 18.33 -> 12.51 GB, longest task 61 -> 68 s, peak JVM execution memory of a task 1342 -> 1342 MB; with hot keys, at 1 GB of input CPU 475 -> 350 s, shuffle 0.47 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 1.52 -> 1.08 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 84 -> 84 MB.

@@ -22,11 +22,10 @@ def hashed_rows(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     return table.select(hashes(0).alias("a"), hashes(1).alias("b"))
 
 
-def alike_rows(rows: DataFrame, columns: Sequence[str], size: int) -> DataFrame:
-    """A stored part of the hashed rows, ``size`` at most. It takes all rows of a few values of each
-    column, as rows that agree in a column are the ones that break rules."""
+def alike_rows(rows: DataFrame, share: int, size: int) -> DataFrame:
+    """A stored part of the hashed rows, ``size`` at most. It takes all rows of one in ``share`` values of
+    each column, as rows that agree in a column are the ones that break rules."""
     ensure_checkpoint_dir(rows.sparkSession)
-    share = max(1, rows.count() * len(columns) // size)
     return rows.where(F.exists("a", lambda h: F.pmod(h, F.lit(share)) == 0)).limit(size).repartition(32).checkpoint()
 
 
@@ -41,19 +40,24 @@ def unbroken(rows: DataFrame, columns: Sequence[str], claims: list[tuple[frozens
     return [i not in found for i in range(len(claims))]
 
 
+def claimed(rule: Rule, columns: Sequence[str]) -> tuple[frozenset, frozenset]:
+    """The rule as a pair of column sets: a key determines all columns."""
+    return rule[0], frozenset(columns if rule[1] is None else [rule[1]])
+
+
 def holding(rows: DataFrame, columns: Sequence[str], rules: list[Rule]) -> list[Rule]:
     """Those of the rules that hold in the hashed rows."""
-    decided = lambda rule: frozenset(columns if rule[1] is None else [rule[1]])
-    return [rule for rule, holds in zip(rules, unbroken(rows, columns, [(rule[0], decided(rule)) for rule in rules])) if holds] if rules else []
+    return [rule for rule, holds in zip(rules, unbroken(rows, columns, [claimed(rule, columns) for rule in rules])) if holds] if rules else []
 
 
 def holding_together(rows: DataFrame, columns: Sequence[str], rules: list[Rule]) -> list[Rule]:
     """The same for rules that most likely hold: those of one set are checked as one, and
-    one by one only if that fails, so that each row is shuffled once for a set."""
+    one by one only if that fails, so that each row is shuffled once for a set. A key, or
+    the only rule of its set, says the same as all rules of the set and is not checked again."""
     sets = list(dict.fromkeys(s for s, _ in rules))
-    together = [frozenset(columns if (s, None) in rules else [c for t, c in rules if t == s]) for s in sets]
-    whole = {s for s, holds in zip(sets, unbroken(rows, columns, list(zip(sets, together)))) if holds} if rules else set()
-    single = set(holding(rows, columns, [rule for rule in rules if rule[0] not in whole]))
+    together = [(s, frozenset(columns if (s, None) in rules else [c for t, c in rules if t == s])) for s in sets]
+    whole = {s for s, holds in zip(sets, unbroken(rows, columns, together)) if holds} if rules else set()
+    single = set(holding(rows, columns, [rule for rule in rules if rule[0] not in whole and claimed(rule, columns) not in together]))
     return [rule for rule in rules if rule[0] in whole or rule in single]
 
 
@@ -66,9 +70,11 @@ def discover_rules(table: DataFrame, columns: Sequence[str], most: int = 2) -> l
     once. Fewer than two distinct rows give no rules.
     """
     rows = hashed_rows(table, columns)
-    if holding(rows, columns, [(frozenset(), None)]):
+    # Some of the first rows mostly differ; only if they don't, all rows are looked at.
+    if all(holding(part, columns, [(frozenset(), None)]) for part in (rows.limit(10), rows)):
         return []
-    few, more = (alike_rows(rows, columns, size) for size in (SAMPLE_ROWS, 100 * SAMPLE_ROWS))
+    values = rows.count() * len(columns)
+    few, more = (alike_rows(rows, max(1, values // size), size) for size in (SAMPLE_ROWS, 100 * SAMPLE_ROWS))
     found: list[Rule] = []
 
     def open_set(s: frozenset) -> bool:

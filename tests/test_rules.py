@@ -37,14 +37,31 @@ def test_equals_brute_force(spark, monkeypatch, sample):
 
 
 def test_all_rows_are_checked_once_for_each_set(spark, monkeypatch):
-    checked, plain = [], rules.unbroken
+    checked, everything, plain, hashed = [], [], rules.unbroken, rules.hashed_rows
     monkeypatch.setattr(rules, "unbroken", lambda rows, columns, claims: checked.append((rows, claims)) or plain(rows, columns, claims))
+    monkeypatch.setattr(rules, "hashed_rows", lambda *args: everything.append(hashed(*args)) or everything[-1])
     columns = ["id", *"abcdef"]
     table = spark.range(400).selectExpr("id div 2 as id", *(f"(id div 2) % {n} as {c}" for n, c in enumerate("abcde", 3)), "id % 2 as f")
     assert {(frozenset({"id"}), c) for c in "abcde"} <= set(rules.discover_rules(table, columns))
-    everything = checked[0][0]
-    for rows, claims in checked:
-        assert rows is not everything or len({s for s, _ in claims}) == len(claims)
+    whole = [claims for rows, claims in checked if rows is everything[0]]
+    assert whole and all(len({s for s, _ in claims}) == len(claims) for claims in whole)
+
+
+def test_a_broken_rule_is_checked_on_all_rows_once(spark, monkeypatch):
+    checked, plain = [], rules.unbroken
+    monkeypatch.setattr(rules, "unbroken", lambda rows, columns, claims: checked.extend(claims) or plain(rows, columns, claims))
+    columns = list("abc")
+    rows = rules.hashed_rows(spark.createDataFrame([(1, 1, 1), (1, 1, 2), (2, 1, 1)], "a int, b int, c int"), columns)
+    a, b, c = map(frozenset, columns)
+    tried = [(a, None), (a, "b"), (b, "c"), (c, "a"), (c, "b")]
+    assert rules.holding_together(rows, columns, tried) == [(a, "b"), (c, "b")]
+    assert len(checked) == len(set(checked)) == 6
+
+
+def test_rows_alike_at_the_start_hide_no_other_rows(spark):
+    table = spark.range(0, 50, 1, 1).selectExpr("if(id < 49, null, 1) as a", "'x' as b")
+    assert set(rules.discover_rules(table, ["a", "b"])) == {(frozenset({"a"}), None), (frozenset(), "b")}
+    assert rules.discover_rules(table.where("a is null"), ["a", "b"]) == []
 
 
 def test_landed_tables(spark, tiny_dir):
