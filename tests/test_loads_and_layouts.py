@@ -95,6 +95,15 @@ def test_row_filter_without_entitlement_sees_nothing(spark, tiny_dir):
     assert both == sales.filter(F.col("region").isin("West Zone", "Other")).count()
 
 
+def test_row_filter_sends_the_entitlements_to_the_rows(spark):
+    sales = spark.createDataFrame([(1, "West"), (2, None), (3, ""), (4, "west"), (5, "East"), (5, "East")], "id int, region string")
+    allowed = [("a", "West"), ("a", "East"), ("a", "East"), ("a", None), ("b", ""), (None, "west")]
+    shown = R.region_row_filter(sales, allowed, "a")
+    assert sorted(r.id for r in shown.collect()) == [1, 5, 5] and R.region_row_filter(sales, [], "a").count() == 0
+    plan = shown._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning(region" not in plan
+
+
 def test_confidential_filter_for_members(spark, tiny_dir):
     policies = C.silver_policies(C.policy_changes(spark, tiny_dir))
     assert C.confidential_policy_filter(policies, "lead_a", [("lead_a", "claims_admin")]).count() == policies.count()
